@@ -1,0 +1,80 @@
+"""Publishing: a cohort Parquet folder becomes a replaceable catalog table."""
+
+from __future__ import annotations
+
+import logging
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from cohortlake.operators.checks import preview, row_count
+from cohortlake.plans.spec import PREVIEW_COLUMNS
+from cohortlake.sources.catalog import (
+    TABLE_PROPERTIES,
+    ensure_database,
+    read_table,
+    register_view,
+    replace_table,
+)
+
+log = logging.getLogger(__name__)
+
+
+class PublishCountMismatch(RuntimeError):
+    """The published table does not hold as many rows as its input."""
+
+
+@dataclass(frozen=True)
+class PublishResult:
+    """The published table, where its data lives and the validation counts."""
+
+    table: str
+    data_path: str
+    parquet_rows: int
+    table_rows: int
+    preview: DataFrame
+
+
+def publish(
+    spark: SparkSession,
+    parquet_path: str,
+    database: str,
+    table: str,
+    warehouse: str,
+    *,
+    preview_rows: int = 10,
+    show_preview: bool = True,
+) -> PublishResult:
+    """Create or replace ``database.table`` from the Parquet at ``parquet_path``.
+
+    The table is stored under ``<warehouse>/<table>/`` with the cohort table
+    properties.  The rows written are counted during the write itself; the
+    table is then counted by name, and a difference fails the publish with
+    :class:`PublishCountMismatch`.  A preview of at most ``preview_rows``
+    rows is shown untruncated.  If the write fails, the earlier table stays
+    readable.
+    """
+    name = f"{database}.{table}"
+    source = spark.read.parquet(parquet_path)
+    log.info("publishing %s from %s:\n%s", name, parquet_path, source.schema.treeString())
+    staged = register_view(source, f"{table}_publish_source")
+    written = Observation("published")
+    counted = staged.observe(written, F.count(F.lit(1)).alias("rows"))
+
+    ensure_database(spark, database)
+    data_path = replace_table(
+        counted, name, f"{warehouse.rstrip('/')}/{table}/", properties=TABLE_PROPERTIES
+    )
+    parquet_rows = int(written.get.get("rows", 0))
+    published = read_table(spark, name)
+    table_rows = int(row_count(published).first()["row_count"])
+    log.info("table %s: %d rows (input %d)", name, table_rows, parquet_rows)
+    if table_rows != parquet_rows:
+        raise PublishCountMismatch(
+            f"{name} holds {table_rows} rows but its input has {parquet_rows}"
+        )
+    sample = preview(published, PREVIEW_COLUMNS, preview_rows)
+    if show_preview:
+        sample.show(n=preview_rows, truncate=False)
+    return PublishResult(name, data_path, parquet_rows, table_rows, sample)
