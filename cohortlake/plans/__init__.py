@@ -9,7 +9,7 @@ from cohortlake.plans.cohort import (
 )
 from cohortlake.plans.end_to_end import RunConfig, run_end_to_end
 from cohortlake.plans.etl import EtlResult, run_etl
-from cohortlake.plans.publish import PublishCountMismatch, PublishResult, publish
+from cohortlake.plans.publishing import PublishCountMismatch, PublishResult, publish
 from cohortlake.plans.spec import COHORT, PHD_ONLY, PREVIEW_COLUMNS, CohortSpec, Condition
 from cohortlake.plans.stages import stage_counts
 

@@ -6,18 +6,23 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from cohortlake.plans.etl import run_etl
-from cohortlake.plans.publish import publish
+from cohortlake.plans.publishing import publish
 from cohortlake.plans.spec import COHORT, CohortSpec
 from cohortlake.sources.catalog import read_table
+from cohortlake.sources.csv import LOOKUP_SCHEMA, RECORD_SCHEMA
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class RunConfig:
-    """Parameters of one run."""
+    """Parameters of one run: inputs, output folder, table, and how to read the CSVs.
+
+    A schema of None infers the types from the data instead.
+    """
 
     fact_path: str
     lookup_path: str
@@ -25,6 +30,8 @@ class RunConfig:
     database: str
     table: str
     warehouse: str
+    fact_schema: T.StructType | None = RECORD_SCHEMA
+    lookup_schema: T.StructType | None = LOOKUP_SCHEMA
 
 
 def run_end_to_end(
@@ -38,7 +45,15 @@ def run_end_to_end(
     readable.  Both steps replace what they write, so rerunning from the
     start after a stop gives the table of one complete run.
     """
-    etl = run_etl(spark, config.fact_path, config.lookup_path, config.output_path, spec)
+    etl = run_etl(
+        spark,
+        config.fact_path,
+        config.lookup_path,
+        config.output_path,
+        spec,
+        fact_schema=config.fact_schema,
+        lookup_schema=config.lookup_schema,
+    )
     published = publish(
         spark, etl.output_path, config.database, config.table, config.warehouse
     )

@@ -52,7 +52,8 @@ def publish(
     properties.  The rows written are counted during the write itself; the
     table is then counted by name, and a difference fails the publish with
     :class:`PublishCountMismatch`.  A preview of at most ``preview_rows``
-    rows is shown untruncated.  If the write fails, the earlier table stays
+    rows of the cohort preview columns (all columns for a table without
+    them) is shown untruncated.  If the write fails, the earlier table stays
     readable.
     """
     name = f"{database}.{table}"
@@ -74,7 +75,8 @@ def publish(
         raise PublishCountMismatch(
             f"{name} holds {table_rows} rows but its input has {parquet_rows}"
         )
-    sample = preview(published, PREVIEW_COLUMNS, preview_rows)
+    shown = [c for c in PREVIEW_COLUMNS if c in published.columns] or published.columns
+    sample = preview(published, shown, preview_rows)
     if show_preview:
         sample.show(n=preview_rows, truncate=False)
     return PublishResult(name, data_path, parquet_rows, table_rows, sample)

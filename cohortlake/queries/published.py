@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from cohortlake.operators.checks import distinct_values as distinct, preview
 from cohortlake.operators.columns import project
-from cohortlake.plans.publish import publish
+from cohortlake.plans.publishing import publish
 from cohortlake.plans.spec import PREVIEW_COLUMNS
 from cohortlake.queries.tables import SNAPSHOT, load, table_path
 from cohortlake.session import scratch_path
