@@ -4,16 +4,16 @@ from __future__ import annotations
 
 import os
 import time
-from collections import Counter
 
 from cohortlake.plans import run_etl
 from cohortlake.sources.csv import LOOKUP_SCHEMA
 from cohortlake.streaming import run_cohort_stream, start_cohort_stream
+from tests.compare import rows_of
 from tests.rows import RECORD_TYPES, degrees_csv, edge_csv
 
 
 def _rows(df):
-    return Counter(tuple(r) for r in df.collect())
+    return rows_of(df.collect())
 
 
 def test_stream_equals_batch_and_survives_restarts(spark, workdir):
