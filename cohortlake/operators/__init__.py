@@ -6,6 +6,7 @@ from cohortlake.operators.checks import (
     describe_schema,
     distinct_values,
     duplicate_keys,
+    literal_frame,
     preview,
     row_count,
     stage_table,
@@ -21,6 +22,7 @@ __all__ = [
     "duplicate_keys",
     "enrich",
     "has_at_most",
+    "literal_frame",
     "preview",
     "project",
     "rename_columns",

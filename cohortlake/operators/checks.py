@@ -82,13 +82,35 @@ DESCRIBE_SCHEMA = T.StructType(
 )
 
 
+def literal_frame(
+    spark: SparkSession, rows: Sequence[Sequence[object]], schema: T.StructType
+) -> DataFrame:
+    """A small frame of literal rows, built as a JVM expression.
+
+    Used for the few rows of metadata and counts a check reports; the rows
+    become an inline array of structs, so no Python worker is started.
+    """
+    if not rows:
+        return spark.createDataFrame([], schema)
+    structs = [
+        F.struct(
+            *[
+                F.lit(value).cast(field.dataType).alias(field.name)
+                for value, field in zip(row, schema.fields)
+            ]
+        )
+        for row in rows
+    ]
+    return spark.range(1).select(F.inline(F.array(*structs)))
+
+
 def describe_schema(spark: SparkSession, df: DataFrame) -> DataFrame:
     """One row per column: 1-based position, name, type name and nullability."""
     rows = [
         (position, field.name, field.dataType.simpleString(), field.nullable)
         for position, field in enumerate(df.schema.fields, start=1)
     ]
-    return spark.createDataFrame(rows, DESCRIBE_SCHEMA)
+    return literal_frame(spark, rows, DESCRIBE_SCHEMA)
 
 
 STAGE_SCHEMA = T.StructType(
@@ -101,6 +123,6 @@ STAGE_SCHEMA = T.StructType(
 
 def stage_table(spark: SparkSession, counts: Mapping[str, int]) -> DataFrame:
     """Counts per job stage, one row each, in the order given."""
-    return spark.createDataFrame(
-        [(stage, int(rows)) for stage, rows in counts.items()], STAGE_SCHEMA
+    return literal_frame(
+        spark, [(stage, int(rows)) for stage, rows in counts.items()], STAGE_SCHEMA
     )

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortlake.operators.checks import distinct_values as distinct, preview
+from cohortlake.operators.checks import distinct_values as distinct
+from cohortlake.operators.checks import literal_frame, preview
 from cohortlake.operators.columns import project
 from cohortlake.plans.publishing import publish
 from cohortlake.plans.spec import PREVIEW_COLUMNS
@@ -75,6 +76,6 @@ def publish_count_check(spark: SparkSession, tables_dir: str) -> DataFrame:
         scratch_path(spark, "warehouse"),
         show_preview=False,
     )
-    return spark.createDataFrame(
-        [(result.parquet_rows, result.table_rows)], COUNT_CHECK_SCHEMA
+    return literal_frame(
+        spark, [(result.parquet_rows, result.table_rows)], COUNT_CHECK_SCHEMA
     )
