@@ -6,32 +6,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.functions.csvtext import field_count
-from cohortlake.operators.joins import enrich
+from cohortlake.operators.joins import enrich, has_at_most
 from cohortlake.queries.tables import LINES, load
 
-# Files whose headers are broadcast to the line scan; more files than this
-# take a shuffle join on file_name, where adaptive execution splits a hot file.
+# Files whose headers may be broadcast to the line scan; with more files the
+# headers take a shuffle join, where adaptive execution splits a hot file.
 HEADER_BROADCAST_LIMIT = 200_000
 
 
-def bad_lines(lines: DataFrame) -> DataFrame:
+def bad_lines(lines: DataFrame, *, broadcast_limit: int = HEADER_BROADCAST_LIMIT) -> DataFrame:
     """Data lines whose CSV field count differs from their file header's.
 
     ``lines`` has one row per text line: file_name, line_no (1 is the
     header) and line.  Data lines are those past line 1 that are not empty.
-    The field count is computed on the JVM per line; only the header counts,
-    one row per file, are joined back, broadcast when their number is
-    bounded.
+
+    Deliveries of one export share a header, so almost every file has the
+    same header width.  A line of that common width can only be wrong in a
+    file whose header differs; those minority files are few, and once their
+    number is checked they are broadcast to the scan.  Every other line of
+    the common width is dropped inside its scan task, and only the remaining
+    candidates (lines of another width, lines of minority files) are joined
+    to their file's header.  The shuffle therefore carries the candidates and
+    one header row per file instead of every line.  When the minority files
+    are too many to broadcast, all lines are joined to the headers.
     """
-    headers = (
-        lines.filter(F.col("line_no") == 1)
-        .select("file_name", field_count("line").alias("header_count"))
+    headers = lines.filter(F.col("line_no") == 1).select(
+        "file_name", field_count("line").alias("header_count")
+    )
+    data = lines.filter((F.col("line_no") > 1) & (F.col("line") != "")).select(
+        "file_name", "line_no", field_count("line").alias("field_count")
     )
-    data = (
-        lines.filter((F.col("line_no") > 1) & (F.col("line") != ""))
-        .select("file_name", "line_no", field_count("line").alias("field_count"))
+    widths = (
+        headers.groupBy("header_count")
+        .agg(F.count(F.lit(1)).alias("files"))
+        .orderBy(F.col("files").desc(), F.col("header_count"))
+        .first()
     )
-    joined = enrich(data, headers, "file_name", broadcast_limit=HEADER_BROADCAST_LIMIT)
+    candidates = data
+    if widths is not None:
+        common = widths["header_count"]
+        minority = headers.filter(F.col("header_count") != common).select(
+            "file_name", F.lit(True).alias("minority_file")
+        )
+        if has_at_most(minority, broadcast_limit):
+            marked = data.join(F.broadcast(minority), "file_name", "left")
+            candidates = marked.filter(
+                (F.col("field_count") != F.lit(common))
+                | F.col("minority_file").isNotNull()
+            ).drop("minority_file")
+    joined = enrich(candidates, headers, "file_name", broadcast_limit=broadcast_limit)
     return joined.filter(F.col("field_count") != F.col("header_count")).select(
         "file_name", "line_no", "field_count", "header_count"
     )

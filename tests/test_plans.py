@@ -55,3 +55,20 @@ def test_bad_lines_broadcasts_headers(spark, folder):
 def test_code_counts_aggregate_map_side(spark, folder):
     plan = _plan(records.cohort_code_counts(spark, folder))
     assert plan.count("HashAggregate") >= 2
+
+
+def test_bad_lines_same_result_on_every_path(spark):
+    from collections import Counter
+
+    # Made-up delivery lines: two files share a 3-field header, one has 2.
+    rows = [
+        ("a.csv", 1, "x,y,z"), ("a.csv", 2, "1,2,3"), ("a.csv", 3, "1,2"), ("a.csv", 4, ""),
+        ("a.csv", 5, '1,"2,3",4'), ("b.csv", 1, "x,y,z"), ("b.csv", 2, "1,2,3,4"),
+        ("c.csv", 1, "x,y"), ("c.csv", 2, "1,2,3"), ("c.csv", 3, "1,2"), ("c.csv", 4, '"a,b'),
+        ("d.csv", 2, "1"),
+    ]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+    expected = Counter([("a.csv", 3, 2, 3), ("b.csv", 2, 4, 3), ("c.csv", 2, 3, 2), ("c.csv", 4, 1, 2)])
+    for limit in (0, 1, 1000):
+        got = Counter(tuple(r) for r in deliveries.bad_lines(lines, broadcast_limit=limit).collect())
+        assert got == expected, limit
