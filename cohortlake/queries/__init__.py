@@ -11,6 +11,6 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def query_sql(name: str) -> str:
     """The SQL text stating what job ``name`` returns."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()

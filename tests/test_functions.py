@@ -130,7 +130,7 @@ def test_parse_text_keeps_text_exactly(spark):
 
 
 def brute_field_count(line: str) -> int:
-    """Reference scan: commas outside double-quoted runs separate fields."""
+    """Brute-force scan: commas outside double-quoted runs separate fields."""
     fields, quoted = 1, False
     for ch in line:
         if ch == '"':
