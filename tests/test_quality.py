@@ -36,3 +36,23 @@ def test_arrival_delays_use_utc_days(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == {dt.date(2026, 3, 8): (3, 1), dt.date(2026, 3, 9): (1, 1), None: (1, 0)}
     assert dates[:4] == [dt.date(2026, 3, 8)] * 3 + [dt.date(2026, 3, 9)]
+
+
+def test_group_drift_matches_null_keys_and_missing_groups(spark):
+    from cohortlake.queries.quality import group_drift
+
+    before = spark.createDataFrame(
+        [(7, "a"), (7, "a"), (None, None), (8, "b"), (9, None)], "k int, label string"
+    )
+    after = spark.createDataFrame(
+        [(7, "a"), (None, None), (None, None), (10, "c"), (9, None)], "k int, label string"
+    )
+    got = {(r.k, r.label): (r.snapshot_rows, r.cohort_rows, r.change)
+           for r in group_drift(before, after, ["k", "label"]).collect()}
+    assert got == {
+        (7, "a"): (2, 1, -1),
+        (None, None): (1, 2, 1),
+        (8, "b"): (1, 0, -1),
+        (10, "c"): (0, 1, 1),
+        (9, None): (1, 1, 0),
+    }
