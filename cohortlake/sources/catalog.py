@@ -64,11 +64,12 @@ def _uses_session_catalog(spark: SparkSession, name: str) -> bool:
     return parts[0] == SESSION_CATALOG
 
 
-def _properties_sql(properties: Mapping[str, str]) -> str:
-    def literal(text: str) -> str:
-        return "'" + str(text).replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _literal(text: object) -> str:
+    return "'" + str(text).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
 
-    return ", ".join(f"{literal(k)} = {literal(v)}" for k, v in properties.items())
+def _properties_sql(properties: Mapping[str, str]) -> str:
+    return ", ".join(f"{_literal(k)} = {_literal(v)}" for k, v in properties.items())
 
 
 def replace_table(
@@ -82,28 +83,34 @@ def replace_table(
 ) -> str:
     """Create or replace table ``name`` with the rows and schema of ``df``.
 
-    The table is stored under ``location``.  Returns the folder holding the
-    new table's data.  On the session catalog each replacement writes a new
-    subfolder ``<location>/v<time>-<id>``; earlier subfolders are left in
-    place for readers that still hold them.
+    The table is stored under ``location``; its database must exist.
+    Returns the folder holding the new table's data.  On the session catalog
+    each replacement writes a new subfolder ``<location>/v<time>-<id>``;
+    earlier subfolders are left in place for readers that still hold them.
+    Other catalogs get one ``CREATE OR REPLACE TABLE ... AS SELECT``.
     """
     spark = df.sparkSession
     location = location.rstrip("/")
+    token = uuid.uuid4().hex[:8]
     if not _uses_session_catalog(spark, name):
-        writer = df.writeTo(quote_identifier(name)).using(provider)
-        writer = writer.tableProperty("location", location)
-        for key, value in properties.items():
-            writer = writer.tableProperty(key, str(value))
-        writer.option("compression", compression).createOrReplace()
+        source = f"replace_source_{token}"
+        df.createOrReplaceTempView(source)
+        try:
+            spark.sql(
+                f"CREATE OR REPLACE TABLE {quote_identifier(name)} USING {provider} "
+                f"LOCATION {_literal(location)} "
+                f"TBLPROPERTIES ({_properties_sql(properties)}) "
+                f"AS SELECT * FROM {source}"
+            )
+        finally:
+            spark.catalog.dropTempView(source)
         return location
 
-    token = f"v{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
-    data_path = f"{location}/{token}"
+    data_path = f"{location}/v{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{token}"
     parts = name.split(".")
-    table = parts[-1]
-    namespace = parts[:-1]
-    staging_name = ".".join([*namespace, f"{table}__staging_{uuid.uuid4().hex[:8]}"])
-    staging = quote_identifier(staging_name)
+    if parts[0] == SESSION_CATALOG and len(parts) > 2:
+        parts = parts[1:]
+    staging = quote_identifier(".".join([*parts[:-1], f"{parts[-1]}__staging_{token}"]))
     (
         df.write.format(provider)
         .option("compression", compression)
@@ -117,7 +124,7 @@ def replace_table(
     except Exception:
         spark.sql(f"DROP TABLE IF EXISTS {staging}")
         raise
-    target = quote_identifier(name)
+    target = quote_identifier(".".join(parts))
     spark.sql(f"DROP TABLE IF EXISTS {target}")
     spark.sql(f"ALTER TABLE {staging} RENAME TO {target}")
     return data_path
