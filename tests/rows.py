@@ -1,4 +1,4 @@
-"""Small tables built by the tests themselves."""
+"""Small tables built by the tests themselves; all rows are made up for the tests."""
 
 from __future__ import annotations
 
@@ -18,7 +18,7 @@ RECORD_TYPES = T.StructType(
     ]
 )
 
-# Edge cases around every cohort condition: users 8-10 sit on a strict
+# Made-up edge cases around every cohort condition: users 8-10 sit on a strict
 # bound, 11-13 fail a text match, 14-18 have a NULL in a filtered column.
 EDGE_RECORDS = [
     (1, 31.0, "f", 7.0, "US", 301.0, 110.5),
@@ -61,7 +61,7 @@ LOOKUP_TYPES = T.StructType(
     ]
 )
 
-# Education codes and their labels, as in a typical degree lookup.
+# A made-up degree lookup: education codes and their labels.
 DEGREES = [
     (1, "Some high school"),
     (2, "High school diploma/GED"),
