@@ -50,8 +50,9 @@ def publish(
 
     The table is stored under ``<warehouse>/<table>/`` with the cohort table
     properties.  The rows written are counted during the write itself; the
-    table is then counted by name, and a difference fails the publish with
-    :class:`PublishCountMismatch`.  A preview of at most ``preview_rows``
+    new table is then counted by name before it replaces the old one, and a
+    difference fails the publish with :class:`PublishCountMismatch`, leaving
+    the earlier table in place.  A preview of at most ``preview_rows``
     rows of the cohort preview columns (all columns for a table without
     them) is shown untruncated.  If the write fails, the earlier table stays
     readable.
@@ -63,18 +64,27 @@ def publish(
     written = Observation("published")
     counted = staged.observe(written, F.count(F.lit(1)).alias("rows"))
 
+    counts: dict[str, int] = {}
+
+    def validate(new_table: DataFrame) -> None:
+        counts["parquet"] = int(written.get.get("rows", 0))
+        counts["table"] = int(row_count(new_table).first()["row_count"])
+        log.info("table %s: %d rows (input %d)", name, counts["table"], counts["parquet"])
+        if counts["table"] != counts["parquet"]:
+            raise PublishCountMismatch(
+                f"{name} would hold {counts['table']} rows but its input has {counts['parquet']}"
+            )
+
     ensure_database(spark, database)
     data_path = replace_table(
-        counted, name, f"{warehouse.rstrip('/')}/{table}/", properties=TABLE_PROPERTIES
+        counted,
+        name,
+        f"{warehouse.rstrip('/')}/{table}/",
+        properties=TABLE_PROPERTIES,
+        check=validate,
     )
-    parquet_rows = int(written.get.get("rows", 0))
+    parquet_rows, table_rows = counts["parquet"], counts["table"]
     published = read_table(spark, name)
-    table_rows = int(row_count(published).first()["row_count"])
-    log.info("table %s: %d rows (input %d)", name, table_rows, parquet_rows)
-    if table_rows != parquet_rows:
-        raise PublishCountMismatch(
-            f"{name} holds {table_rows} rows but its input has {parquet_rows}"
-        )
     shown = [c for c in PREVIEW_COLUMNS if c in published.columns] or published.columns
     sample = preview(published, shown, preview_rows)
     if show_preview:

@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -80,6 +80,7 @@ def replace_table(
     provider: str = "parquet",
     properties: Mapping[str, str] = TABLE_PROPERTIES,
     compression: str = "snappy",
+    check: Callable[[DataFrame], None] | None = None,
 ) -> str:
     """Create or replace table ``name`` with the rows and schema of ``df``.
 
@@ -87,7 +88,10 @@ def replace_table(
     Returns the folder holding the new table's data.  On the session catalog
     each replacement writes a new subfolder ``<location>/v<time>-<id>``;
     earlier subfolders are left in place for readers that still hold them.
-    Other catalogs get one ``CREATE OR REPLACE TABLE ... AS SELECT``.
+    ``check`` receives the new table read back by its staging name before it
+    replaces the old one; if it raises, the old table stays and the staging
+    entry is dropped.  Other catalogs get one ``CREATE OR REPLACE TABLE ...
+    AS SELECT``, and ``check`` then runs on the replaced table.
     """
     spark = df.sparkSession
     location = location.rstrip("/")
@@ -104,6 +108,8 @@ def replace_table(
             )
         finally:
             spark.catalog.dropTempView(source)
+        if check is not None:
+            check(read_table(spark, name))
         return location
 
     data_path = f"{location}/v{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{token}"
@@ -121,6 +127,8 @@ def replace_table(
     try:
         if properties:
             spark.sql(f"ALTER TABLE {staging} SET TBLPROPERTIES ({_properties_sql(properties)})")
+        if check is not None:
+            check(spark.table(staging))
     except Exception:
         spark.sql(f"DROP TABLE IF EXISTS {staging}")
         raise

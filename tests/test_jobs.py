@@ -100,11 +100,15 @@ def test_publish_fails_on_count_mismatch(spark, workdir, monkeypatch):
     import cohortlake.plans.publishing as publishing
 
     spark.range(3).write.parquet(f"{workdir}/p")
+    spark.range(5).write.parquet(f"{workdir}/earlier")
+    publish(spark, f"{workdir}/earlier", "publish_test", "mismatch", f"{workdir}/wh", show_preview=False)
     monkeypatch.setattr(
         publishing, "row_count", lambda df: df.agg((F.count(F.lit(1)) + 1).alias("row_count"))
     )
     with pytest.raises(PublishCountMismatch):
         publish(spark, f"{workdir}/p", "publish_test", "mismatch", f"{workdir}/wh", show_preview=False)
+    assert spark.table("publish_test.mismatch").count() == 5
+    assert [t.name for t in spark.catalog.listTables("publish_test") if "staging" in t.name] == []
 
 
 def _config(folder, facts, lookup):
