@@ -8,7 +8,7 @@ from cohortlake.plans.cohort import (
     shape_cohort,
 )
 from cohortlake.plans.end_to_end import RunConfig, run_end_to_end
-from cohortlake.plans.etl import EtlResult, run_etl
+from cohortlake.plans.etl import EtlResult, ObservedCohort, observed_cohort, run_etl
 from cohortlake.plans.publishing import PublishCountMismatch, PublishResult, publish
 from cohortlake.plans.spec import COHORT, PHD_ONLY, PREVIEW_COLUMNS, CohortSpec, Condition
 from cohortlake.plans.stages import stage_counts
@@ -20,12 +20,14 @@ __all__ = [
     "CohortSpec",
     "Condition",
     "EtlResult",
+    "ObservedCohort",
     "PublishCountMismatch",
     "PublishResult",
     "RunConfig",
     "attach_labels",
     "build_cohort",
     "label_lookup",
+    "observed_cohort",
     "publish",
     "run_end_to_end",
     "run_etl",

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,6 +33,37 @@ def _rows() -> F.Column:
     return F.count(F.lit(1)).alias("rows")
 
 
+@dataclass(frozen=True)
+class ObservedCohort:
+    """The cohort plan with row-count observations at its three stages."""
+
+    rows: DataFrame
+    raw: Observation
+    filtered: Observation
+    final: Observation
+
+
+def observed_cohort(
+    facts: DataFrame,
+    lookup: DataFrame,
+    spec: CohortSpec = COHORT,
+    *,
+    lookup_rows: int | None = None,
+) -> ObservedCohort:
+    """Build the cohort of ``facts`` with raw, filtered and final counts attached.
+
+    The counts are collected by whatever action runs ``rows``.  The plan has
+    no shuffle, so all three are metrics of the final stage, where Spark
+    applies each partition's result once even if a task is retried.
+    """
+    raw, filtered, final = Observation("raw"), Observation("filtered"), Observation("final")
+    kept = select_cohort(facts.observe(raw, _rows()), spec).observe(filtered, _rows())
+    rows = attach_labels(
+        shape_cohort(kept, spec), lookup, spec, lookup_rows=lookup_rows
+    ).observe(final, _rows())
+    return ObservedCohort(rows, raw, filtered, final)
+
+
 def run_etl(
     spark: SparkSession,
     fact_path: str,
@@ -66,17 +97,8 @@ def run_etl(
     )
     lookup_rows = lookup.count()
 
-    raw_obs, filtered_obs, final_obs = (
-        Observation("raw"),
-        Observation("filtered"),
-        Observation("final"),
-    )
-    kept = select_cohort(facts.observe(raw_obs, _rows()), spec).observe(
-        filtered_obs, _rows()
-    )
-    result = attach_labels(
-        shape_cohort(kept, spec), lookup, spec, lookup_rows=lookup_rows
-    ).observe(final_obs, _rows())
+    cohort = observed_cohort(facts, lookup, spec, lookup_rows=lookup_rows)
+    result = cohort.rows
 
     log.info("output schema:\n%s", result.schema.treeString())
     result.printSchema()
@@ -84,10 +106,10 @@ def run_etl(
 
     outcome = EtlResult(
         output_path=output_path,
-        raw_rows=raw_obs.get.get("rows", 0),
+        raw_rows=cohort.raw.get.get("rows", 0),
         lookup_rows=lookup_rows,
-        filtered_rows=filtered_obs.get.get("rows", 0),
-        final_rows=final_obs.get.get("rows", 0),
+        filtered_rows=cohort.filtered.get.get("rows", 0),
+        final_rows=cohort.final.get.get("rows", 0),
         schema=result.schema,
     )
     log.info(

@@ -93,3 +93,72 @@ def test_header_only_input_is_empty(spark, workdir):
     _write(workdir, "a.csv", [HEADER])
     df = read_csv_declared(spark, workdir)
     assert df.count() == 0 and df.schema == RECORD_SCHEMA
+
+
+def _brute_force_declared(lines_by_file):
+    """Parse delivery lines with Python's csv module under the declared rules."""
+    import datetime as dt
+    import re
+
+    decimal = re.compile(r"[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)")
+    whole = re.compile(r"[+-]?[0-9]+")
+    stamp = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}")
+
+    def number(text, integral, bits):
+        if text is None:
+            return None
+        t = text.strip(" ")
+        if integral:
+            if not whole.fullmatch(t):
+                return None
+            value = int(t)
+            return value if -(2 ** (bits - 1)) <= value < 2 ** (bits - 1) else None
+        if decimal.fullmatch(t) or t in ("NaN", "Infinity", "-Infinity"):
+            return float(t)
+        return None
+
+    def timestamp(text):
+        if text is None or not stamp.fullmatch(text):
+            return None
+        try:
+            return dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S").replace(tzinfo=dt.timezone.utc)
+        except ValueError:
+            return None
+
+    kinds = ["i32", "f", "s", "f", "s", "f", "f", "i64", "t", "s", "i32", "s", "s"]
+    rows = []
+    for lines in lines_by_file.values():
+        for line in lines[1:]:
+            if line.strip() == "":
+                continue
+            fields = next(csv.reader([line]))
+            fields = (fields + [None] * 13)[:13]
+            fields = [None if f == "" else f for f in fields]
+            row = []
+            for kind, value in zip(kinds, fields):
+                if kind == "s":
+                    row.append(value)
+                elif kind == "t":
+                    row.append(timestamp(value))
+                elif kind == "f":
+                    row.append(number(value, False, 0))
+                else:
+                    row.append(number(value, True, 32 if kind == "i32" else 64))
+            rows.append(tuple(row))
+    return rows
+
+
+def test_declared_read_of_real_deliveries_matches_brute_force(spark, workdir, data_root):
+    import pyarrow.parquet as pq
+
+    from tests.compare import rows_of
+
+    table = pq.read_table(f"{data_root}/sf0.01/record_lines.parquet").to_pylist()
+    lines_by_file = {}
+    for row in sorted(table, key=lambda r: (r["file_name"], r["line_no"])):
+        lines_by_file.setdefault(row["file_name"], []).append(row["line"])
+    for number, (name, lines) in enumerate(lines_by_file.items()):
+        _write(f"{workdir}/deliveries/{number}", os.path.basename(name), lines)
+    got = rows_of(read_csv_declared(spark, f"{workdir}/deliveries").collect())
+    expected = rows_of(_brute_force_declared(lines_by_file))
+    assert got == expected

@@ -72,3 +72,29 @@ def test_bad_lines_same_result_on_every_path(spark):
     for limit in (0, 1, 1000):
         got = Counter(tuple(r) for r in deliveries.bad_lines(lines, broadcast_limit=limit).collect())
         assert got == expected, limit
+
+
+def test_etl_plan_is_one_stage(spark, workdir):
+    import os
+
+    from cohortlake.plans import observed_cohort
+    from cohortlake.sources import read_csv_declared
+    from cohortlake.sources.csv import LOOKUP_SCHEMA
+    from tests.rows import RECORD_TYPES, degrees_csv, edge_csv
+
+    os.makedirs(f"{workdir}/f")
+    os.makedirs(f"{workdir}/l")
+    with open(f"{workdir}/f/a.csv", "w") as handle:
+        handle.write(edge_csv())
+    with open(f"{workdir}/l/d.csv", "w") as handle:
+        handle.write(degrees_csv())
+    cohort = observed_cohort(
+        read_csv_declared(spark, f"{workdir}/f", RECORD_TYPES),
+        read_csv_declared(spark, f"{workdir}/l", LOOKUP_SCHEMA),
+    )
+    plan = _plan(cohort.rows)
+    assert "BroadcastHashJoin" in plan and "CollectMetrics" in plan
+    assert "Exchange hashpartitioning" not in plan and "Exchange SinglePartition" not in plan
+    assert "EvalPython" not in plan
+    assert cohort.rows.count() == 8
+    assert (cohort.raw.get["rows"], cohort.filtered.get["rows"], cohort.final.get["rows"]) == (19, 8, 8)
