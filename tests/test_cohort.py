@@ -108,3 +108,14 @@ def test_code_counts_group_nulls(spark):
                  key=repr)
     assert got == sorted([(7, "Ph.D.", 4), (8, "Associate's degree", 1), (99, "Other", 1),
                           (9, None, 1), (6, "Master's degree", 1)], key=repr)
+
+
+def test_unique_lookup_keeps_every_record(spark, data_root):
+    from cohortlake.plans import attach_labels, shape_cohort
+    from cohortlake.queries.tables import LOOKUP, RECORDS, load
+
+    folder = f"{data_root}/sf0.01"
+    records = load(spark, folder, RECORDS)
+    unique = load(spark, folder, LOOKUP).dropDuplicates(["education_level"])
+    shaped = shape_cohort(records, COHORT)
+    assert attach_labels(shaped, unique, COHORT).count() == records.count()

@@ -162,3 +162,25 @@ def test_declared_read_of_real_deliveries_matches_brute_force(spark, workdir, da
     got = rows_of(read_csv_declared(spark, f"{workdir}/deliveries").collect())
     expected = rows_of(_brute_force_declared(lines_by_file))
     assert got == expected
+
+
+def test_unnamed_first_column_passes_through(spark, workdir):
+    from cohortlake.plans import build_cohort
+    from tests.rows import DEGREES, LOOKUP_TYPES
+
+    # Made-up export with an unnamed first column.
+    _write(workdir, "a.csv", [",user_id,age,gender,education_level,country,raw_score,grand_index",
+                              "x,1,31.0,f,7.0,US,301.0,1.0", "y,2,31.0,m,7.0,US,301.0,1.0"])
+    facts = read_csv(spark, workdir)
+    assert facts.columns[0] == "_c0"
+    result = build_cohort(facts, spark.createDataFrame(DEGREES, LOOKUP_TYPES))
+    assert result.columns[:2] == ["education_level", "_c0"]
+    assert [(r._c0, r.degree_description) for r in result.collect()] == [("x", "Ph.D.")]
+
+
+def test_resent_header_line_is_a_row(spark, workdir):
+    _write(workdir, "a.csv", [HEADER, ODD_LINES[0], HEADER])
+    rows = read_csv_declared(spark, workdir).collect()
+    assert len(rows) == 2
+    assert sorted(r.gender for r in rows) == ["f", "gender"]
+    assert [r.user_id for r in rows if r.gender == "gender"] == [None]
