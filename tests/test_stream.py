@@ -50,3 +50,23 @@ def test_stream_equals_batch_and_survives_restarts(spark, workdir):
     batch = spark.read.parquet(f"{workdir}/batch")
     assert streamed.columns == batch.columns
     assert _rows(streamed) == _rows(batch) and sum(_rows(batch).values()) == 8
+
+
+def test_file_without_kept_rows_adds_nothing(spark, workdir):
+    lines = edge_csv().splitlines()
+    header = lines[0]
+    os.makedirs(f"{workdir}/lookup")
+    with open(f"{workdir}/lookup/degrees.csv", "w") as handle:
+        handle.write(degrees_csv())
+    watched = f"{workdir}/watched"
+    os.makedirs(watched)
+    out, checkpoint = f"{workdir}/out", f"{workdir}/checkpoint"
+    options = {"schema": RECORD_TYPES}
+    batches = [lines[1:4], lines[9:12], [], lines[4:6]]
+    expected = []
+    for number, batch in enumerate(batches):
+        with open(f"{watched}/{number}.csv", "w") as handle:
+            handle.write("\n".join([header] + batch) + "\n")
+        run_cohort_stream(spark, watched, f"{workdir}/lookup", out, checkpoint, **options)
+        expected.append(spark.read.parquet(out).count())
+    assert expected == [3, 3, 3, 5]
