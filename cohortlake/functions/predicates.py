@@ -30,21 +30,21 @@ def greater_than(
 ) -> Column:
     """True where the column is strictly above ``bound``.
 
-    ``dtype`` is the column's type when known.  Text is converted to double
-    first and gives NULL (so the row fails) where it is not a number, instead
-    of raising under ANSI mode.  For floating-point columns the NaN case is
-    spelled out: Spark already treats NaN as larger than any number, but
-    Parquet row-group statistics leave NaN out of min/max, so a pushed-down
-    bound alone could skip a row group whose only passing rows are NaN.  The
-    disjunction keeps that predicate out of the scan while the other
-    conditions still push down.
+    ``dtype`` is the column's type.  Text, and a column of unknown type, is
+    compared as double: a value that is not a number gives NULL (so the row
+    fails) instead of raising under ANSI mode.  For floating-point values
+    the NaN case is spelled out: Spark already treats NaN as larger than any
+    number, but Parquet row-group statistics leave NaN out of min/max, so a
+    pushed-down bound alone could skip a row group whose only passing rows
+    are NaN.  The disjunction keeps that predicate out of the scan while the
+    other conditions still push down.  Integer columns compare directly.
     """
     value = _as_column(column)
-    if isinstance(dtype, T.StringType):
+    if dtype is None or isinstance(dtype, T.StringType):
         value = value.try_cast("double")
-    if dtype is None or isinstance(dtype, (*_FLOATING, T.StringType)):
-        return (value > F.lit(bound)) | F.isnan(value)
-    return value > F.lit(bound)
+    elif not isinstance(dtype, _FLOATING):
+        return value > F.lit(bound)
+    return (value > F.lit(bound)) | F.isnan(value)
 
 
 def all_of(predicates: list[Column] | tuple[Column, ...]) -> Column:

@@ -154,3 +154,9 @@ def test_field_count_matches_brute_force(spark, lines):
     df = spark.createDataFrame([(s,) for s in lines], "line string")
     got = [r.n for r in df.select(field_count("line").alias("n")).collect()]
     assert got == [brute_field_count(s) for s in lines]
+
+
+def test_greater_than_without_a_type_never_raises(spark):
+    df = spark.createDataFrame([("NA",), ("31",), ("NaN",), (None,)], "s string")
+    kept = [r.s for r in df.filter(greater_than("s", 30)).collect()]
+    assert kept == ["31", "NaN"]
