@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cohortlake.functions.csvtext import field_count
 from cohortlake.operators.joins import enrich, has_at_most
 from cohortlake.queries.tables import LINES, load
+from cohortlake.session import checkpoint_root
 
 # Files whose headers may be broadcast to the line scan; with more files the
 # headers take a shuffle join, where adaptive execution splits a hot file.
@@ -29,9 +30,17 @@ def bad_lines(lines: DataFrame, *, broadcast_limit: int = HEADER_BROADCAST_LIMIT
     to their file's header.  The shuffle therefore carries the candidates and
     one header row per file instead of every line.  When the minority files
     are too many to broadcast, all lines are joined to the headers.
+
+    The header table is checkpointed (written to the session's checkpoint
+    folder) once, so the width count, the size checks and the join read that
+    small table instead of scanning the lines again: the lines are read
+    twice in all, once for the headers and once for the data lines.
     """
-    headers = lines.filter(F.col("line_no") == 1).select(
-        "file_name", field_count("line").alias("header_count")
+    checkpoint_root(lines.sparkSession)
+    headers = (
+        lines.filter(F.col("line_no") == 1)
+        .select("file_name", field_count("line").alias("header_count"))
+        .checkpoint(eager=True)
     )
     data = lines.filter((F.col("line_no") > 1) & (F.col("line") != "")).select(
         "file_name", "line_no", field_count("line").alias("field_count")
