@@ -128,8 +128,17 @@ def describe_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cohort_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Column positions, names, types and nullability of the cohort result."""
-    return describe(spark, cohort(spark, tables_dir))
+    """Column positions, names, types and nullability of the cohort result.
+
+    Only the plan's schema is needed, so the lookup's size is not checked.
+    """
+    plan = build_cohort(
+        load(spark, tables_dir, RECORDS),
+        load(spark, tables_dir, LOOKUP),
+        COHORT,
+        broadcast_limit=None,
+    )
+    return describe(spark, plan)
 
 
 def temp_view_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
