@@ -35,10 +35,13 @@ def _rows() -> F.Column:
 
 @dataclass(frozen=True)
 class ObservedCohort:
-    """The cohort plan with row-count observations at its three stages."""
+    """The cohort plan with row-count observations at its stages.
+
+    ``raw`` is None when the input rows are not observed.
+    """
 
     rows: DataFrame
-    raw: Observation
+    raw: Observation | None
     filtered: Observation
     final: Observation
 
@@ -49,15 +52,21 @@ def observed_cohort(
     spec: CohortSpec = COHORT,
     *,
     lookup_rows: int | None = None,
+    observe_raw: bool = True,
 ) -> ObservedCohort:
     """Build the cohort of ``facts`` with raw, filtered and final counts attached.
 
     The counts are collected by whatever action runs ``rows``.  The plan has
-    no shuffle, so all three are metrics of the final stage, where Spark
+    no shuffle, so all of them are metrics of the final stage, where Spark
     applies each partition's result once even if a task is retried.
+    Observing the raw rows sits between the scan and the filter, which keeps
+    the filter out of a Parquet scan; pass ``observe_raw=False`` there and
+    count the input on its own (a Parquet count reads only file footers).
     """
-    raw, filtered, final = Observation("raw"), Observation("filtered"), Observation("final")
-    kept = select_cohort(facts.observe(raw, _rows()), spec).observe(filtered, _rows())
+    raw = Observation("raw") if observe_raw else None
+    filtered, final = Observation("filtered"), Observation("final")
+    source = facts.observe(raw, _rows()) if raw is not None else facts
+    kept = select_cohort(source, spec).observe(filtered, _rows())
     rows = attach_labels(
         shape_cohort(kept, spec), lookup, spec, lookup_rows=lookup_rows
     ).observe(final, _rows())

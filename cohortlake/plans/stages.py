@@ -2,21 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from cohortlake.operators.checks import stage_table
-from cohortlake.plans.cohort import attach_labels, select_cohort, shape_cohort
+from cohortlake.plans.etl import observed_cohort
 from cohortlake.plans.spec import COHORT, CohortSpec
 from cohortlake.sources.parquet import write_parquet
 
 STAGES = ("raw", "lookup", "filtered", "joined", "read_back")
 
 
-def _rows() -> F.Column:
-    return F.count(F.lit(1)).alias("rows")
-
-
 def stage_counts(
     records: DataFrame,
     lookup: DataFrame,
@@ -34,19 +29,14 @@ def stage_counts(
     spark = records.sparkSession
     raw = records.count()
     lookup_rows = lookup.count()
-    filtered_obs = Observation("filtered")
-    joined_obs = Observation("joined")
-    kept = select_cohort(records, spec).observe(filtered_obs, _rows())
-    joined = attach_labels(
-        shape_cohort(kept, spec), lookup, spec, lookup_rows=lookup_rows
-    ).observe(joined_obs, _rows())
-    write_parquet(joined, output_path)
+    cohort = observed_cohort(records, lookup, spec, lookup_rows=lookup_rows, observe_raw=False)
+    write_parquet(cohort.rows, output_path)
     read_back = spark.read.parquet(output_path).count()
     counts = {
         "raw": raw,
         "lookup": lookup_rows,
-        "filtered": filtered_obs.get.get("rows", 0),
-        "joined": joined_obs.get.get("rows", 0),
+        "filtered": cohort.filtered.get.get("rows", 0),
+        "joined": cohort.final.get.get("rows", 0),
         "read_back": read_back,
     }
     return stage_table(spark, counts)
