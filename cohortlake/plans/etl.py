@@ -11,7 +11,14 @@ from pyspark.sql import types as T
 
 from cohortlake.plans.cohort import attach_labels, select_cohort, shape_cohort
 from cohortlake.plans.spec import COHORT, CohortSpec
-from cohortlake.sources.csv import LOOKUP_SCHEMA, RECORD_SCHEMA, read_csv, read_csv_declared
+from cohortlake.sources.csv import (
+    LOOKUP_SCHEMA,
+    RECORD_SCHEMA,
+    read_csv,
+    read_csv_declared,
+    read_csv_text,
+    typed_fields,
+)
 from cohortlake.sources.parquet import write_parquet
 
 log = logging.getLogger(__name__)
@@ -94,11 +101,14 @@ def run_etl(
     after a stopped run, and an empty cohort still writes a readable folder.
     """
     log.info("fact input %s, lookup %s, output %s", fact_path, lookup_path, output_path)
-    facts = (
-        read_csv_declared(spark, fact_path, fact_schema)
-        if fact_schema is not None
-        else read_csv(spark, fact_path)
-    )
+    # The input rows are counted on the text fields, before any conversion,
+    # so the filter can still run ahead of the conversions it does not need.
+    raw = Observation("raw")
+    if fact_schema is not None:
+        text = read_csv_text(spark, fact_path, fact_schema).observe(raw, _rows())
+        facts = typed_fields(text, fact_schema)
+    else:
+        facts = read_csv(spark, fact_path).observe(raw, _rows())
     lookup = (
         read_csv_declared(spark, lookup_path, lookup_schema)
         if lookup_schema is not None
@@ -106,7 +116,7 @@ def run_etl(
     )
     lookup_rows = lookup.count()
 
-    cohort = observed_cohort(facts, lookup, spec, lookup_rows=lookup_rows)
+    cohort = observed_cohort(facts, lookup, spec, lookup_rows=lookup_rows, observe_raw=False)
     result = cohort.rows
 
     log.info("output schema:\n%s", result.schema.treeString())
@@ -115,7 +125,7 @@ def run_etl(
 
     outcome = EtlResult(
         output_path=output_path,
-        raw_rows=cohort.raw.get.get("rows", 0),
+        raw_rows=raw.get.get("rows", 0),
         lookup_rows=lookup_rows,
         filtered_rows=cohort.filtered.get.get("rows", 0),
         final_rows=cohort.final.get.get("rows", 0),

@@ -12,6 +12,7 @@ from cohortlake.sources.csv import (
     RECORD_SCHEMA,
     read_csv,
     read_csv_declared,
+    read_csv_text,
     typed_fields,
 )
 from cohortlake.sources.parquet import read_parquet, write_parquet
@@ -23,6 +24,7 @@ __all__ = [
     "ensure_database",
     "read_csv",
     "read_csv_declared",
+    "read_csv_text",
     "read_parquet",
     "read_table",
     "register_view",

@@ -87,26 +87,41 @@ def read_csv(spark: SparkSession, path: str, *, recursive: bool = True) -> DataF
     )
 
 
-def read_csv_declared(
+def read_csv_text(
     spark: SparkSession,
     path: str,
     schema: T.StructType = RECORD_SCHEMA,
     *,
     recursive: bool = True,
 ) -> DataFrame:
-    """Read CSV with a header under a declared schema, in one pass.
+    """The fields of a CSV read under ``schema``'s column names, all as text.
 
     Field i fills the schema's i-th column; each file's header must name the
     columns in that order (checked by Spark, so a reordered export fails
-    instead of being misread).  Empty fields are NULL, text included.
+    instead of being misread).  Empty fields are NULL.
     """
-    raw = (
+    return (
         spark.read.schema(text_schema(schema))
         .options(**_csv_options(recursive))
         .option("enforceSchema", "false")
         .csv(path)
     )
-    return typed_fields(raw, schema)
+
+
+def read_csv_declared(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType = RECORD_SCHEMA,
+    *,
+    recursive: bool = True,
+) -> DataFrame:
+    """Read CSV with a header under a declared schema, in one pass.
+
+    The text read of :func:`read_csv_text`, converted to the declared types.
+    A filter on the result is evaluated before the conversions it does not
+    need, so only kept rows pay for converting the other columns.
+    """
+    return typed_fields(read_csv_text(spark, path, schema, recursive=recursive), schema)
 
 
 def read_csv_stream(
