@@ -44,7 +44,8 @@ def greater_than(
         value = value.try_cast("double")
     elif not isinstance(dtype, _FLOATING):
         return value > F.lit(bound)
-    return (value > F.lit(bound)) | F.isnan(value)
+    # NULL fails either way; stating it lets the not-null check reach the scan.
+    return value.isNotNull() & ((value > F.lit(bound)) | F.isnan(value))
 
 
 def all_of(predicates: list[Column] | tuple[Column, ...]) -> Column:

@@ -26,7 +26,12 @@ def test_cohort_plan(spark, folder):
     plan = _plan(records.cohort(spark, folder))
     assert "BroadcastHashJoin" in plan and "LeftOuter" in plan
     assert "Exchange hashpartitioning" not in plan and "SortMergeJoin" not in plan
-    assert "PushedFilters: [IsNotNull(gender), IsNotNull(country), EqualTo(gender,f), EqualTo(country,US)]" in plan
+    pushed = [line for line in plan.splitlines() if line.startswith("PushedFilters") and "gender" in line][0]
+    for expected in ("EqualTo(gender,f)", "EqualTo(country,US)", "IsNotNull(age)",
+                     "IsNotNull(education_level)", "IsNotNull(raw_score)"):
+        assert expected in pushed
+    # Numeric bounds stay out of the scan: row-group statistics omit NaN.
+    assert "GreaterThan" not in pushed
     assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
