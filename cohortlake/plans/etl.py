@@ -101,6 +101,7 @@ def run_etl(
     after a stopped run, and an empty cohort still writes a readable folder.
     """
     log.info("fact input %s, lookup %s, output %s", fact_path, lookup_path, output_path)
+    log.info("cohort: %s", spec.describe())
     # The input rows are counted on the text fields, before any conversion,
     # so the filter can still run ahead of the conversions it does not need.
     raw = Observation("raw")

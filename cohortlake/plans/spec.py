@@ -52,6 +52,10 @@ class CohortSpec:
         """Conjunction of all conditions, bound to ``schema``."""
         return all_of([c.bind(schema) for c in self.conditions])
 
+    def describe(self) -> str:
+        """The conditions as text, for logs: ``gender == 'f' AND age > 30 ...``."""
+        return " AND ".join(f"{c.column} {c.op} {c.value!r}" for c in self.conditions)
+
     def recode_maps(self) -> dict[str, dict[str, str]]:
         return {column: dict(pairs) for column, pairs in self.recodes}
 

@@ -134,5 +134,11 @@ def replace_table(
         raise
     target = quote_identifier(".".join(parts))
     spark.sql(f"DROP TABLE IF EXISTS {target}")
-    spark.sql(f"ALTER TABLE {staging} RENAME TO {target}")
+    try:
+        spark.sql(f"ALTER TABLE {staging} RENAME TO {target}")
+    except Exception as error:
+        raise RuntimeError(
+            f"{name} was dropped but {staging} could not take its place; "
+            f"the new rows are complete in {staging} at {data_path}"
+        ) from error
     return data_path

@@ -119,3 +119,10 @@ def test_unique_lookup_keeps_every_record(spark, data_root):
     unique = load(spark, folder, LOOKUP).dropDuplicates(["education_level"])
     shaped = shape_cohort(records, COHORT)
     assert attach_labels(shaped, unique, COHORT).count() == records.count()
+
+
+def test_spec_describes_its_conditions():
+    assert COHORT.describe() == (
+        "gender == 'f' AND age > 30 AND country == 'US' AND education_level > 6 AND raw_score > 300"
+    )
+    assert "education_level == 7" in PHD_ONLY.describe()
