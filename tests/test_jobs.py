@@ -154,3 +154,23 @@ def test_failed_publish_keeps_output_and_earlier_table(spark, workdir, monkeypat
         run_end_to_end(spark, config)
     assert spark.read.parquet(config.output_path).count() == 2
     assert spark.table("e2e_test.cohort").count() == 8
+
+
+def test_rerun_after_a_failed_write_leaves_one_run(spark, workdir):
+    from cohortlake.sources import write_parquet
+
+    out = f"{workdir}/out"
+    _etl(spark, f"{workdir}/a", out)
+    first_files = {n for n in os.listdir(out) if n.endswith(".parquet")}
+    stopped = spark.range(0, 1000, 1, 4).withColumn(
+        "x", F.when(F.col("id") == 999, F.raise_error(F.lit("stopped on purpose"))).otherwise(F.col("id"))
+    )
+    with pytest.raises(Exception):
+        write_parquet(stopped, out)
+    # The failed write left no data file: neither the earlier run's nor partial ones.
+    assert not [n for n in os.listdir(out) if n.endswith(".parquet")]
+    result = _etl(spark, f"{workdir}/b", out)
+    files = {n for n in os.listdir(out) if n.endswith(".parquet")}
+    assert result.final_rows == 8 and spark.read.parquet(out).count() == 8
+    assert not files & first_files
+    assert "x" not in spark.read.parquet(out).columns
