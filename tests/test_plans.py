@@ -103,3 +103,20 @@ def test_etl_plan_is_one_stage(spark, workdir):
     assert "EvalPython" not in plan
     assert cohort.rows.count() == 8
     assert (cohort.raw.get["rows"], cohort.filtered.get["rows"], cohort.final.get["rows"]) == (19, 8, 8)
+
+
+def test_cohort_runs_in_one_generated_stage(spark, folder):
+    import re
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        text = io.StringIO()
+        with contextlib.redirect_stdout(text):
+            records.cohort(spark, folder).explain()
+        plan = text.getvalue()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    main_side = [line for line in plan.splitlines() if "BroadcastExchange" not in line][:6]
+    stages = {int(m) for line in main_side for m in re.findall(r"\*\((\d+)\)", line)}
+    assert len(stages) == 1, plan
+    assert "Exchange hashpartitioning" not in plan
