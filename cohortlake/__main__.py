@@ -41,7 +41,7 @@ def _parser() -> argparse.ArgumentParser:
     def publish_arguments(p: argparse.ArgumentParser, with_parquet: bool) -> None:
         if with_parquet:
             p.add_argument("--parquet-path", required=True, help="cohort Parquet folder to publish")
-        p.add_argument("--database", required=True)
+        p.add_argument("--database", required=True, help="database, optionally catalog.database")
         p.add_argument("--table", required=True)
         p.add_argument("--warehouse", required=True, help="table data goes under <warehouse>/<table>/")
 

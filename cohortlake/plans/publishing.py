@@ -48,6 +48,10 @@ def publish(
 ) -> PublishResult:
     """Create or replace ``database.table`` from the Parquet at ``parquet_path``.
 
+    ``database`` may name its catalog (``catalog.database``); a catalog with
+    atomic replacement, such as an Iceberg catalog, then replaces the table in
+    one statement.
+
     The table is stored under ``<warehouse>/<table>/`` with the cohort table
     properties.  The rows written are counted during the write itself; the
     new table is then counted by name before it replaces the old one, and a

@@ -174,3 +174,13 @@ def test_rerun_after_a_failed_write_leaves_one_run(spark, workdir):
     assert result.final_rows == 8 and spark.read.parquet(out).count() == 8
     assert not files & first_files
     assert "x" not in spark.read.parquet(out).columns
+
+
+def test_publish_to_a_catalog_qualified_database(spark, workdir):
+    spark.range(4).write.parquet(f"{workdir}/p")
+    result = publish(
+        spark, f"{workdir}/p", "spark_catalog.qualified_test", "cohort", f"{workdir}/wh",
+        show_preview=False,
+    )
+    assert result.table_rows == 4
+    assert spark.table("qualified_test.cohort").count() == 4
