@@ -9,6 +9,7 @@ from cohortlake.operators.checks import (
     literal_frame,
     preview,
     row_count,
+    stage_rows,
     stage_table,
 )
 from cohortlake.operators.columns import project, rename_columns, replace_columns
@@ -28,5 +29,6 @@ __all__ = [
     "rename_columns",
     "replace_columns",
     "row_count",
+    "stage_rows",
     "stage_table",
 ]

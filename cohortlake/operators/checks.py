@@ -121,6 +121,27 @@ STAGE_SCHEMA = T.StructType(
 )
 
 
+def stage_rows(frames: Mapping[str, DataFrame]) -> DataFrame:
+    """(stage, row_count) for each named frame, as one lazy DataFrame.
+
+    Each count is a global aggregate of its frame; nothing runs until the
+    result is used.  Use it for stages that are not already counted during a
+    write (see the observed counts of the cohort job).
+    """
+    parts = [
+        frame.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(stage).alias("stage"), "row_count"
+        )
+        for stage, frame in frames.items()
+    ]
+    if not parts:
+        raise ValueError("no stages to count")
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result
+
+
 def stage_table(spark: SparkSession, counts: Mapping[str, int]) -> DataFrame:
     """Counts per job stage, one row each, in the order given."""
     return literal_frame(

@@ -126,3 +126,14 @@ def test_spec_describes_its_conditions():
         "gender == 'f' AND age > 30 AND country == 'US' AND education_level > 6 AND raw_score > 300"
     )
     assert "education_level == 7" in PHD_ONLY.describe()
+
+
+def test_stage_rows_counts_each_frame(spark):
+    from cohortlake.operators import stage_rows
+
+    records, lookup = _frames(spark)
+    kept = select_cohort(records, COHORT)
+    frames = {"raw": records, "lookup": lookup, "filtered": kept,
+              "joined": build_cohort(records, lookup), "empty": records.limit(0)}
+    got = {r.stage: r.row_count for r in stage_rows(frames).collect()}
+    assert got == {"raw": 19, "lookup": 9, "filtered": 8, "joined": 8, "empty": 0}
