@@ -14,8 +14,10 @@ BROADCAST_ROW_LIMIT = 100_000
 def has_at_most(df: DataFrame, rows: int) -> bool:
     """True when ``df`` has at most ``rows`` rows.
 
-    Runs a bounded job: the scan stops after ``rows + 1`` rows, so the check
-    costs the same whether the frame is small or huge.
+    Runs a bounded job: each scan task stops after ``rows + 1`` rows, so a
+    large frame is never read in full.  Meant for lookups and other inputs
+    expected to be small; a selective filter over a huge table still makes
+    every task look through its split for matching rows.
     """
     return df.limit(rows + 1).count() <= rows
 
