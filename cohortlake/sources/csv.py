@@ -129,11 +129,12 @@ def read_csv_stream(
     path: str,
     schema: T.StructType = RECORD_SCHEMA,
     *,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Watch a folder for CSV files and read each new file under ``schema``.
 
-    Files are taken oldest first, ``files_per_batch`` at a time.
+    Files are taken oldest first; ``files_per_batch`` caps how many one
+    micro-batch takes (no cap by default).
     """
     reader = (
         spark.readStream.schema(text_schema(schema))

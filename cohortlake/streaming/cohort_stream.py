@@ -36,13 +36,15 @@ def start_cohort_stream(
     *,
     schema: T.StructType = RECORD_SCHEMA,
     lookup_schema: T.StructType = LOOKUP_SCHEMA,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
     available_now: bool = False,
     processing_time: str | None = None,
     compression: str = "snappy",
 ) -> StreamingQuery:
     """Start the streaming cohort job and return its query handle.
 
+    Each micro-batch takes every file that arrived since the last one, or at
+    most ``files_per_batch`` of them (oldest first) to bound batch size.
     ``available_now`` processes every file present at start, then stops;
     otherwise the query keeps watching, triggered every ``processing_time``
     (or as soon as a batch ends when that is None).
