@@ -160,3 +160,45 @@ def test_greater_than_without_a_type_never_raises(spark):
     df = spark.createDataFrame([("NA",), ("31",), ("NaN",), (None,)], "s string")
     kept = [r.s for r in df.filter(greater_than("s", 30)).collect()]
     assert kept == ["31", "NaN"]
+
+
+def _python_number(text, integral, bits=64):
+    """Brute-force form of the numeric text rule."""
+    import re
+
+    if text is None:
+        return None
+    t = text.strip(" ")
+    if integral:
+        if not re.fullmatch(r"[+-]?[0-9]+", t):
+            return None
+        value = int(t)
+        return value if -(2 ** (bits - 1)) <= value < 2 ** (bits - 1) else None
+    if re.fullmatch(r"[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)", t) or t in ("NaN", "Infinity", "-Infinity"):
+        return float(t)
+    return None
+
+
+@settings(max_examples=3, deadline=None)
+@given(st.lists(
+    st.one_of(
+        st.text(alphabet="0123456789.+- eE", max_size=12),
+        st.sampled_from(["NaN", "nan", "Infinity", "-Infinity", "inf", " 7.5 ", "\t7", "2147483648",
+                         "-2147483648", "9223372036854775808", "", None]),
+        st.integers(-10**12, 10**12).map(str),
+        st.floats(allow_nan=False, allow_infinity=False).map(lambda f: f"{f:.6f}"),
+    ),
+    min_size=300, max_size=300,
+))
+def test_parse_text_numbers_match_brute_force(spark, values):
+    got_double = _parsed(spark, values, T.DoubleType())
+    got_int = _parsed(spark, values, T.IntegerType())
+    got_long = _parsed(spark, values, T.LongType())
+    for value, d, i, n in zip(values, got_double, got_int, got_long):
+        expected = _python_number(value, False)
+        if expected is not None and math.isnan(expected):
+            assert d is not None and math.isnan(d), value
+        else:
+            assert d == expected, value
+        assert i == _python_number(value, True, 32), value
+        assert n == _python_number(value, True, 64), value
