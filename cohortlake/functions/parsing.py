@@ -28,6 +28,8 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 SPECIAL_FLOATS = ("NaN", "Infinity", "-Infinity")
 # Layout of timestamps in the deliveries; they carry no zone and mean UTC.
 TIMESTAMP_LAYOUT = "yyyy-MM-dd HH:mm:ss"
+# The same layout as a pattern: exactly four year digits and two for the rest.
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 DATE_LAYOUT = "yyyy-MM-dd"
 
 
@@ -47,12 +49,15 @@ def parse_text(text: Column, dtype: T.DataType) -> Column:
         return F.when(trimmed.rlike(DECIMAL_PATTERN), trimmed.try_cast(dtype))
     if isinstance(dtype, T.TimestampType):
         # An explicit zero offset makes the instant independent of the
-        # session time zone.
-        return F.try_to_timestamp(
+        # session time zone; the pattern rejects years of other widths,
+        # which the date parser would accept.
+        parsed = F.try_to_timestamp(
             F.concat(text, F.lit("Z")), F.lit(TIMESTAMP_LAYOUT + "X")
         )
+        return F.when(text.rlike(TIMESTAMP_PATTERN), parsed)
     if isinstance(dtype, T.TimestampNTZType):
-        return F.try_to_timestamp(text, F.lit(TIMESTAMP_LAYOUT)).cast(dtype)
+        parsed = F.try_to_timestamp(text, F.lit(TIMESTAMP_LAYOUT)).cast(dtype)
+        return F.when(text.rlike(TIMESTAMP_PATTERN), parsed)
     if isinstance(dtype, T.DateType):
         return F.try_to_date(text, F.lit(DATE_LAYOUT))
     if isinstance(dtype, T.BooleanType):

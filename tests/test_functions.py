@@ -202,3 +202,37 @@ def test_parse_text_numbers_match_brute_force(spark, values):
             assert d == expected, value
         assert i == _python_number(value, True, 32), value
         assert n == _python_number(value, True, 64), value
+
+
+@settings(max_examples=3, deadline=None)
+@given(st.lists(
+    st.one_of(
+        st.datetimes(min_value=dt.datetime(1, 1, 1), max_value=dt.datetime(9999, 12, 31)).map(
+            lambda d: d.strftime("%Y-%m-%d %H:%M:%S").rjust(19, "0")),
+        st.from_regex(r"[0-9]{4,5}-[0-9]{1,2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}", fullmatch=True),
+        st.sampled_from(["unknown", "0000-00-00 00:00:00", "2026-13-40 25:61:00", "2026-02-29 00:00:00",
+                         "2024-02-29 23:59:59", " 2026-03-14 09:31:07", "2026-03-14T09:31:07", ""]),
+    ),
+    min_size=200, max_size=200,
+))
+def test_parse_timestamp_matches_strptime(spark, values):
+    import re
+
+    def python_parse(text):
+        if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}", text):
+            return None
+        try:
+            parsed = dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S")
+        except ValueError:
+            return None
+        return parsed.replace(tzinfo=dt.timezone.utc)
+
+    df = spark.createDataFrame([(v,) for v in values], "s string")
+    got = [r.e for r in df.select(
+        F.unix_micros(parse_text(F.col("s"), T.TimestampType())).alias("e")).collect()]
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    expected = [
+        None if p is None else (p - epoch) // dt.timedelta(microseconds=1)
+        for p in map(python_parse, values)
+    ]
+    assert got == expected
