@@ -184,3 +184,13 @@ def test_resent_header_line_is_a_row(spark, workdir):
     assert len(rows) == 2
     assert sorted(r.gender for r in rows) == ["f", "gender"]
     assert [r.user_id for r in rows if r.gender == "gender"] == [None]
+
+
+def test_byte_order_mark_and_crlf_line_ends(spark, workdir):
+    from cohortlake.sources.csv import LOOKUP_SCHEMA
+
+    # Made-up lookup export with a UTF-8 byte-order mark and Windows line ends.
+    with open(f"{workdir}/lookup.csv", "wb") as handle:
+        handle.write(b'\xef\xbb\xbfeducation_level,description\r\n7,Doctorate\r\n8,"Two-year, associate "\r\n')
+    rows = sorted(tuple(r) for r in read_csv_declared(spark, workdir, LOOKUP_SCHEMA).collect())
+    assert rows == [(7, "Doctorate"), (8, "Two-year, associate ")]
