@@ -130,17 +130,22 @@ def read_csv_stream(
     schema: T.StructType = RECORD_SCHEMA,
     *,
     files_per_batch: int | None = None,
+    max_file_age: str = "3650d",
 ) -> DataFrame:
     """Watch a folder for CSV files and read each new file under ``schema``.
 
     Files are taken oldest first; ``files_per_batch`` caps how many one
-    micro-batch takes (no cap by default).
+    micro-batch takes (no cap by default).  The file source ignores a new
+    file whose modification time is more than ``max_file_age`` older than the
+    newest file it has seen (Spark's default is a week), so a delivery copied
+    with its original time could be skipped; the default here is ten years.
     """
     reader = (
         spark.readStream.schema(text_schema(schema))
         .options(**_csv_options(False))
         .option("enforceSchema", "false")
         .option("latestFirst", "false")
+        .option("maxFileAge", max_file_age)
     )
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))

@@ -37,6 +37,7 @@ def start_cohort_stream(
     schema: T.StructType = RECORD_SCHEMA,
     lookup_schema: T.StructType = LOOKUP_SCHEMA,
     files_per_batch: int | None = None,
+    max_file_age: str = "3650d",
     available_now: bool = False,
     processing_time: str | None = None,
     compression: str = "snappy",
@@ -45,11 +46,15 @@ def start_cohort_stream(
 
     Each micro-batch takes every file that arrived since the last one, or at
     most ``files_per_batch`` of them (oldest first) to bound batch size.
+    ``max_file_age`` is how much older than the newest seen file a new file
+    may be and still be read (see :func:`cohortlake.sources.csv.read_csv_stream`).
     ``available_now`` processes every file present at start, then stops;
     otherwise the query keeps watching, triggered every ``processing_time``
     (or as soon as a batch ends when that is None).
     """
-    facts = read_csv_stream(spark, watch_path, schema, files_per_batch=files_per_batch)
+    facts = read_csv_stream(
+        spark, watch_path, schema, files_per_batch=files_per_batch, max_file_age=max_file_age
+    )
     lookup = read_csv_declared(spark, lookup_path, lookup_schema)
     rows = build_cohort(facts, lookup, spec)
     writer = (

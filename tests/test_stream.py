@@ -70,3 +70,24 @@ def test_file_without_kept_rows_adds_nothing(spark, workdir):
         run_cohort_stream(spark, watched, f"{workdir}/lookup", out, checkpoint, **options)
         expected.append(spark.read.parquet(out).count())
     assert expected == [3, 3, 3, 5]
+
+
+def test_back_dated_delivery_is_not_skipped(spark, workdir):
+    lines = edge_csv().splitlines()
+    header = lines[0]
+    os.makedirs(f"{workdir}/lookup")
+    with open(f"{workdir}/lookup/degrees.csv", "w") as handle:
+        handle.write(degrees_csv())
+    watched = f"{workdir}/watched"
+    os.makedirs(watched)
+    out, checkpoint = f"{workdir}/out", f"{workdir}/checkpoint"
+    options = {"schema": RECORD_TYPES}
+    with open(f"{watched}/new.csv", "w") as handle:
+        handle.write("\n".join([header] + lines[1:4]) + "\n")
+    run_cohort_stream(spark, watched, f"{workdir}/lookup", out, checkpoint, **options)
+    with open(f"{watched}/old.csv", "w") as handle:
+        handle.write("\n".join([header] + lines[4:6]) + "\n")
+    back_dated = time.time() - 60 * 86400
+    os.utime(f"{watched}/old.csv", (back_dated, back_dated))
+    run_cohort_stream(spark, watched, f"{workdir}/lookup", out, checkpoint, **options)
+    assert spark.read.parquet(out).count() == 5
