@@ -52,8 +52,11 @@ LOOKUP_SCHEMA = T.StructType(
 )
 
 
-def _csv_options(recursive: bool) -> dict[str, str]:
+def _csv_options(recursive: bool, multiline: bool = False) -> dict[str, str]:
     return {
+        # A quoted field may span lines only when asked: such files cannot be
+        # split, so each one is read by a single task.
+        "multiLine": "true" if multiline else "false",
         "header": "true",
         "sep": ",",
         "quote": '"',
@@ -78,10 +81,12 @@ def typed_fields(raw: DataFrame, schema: T.StructType) -> DataFrame:
     )
 
 
-def read_csv(spark: SparkSession, path: str, *, recursive: bool = True) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, *, recursive: bool = True, multiline: bool = False
+) -> DataFrame:
     """Read CSV with a header, inferring the column types from the data."""
     return (
-        spark.read.options(**_csv_options(recursive))
+        spark.read.options(**_csv_options(recursive, multiline))
         .option("inferSchema", "true")
         .csv(path)
     )
@@ -93,16 +98,18 @@ def read_csv_text(
     schema: T.StructType = RECORD_SCHEMA,
     *,
     recursive: bool = True,
+    multiline: bool = False,
 ) -> DataFrame:
     """The fields of a CSV read under ``schema``'s column names, all as text.
 
     Field i fills the schema's i-th column; each file's header must name the
     columns in that order (checked by Spark, so a reordered export fails
-    instead of being misread).  Empty fields are NULL.
+    instead of being misread).  Empty fields are NULL.  ``multiline`` allows
+    line breaks inside quoted fields, at the cost of one task per file.
     """
     return (
         spark.read.schema(text_schema(schema))
-        .options(**_csv_options(recursive))
+        .options(**_csv_options(recursive, multiline))
         .option("enforceSchema", "false")
         .csv(path)
     )
@@ -114,6 +121,7 @@ def read_csv_declared(
     schema: T.StructType = RECORD_SCHEMA,
     *,
     recursive: bool = True,
+    multiline: bool = False,
 ) -> DataFrame:
     """Read CSV with a header under a declared schema, in one pass.
 
@@ -121,7 +129,8 @@ def read_csv_declared(
     A filter on the result is evaluated before the conversions it does not
     need, so only kept rows pay for converting the other columns.
     """
-    return typed_fields(read_csv_text(spark, path, schema, recursive=recursive), schema)
+    text = read_csv_text(spark, path, schema, recursive=recursive, multiline=multiline)
+    return typed_fields(text, schema)
 
 
 def read_csv_stream(

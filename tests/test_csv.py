@@ -194,3 +194,14 @@ def test_byte_order_mark_and_crlf_line_ends(spark, workdir):
         handle.write(b'\xef\xbb\xbfeducation_level,description\r\n7,Doctorate\r\n8,"Two-year, associate "\r\n')
     rows = sorted(tuple(r) for r in read_csv_declared(spark, workdir, LOOKUP_SCHEMA).collect())
     assert rows == [(7, "Doctorate"), (8, "Two-year, associate ")]
+
+
+def test_multiline_fields_when_asked(spark, workdir):
+    from cohortlake.sources.csv import LOOKUP_SCHEMA
+
+    # Made-up lookup export whose quoted label spans two lines.
+    _write(workdir, "a.csv", ["education_level,description", '7,"Doctorate', 'degree"', "8,Other"])
+    rows = sorted(tuple(r) for r in read_csv_declared(spark, workdir, LOOKUP_SCHEMA, multiline=True).collect())
+    assert rows == [(7, "Doctorate\ndegree"), (8, "Other")]
+    single = read_csv_declared(spark, workdir, LOOKUP_SCHEMA).collect()
+    assert len(single) == 3
