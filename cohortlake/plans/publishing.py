@@ -64,7 +64,8 @@ def publish(
     name = f"{database}.{table}"
     source = spark.read.parquet(parquet_path)
     log.info("publishing %s from %s:\n%s", name, parquet_path, source.schema.treeString())
-    staged = register_view(source, f"{table}_publish_source")
+    view = f"{table}_publish_source"
+    staged = register_view(source, view)
     written = Observation("published")
     counted = staged.observe(written, F.count(F.lit(1)).alias("rows"))
 
@@ -80,13 +81,16 @@ def publish(
             )
 
     ensure_database(spark, database)
-    data_path = replace_table(
-        counted,
-        name,
-        f"{warehouse.rstrip('/')}/{table}/",
-        properties=TABLE_PROPERTIES,
-        check=validate,
-    )
+    try:
+        data_path = replace_table(
+            counted,
+            name,
+            f"{warehouse.rstrip('/')}/{table}/",
+            properties=TABLE_PROPERTIES,
+            check=validate,
+        )
+    finally:
+        spark.catalog.dropTempView(view)
     parquet_rows, table_rows = counts["parquet"], counts["table"]
     published = read_table(spark, name)
     shown = [c for c in PREVIEW_COLUMNS if c in published.columns] or published.columns

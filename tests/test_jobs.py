@@ -184,3 +184,9 @@ def test_publish_to_a_catalog_qualified_database(spark, workdir):
     )
     assert result.table_rows == 4
     assert spark.table("qualified_test.cohort").count() == 4
+
+
+def test_publish_leaves_no_session_view(spark, workdir):
+    spark.range(2).write.parquet(f"{workdir}/p")
+    publish(spark, f"{workdir}/p", "publish_test", "viewless", f"{workdir}/wh", show_preview=False)
+    assert not [t for t in spark.catalog.listTables() if t.isTemporary and "viewless" in t.name]
