@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortlake.plans.cohort import attach_labels, select_cohort, shape_cohort
+from cohortlake.operators.checks import duplicate_keys
+from cohortlake.plans.cohort import attach_labels, label_lookup, select_cohort, shape_cohort
 from cohortlake.plans.spec import COHORT, CohortSpec
 from cohortlake.sources.csv import (
     LOOKUP_SCHEMA,
@@ -40,6 +41,15 @@ def _rows() -> F.Column:
     return F.count(F.lit(1)).alias("rows")
 
 
+def _warn_repeated_codes(lookup: DataFrame, spec: CohortSpec, shown: int = 20) -> None:
+    """Log lookup codes held by several rows: each multiplies its cohort rows."""
+    repeated = duplicate_keys(label_lookup(lookup, spec), spec.join_key)
+    sample = repeated.orderBy(spec.join_key).limit(shown).collect()
+    if sample:
+        codes = ", ".join(f"{r[spec.join_key]} ({r['copies']} rows)" for r in sample)
+        log.warning("lookup codes with several rows, which repeat cohort rows: %s", codes)
+
+
 @dataclass(frozen=True)
 class ObservedCohort:
     """The cohort plan with row-count observations at its stages.
@@ -116,6 +126,7 @@ def run_etl(
         else read_csv(spark, lookup_path)
     )
     lookup_rows = lookup.count()
+    _warn_repeated_codes(lookup, spec)
 
     cohort = observed_cohort(facts, lookup, spec, lookup_rows=lookup_rows, observe_raw=False)
     result = cohort.rows

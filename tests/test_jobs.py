@@ -190,3 +190,16 @@ def test_publish_leaves_no_session_view(spark, workdir):
     spark.range(2).write.parquet(f"{workdir}/p")
     publish(spark, f"{workdir}/p", "publish_test", "viewless", f"{workdir}/wh", show_preview=False)
     assert not [t for t in spark.catalog.listTables() if t.isTemporary and "viewless" in t.name]
+
+
+def test_etl_warns_about_repeated_lookup_codes(spark, workdir, caplog):
+    import logging
+
+    facts, lookup = _inputs(workdir)
+    with open(f"{lookup}/degrees.csv", "a") as handle:
+        handle.write("7,Doctorate\n")
+    with caplog.at_level(logging.WARNING, logger="cohortlake.plans.etl"):
+        result = run_etl(spark, facts, lookup, f"{workdir}/out",
+                         fact_schema=EDGE_SCHEMA_DECLARED, lookup_schema=LOOKUP_SCHEMA)
+    assert result.final_rows == 12
+    assert any("7 (2 rows)" in message for message in caplog.messages)
