@@ -1,4 +1,4 @@
-"""Command line: run the ETL, the publish, or both.
+"""Command line: run the ETL, the publish, both, or the ETL as a stream.
 
     python -m cohortlake run \\
         --fact-path s3a://raw/incoming/ --lookup-path s3a://raw/degrees.csv \\
@@ -23,6 +23,7 @@ from cohortlake.plans.end_to_end import RunConfig, run_end_to_end
 from cohortlake.plans.etl import run_etl
 from cohortlake.plans.publishing import publish
 from cohortlake.plans.spec import COHORT, PHD_ONLY
+from cohortlake.streaming.cohort_stream import start_cohort_stream
 
 COHORTS = {"cohort": COHORT, "phd_only": PHD_ONLY}
 
@@ -50,6 +51,14 @@ def _parser() -> argparse.ArgumentParser:
     run = steps.add_parser("run", help="the ETL, then publishing its output")
     etl_arguments(run)
     publish_arguments(run, False)
+    stream = steps.add_parser("stream", help="the ETL as a stream over a watched folder")
+    stream.add_argument("--watch-path", required=True, help="folder deliveries are renamed into")
+    stream.add_argument("--lookup-path", required=True, help="education code lookup CSV")
+    stream.add_argument("--output-path", required=True, help="Parquet folder rows are appended to")
+    stream.add_argument("--checkpoint-path", required=True, help="progress of the stream, kept across restarts")
+    stream.add_argument("--cohort", choices=sorted(COHORTS), default="cohort")
+    stream.add_argument("--trigger", default=None, help="processing interval, e.g. '5 minutes'")
+    stream.add_argument("--available-now", action="store_true", help="process what is there, then stop")
     return parser
 
 
@@ -62,6 +71,12 @@ def main(argv: list[str] | None = None) -> int:
         run_etl(spark, args.fact_path, args.lookup_path, args.output_path, COHORTS[args.cohort], **schemas)
     elif args.step == "publish":
         publish(spark, args.parquet_path, args.database, args.table, args.warehouse)
+    elif args.step == "stream":
+        query = start_cohort_stream(
+            spark, args.watch_path, args.lookup_path, args.output_path, args.checkpoint_path,
+            COHORTS[args.cohort], available_now=args.available_now, processing_time=args.trigger,
+        )
+        query.awaitTermination()
     else:
         config = RunConfig(
             args.fact_path, args.lookup_path, args.output_path,

@@ -34,3 +34,24 @@ def test_run_step(spark, workdir, monkeypatch):
     status = main(["publish", "--parquet-path", f"{workdir}/out", "--database", "cli_test",
                    "--table", "again", "--warehouse", f"{workdir}/wh"])
     assert status == 0 and spark.table("cli_test.again").count() == 8
+
+
+def test_stream_step_available_now(spark, workdir):
+    from cohortlake.sources.csv import RECORD_SCHEMA
+
+    header = ",".join(f.name for f in RECORD_SCHEMA)
+    # Made-up delivery in the record layout.
+    row = "1,31.0,f,7.0,US,301.0,1.0,11,2026-03-14 09:31:07,A,900,desktop,"
+    os.makedirs(f"{workdir}/watched")
+    os.makedirs(f"{workdir}/lookup")
+    with open(f"{workdir}/watched/a.csv", "w") as handle:
+        handle.write(header + "\n" + row + "\n")
+    with open(f"{workdir}/lookup/d.csv", "w") as handle:
+        handle.write(degrees_csv())
+    status = main([
+        "stream", "--watch-path", f"{workdir}/watched", "--lookup-path", f"{workdir}/lookup",
+        "--output-path", f"{workdir}/out", "--checkpoint-path", f"{workdir}/ck", "--available-now",
+    ])
+    assert status == 0
+    rows = spark.read.parquet(f"{workdir}/out").collect()
+    assert [(r.attempt_id, r.gender, r.degree_description) for r in rows] == [(11, "Female", "Ph.D.")]
