@@ -13,12 +13,14 @@ replacement is staged:
 
 A failed write therefore leaves the earlier table and its files untouched.
 Tables are external (their data lives at the given location), so dropping
-the old entry never deletes files another reader may still be scanning.
+the old entry never deletes files another reader may still be scanning; a
+managed table found under the name is renamed aside rather than dropped.
 Step 3 is two catalog calls, so the swap assumes a single writer per table.
 """
 
 from __future__ import annotations
 
+import logging
 import time
 import uuid
 from collections.abc import Callable, Mapping
@@ -35,6 +37,8 @@ TABLE_PROPERTIES = {
 
 SESSION_CATALOG = "spark_catalog"
 
+log = logging.getLogger(__name__)
+
 
 def quote_identifier(name: str) -> str:
     """Quote every part of a dotted name with backticks."""
@@ -72,6 +76,24 @@ def _properties_sql(properties: Mapping[str, str]) -> str:
     return ", ".join(f"{_literal(k)} = {_literal(v)}" for k, v in properties.items())
 
 
+def _retire(spark: SparkSession, name: str, token: str) -> None:
+    """Take the current table entry out of the way of its replacement.
+
+    An external table (as this module writes them) is dropped: that removes
+    its catalog entry and leaves its files.  A managed table owns its files,
+    so dropping it would delete data this module did not write; it is
+    renamed aside instead and kept, with a warning.
+    """
+    if not spark.catalog.tableExists(name):
+        return
+    if spark.catalog.getTable(name).tableType.upper() == "MANAGED":
+        kept = f"{name}__replaced_{token}"
+        spark.sql(f"ALTER TABLE {quote_identifier(name)} RENAME TO {quote_identifier(kept)}")
+        log.warning("managed table %s was kept as %s; drop it when no longer needed", name, kept)
+        return
+    spark.sql(f"DROP TABLE IF EXISTS {quote_identifier(name)}")
+
+
 def replace_table(
     df: DataFrame,
     name: str,
@@ -133,7 +155,7 @@ def replace_table(
         spark.sql(f"DROP TABLE IF EXISTS {staging}")
         raise
     target = quote_identifier(".".join(parts))
-    spark.sql(f"DROP TABLE IF EXISTS {target}")
+    _retire(spark, ".".join(parts), token)
     try:
         spark.sql(f"ALTER TABLE {staging} RENAME TO {target}")
     except Exception as error:
