@@ -236,3 +236,25 @@ def test_parse_timestamp_matches_strptime(spark, values):
         for p in map(python_parse, values)
     ]
     assert got == expected
+
+
+@settings(max_examples=3, deadline=None)
+@given(st.lists(
+    st.one_of(
+        st.floats(allow_nan=True, allow_infinity=True),
+        st.floats(min_value=-3e9, max_value=3e9),
+        st.sampled_from([2147483647.0, 2147483647.999, 2147483648.0, -2147483648.0,
+                         -2147483648.999, -2147483649.0, -0.0, 0.5, -0.5, None]),
+    ),
+    min_size=300, max_size=300,
+))
+def test_to_int_key_matches_truncation(spark, values):
+    def python_key(x):
+        if x is None or math.isnan(x) or math.isinf(x):
+            return None
+        t = math.trunc(x)
+        return t if -(2 ** 31) <= t <= 2 ** 31 - 1 else None
+
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = [r.k for r in df.select(to_int_key("x", T.DoubleType()).alias("k")).collect()]
+    assert got == [python_key(v) for v in values]
