@@ -99,18 +99,20 @@ def read_csv_text(
     *,
     recursive: bool = True,
     multiline: bool = False,
+    check_header: bool = True,
 ) -> DataFrame:
     """The fields of a CSV read under ``schema``'s column names, all as text.
 
-    Field i fills the schema's i-th column; each file's header must name the
-    columns in that order (checked by Spark, so a reordered export fails
-    instead of being misread).  Empty fields are NULL.  ``multiline`` allows
-    line breaks inside quoted fields, at the cost of one task per file.
+    Field i fills the schema's i-th column.  With ``check_header`` each
+    file's header must name the columns in that order (checked by Spark, so a
+    reordered export fails the read instead of being misread); without it
+    headers are skipped unread.  Empty fields are NULL.  ``multiline``
+    allows line breaks inside quoted fields, at the cost of one task per file.
     """
     return (
         spark.read.schema(text_schema(schema))
         .options(**_csv_options(recursive, multiline))
-        .option("enforceSchema", "false")
+        .option("enforceSchema", "false" if check_header else "true")
         .csv(path)
     )
 
@@ -122,6 +124,7 @@ def read_csv_declared(
     *,
     recursive: bool = True,
     multiline: bool = False,
+    check_header: bool = True,
 ) -> DataFrame:
     """Read CSV with a header under a declared schema, in one pass.
 
@@ -129,7 +132,9 @@ def read_csv_declared(
     A filter on the result is evaluated before the conversions it does not
     need, so only kept rows pay for converting the other columns.
     """
-    text = read_csv_text(spark, path, schema, recursive=recursive, multiline=multiline)
+    text = read_csv_text(
+        spark, path, schema, recursive=recursive, multiline=multiline, check_header=check_header
+    )
     return typed_fields(text, schema)
 
 

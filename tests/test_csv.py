@@ -205,3 +205,16 @@ def test_multiline_fields_when_asked(spark, workdir):
     assert rows == [(7, "Doctorate\ndegree"), (8, "Other")]
     single = read_csv_declared(spark, workdir, LOOKUP_SCHEMA).collect()
     assert len(single) == 3
+
+
+def test_header_check_is_strict_unless_turned_off(spark, workdir):
+    import pytest
+
+    from cohortlake.sources.csv import LOOKUP_SCHEMA
+
+    # Made-up export whose header names its columns in another order.
+    _write(workdir, "a.csv", ["description,education_level", "7,Doctorate"])
+    with pytest.raises(Exception):
+        read_csv_declared(spark, workdir, LOOKUP_SCHEMA).collect()
+    rows = read_csv_declared(spark, workdir, LOOKUP_SCHEMA, check_header=False).collect()
+    assert [tuple(r) for r in rows] == [(7, "Doctorate")]
