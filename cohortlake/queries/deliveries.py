@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.functions.csvtext import field_count
-from cohortlake.operators.joins import enrich, has_at_most
+from cohortlake.operators.joins import enrich
 from cohortlake.queries.tables import LINES, load
 from cohortlake.session import checkpoint_root
 
@@ -32,9 +32,10 @@ def bad_lines(lines: DataFrame, *, broadcast_limit: int = HEADER_BROADCAST_LIMIT
     are too many to broadcast, all lines are joined to the headers.
 
     The header table is checkpointed (written to the session's checkpoint
-    folder) once, so the width count, the size checks and the join read that
-    small table instead of scanning the lines again: the lines are read
-    twice in all, once for the headers and once for the data lines.
+    folder) once, so the width count and the join read that small table
+    instead of scanning the lines again: the lines are read twice in all,
+    once for the headers and once for the data lines.  The width count also
+    gives the sizes that decide both broadcasts.
     """
     checkpoint_root(lines.sparkSession)
     headers = (
@@ -45,25 +46,30 @@ def bad_lines(lines: DataFrame, *, broadcast_limit: int = HEADER_BROADCAST_LIMIT
     data = lines.filter((F.col("line_no") > 1) & (F.col("line") != "")).select(
         "file_name", "line_no", field_count("line").alias("field_count")
     )
+    # Files per header width, from the small checkpointed table.  Widths are
+    # few (a header has at most as many fields as it has characters), and
+    # this one result gives the common width, the number of files with
+    # another width and the number of files, so no separate size checks run.
     widths = (
         headers.groupBy("header_count")
         .agg(F.count(F.lit(1)).alias("files"))
         .orderBy(F.col("files").desc(), F.col("header_count"))
-        .first()
+        .collect()
     )
+    files = sum(row["files"] for row in widths)
     candidates = data
-    if widths is not None:
-        common = widths["header_count"]
+    if widths and files - widths[0]["files"] <= broadcast_limit:
+        common = widths[0]["header_count"]
         minority = headers.filter(F.col("header_count") != common).select(
             "file_name", F.lit(True).alias("minority_file")
         )
-        if has_at_most(minority, broadcast_limit):
-            marked = data.join(F.broadcast(minority), "file_name", "left")
-            candidates = marked.filter(
-                (F.col("field_count") != F.lit(common))
-                | F.col("minority_file").isNotNull()
-            ).drop("minority_file")
-    joined = enrich(candidates, headers, "file_name", broadcast_limit=broadcast_limit)
+        marked = data.join(F.broadcast(minority), "file_name", "left")
+        candidates = marked.filter(
+            (F.col("field_count") != F.lit(common)) | F.col("minority_file").isNotNull()
+        ).drop("minority_file")
+    joined = enrich(
+        candidates, headers, "file_name", broadcast_limit=broadcast_limit, lookup_rows=files
+    )
     return joined.filter(F.col("field_count") != F.col("header_count")).select(
         "file_name", "line_no", "field_count", "header_count"
     )
