@@ -91,3 +91,32 @@ def test_back_dated_delivery_is_not_skipped(spark, workdir):
     os.utime(f"{watched}/old.csv", (back_dated, back_dated))
     run_cohort_stream(spark, watched, f"{workdir}/lookup", out, checkpoint, **options)
     assert spark.read.parquet(out).count() == 5
+
+
+def test_repeated_stops_at_random_moments(spark, workdir):
+    import random
+
+    lines = edge_csv().splitlines()
+    header, data = lines[0], lines[1:]
+    os.makedirs(f"{workdir}/lookup")
+    with open(f"{workdir}/lookup/degrees.csv", "w") as handle:
+        handle.write(degrees_csv())
+    os.makedirs(f"{workdir}/all")
+    watched = f"{workdir}/watched"
+    os.makedirs(watched)
+    for number in range(6):
+        text = "\n".join([header] + data[number * 3:(number + 1) * 3] + data[:2]) + "\n"
+        for folder in (f"{workdir}/all", watched):
+            with open(f"{folder}/{number}.csv", "w") as handle:
+                handle.write(text)
+    out, checkpoint = f"{workdir}/out", f"{workdir}/checkpoint"
+    options = {"schema": RECORD_TYPES, "files_per_batch": 1}
+    pause = random.Random(7)
+    for _ in range(4):
+        query = start_cohort_stream(spark, watched, f"{workdir}/lookup", out, checkpoint, **options)
+        time.sleep(pause.uniform(0.2, 1.5))
+        query.stop()
+    run_cohort_stream(spark, watched, f"{workdir}/lookup", out, checkpoint, **options)
+    run_etl(spark, f"{workdir}/all", f"{workdir}/lookup", f"{workdir}/batch",
+            fact_schema=RECORD_TYPES, lookup_schema=LOOKUP_SCHEMA)
+    assert _rows(spark.read.parquet(out)) == _rows(spark.read.parquet(f"{workdir}/batch"))
