@@ -7,6 +7,8 @@ import io
 import math
 import os
 
+import pytest
+
 from cohortlake.sources import RECORD_SCHEMA, read_csv, read_csv_declared
 from cohortlake.sources.csv import LOOKUP_SCHEMA
 
@@ -148,12 +150,13 @@ def _brute_force_declared(lines_by_file):
     return rows
 
 
-def test_declared_read_of_real_deliveries_matches_brute_force(spark, workdir, data_root):
+@pytest.mark.parametrize("tables", ["sf0.01", "odd", "sf0.1"])
+def test_declared_read_of_real_deliveries_matches_brute_force(spark, workdir, data_root, tables):
     import pyarrow.parquet as pq
 
     from tests.compare import rows_of
 
-    table = pq.read_table(f"{data_root}/sf0.01/record_lines.parquet").to_pylist()
+    table = pq.read_table(f"{data_root}/{tables}/record_lines.parquet").to_pylist()
     lines_by_file = {}
     for row in sorted(table, key=lambda r: (r["file_name"], r["line_no"])):
         lines_by_file.setdefault(row["file_name"], []).append(row["line"])
