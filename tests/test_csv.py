@@ -211,8 +211,6 @@ def test_multiline_fields_when_asked(spark, workdir):
 
 
 def test_header_check_is_strict_unless_turned_off(spark, workdir):
-    import pytest
-
     from cohortlake.sources.csv import LOOKUP_SCHEMA
 
     # Made-up export whose header names its columns in another order.
