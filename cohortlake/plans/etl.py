@@ -73,9 +73,12 @@ def observed_cohort(
 ) -> ObservedCohort:
     """Build the cohort of ``facts`` with raw, filtered and final counts attached.
 
-    The counts are collected by whatever action runs ``rows``.  The plan has
-    no shuffle, so all of them are metrics of the final stage, where Spark
-    applies each partition's result once even if a task is retried.
+    The counts are collected by whatever action runs ``rows``.  With the
+    lookup broadcast (the usual case) the plan has no shuffle, so all of
+    them are metrics of the final stage, where Spark applies each
+    partition's result once even if a task is retried.  A lookup too large
+    to broadcast adds a shuffle join; the counts below it then come from a
+    map stage, which Spark may run again after losing its output.
     Observing the raw rows sits between the scan and the filter, which keeps
     the filter out of a Parquet scan; pass ``observe_raw=False`` there and
     count the input on its own (a Parquet count reads only file footers).
