@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,17 +27,17 @@ def has_at_most(df: DataFrame, rows: int) -> bool:
 def enrich(
     df: DataFrame,
     lookup: DataFrame,
-    on: str,
+    on: str | Sequence[str],
     *,
     broadcast_limit: int | None = BROADCAST_ROW_LIMIT,
     lookup_rows: int | None = None,
 ) -> DataFrame:
-    """Left outer equi-join of ``df`` to ``lookup`` on column ``on``.
+    """Left outer equi-join of ``df`` to ``lookup`` on column(s) ``on``.
 
     Every row of ``df`` is kept: a key with several lookup rows repeats the
     row once per lookup row, and a missing or NULL key gives one row with
-    NULL lookup columns.  The result has the key first, then the other
-    columns of ``df`` in order, then the lookup's other columns.
+    NULL lookup columns.  The result has the key column(s) first, then the
+    other columns of ``df`` in order, then the lookup's other columns.
 
     The lookup is broadcast only after its size has been checked against
     ``broadcast_limit`` (pass ``lookup_rows`` when the count is already
@@ -51,4 +53,4 @@ def enrich(
         )
         if small:
             lookup = F.broadcast(lookup)
-    return df.join(lookup, on=on, how="left")
+    return df.join(lookup, on=on if isinstance(on, str) else list(on), how="left")

@@ -137,3 +137,14 @@ def test_stage_rows_counts_each_frame(spark):
               "joined": build_cohort(records, lookup), "empty": records.limit(0)}
     got = {r.stage: r.row_count for r in stage_rows(frames).collect()}
     assert got == {"raw": 19, "lookup": 9, "filtered": 8, "joined": 8, "empty": 0}
+
+
+def test_enrich_on_two_key_columns(spark):
+    from cohortlake.operators import enrich
+
+    rows = spark.createDataFrame([(1, "a", 10), (1, "b", 11), (2, "a", 12), (None, "a", 13)], "k int, s string, v int")
+    lookup = spark.createDataFrame([(1, "a", "x"), (1, "a", "y"), (2, "b", "z")], "k int, s string, label string")
+    result = enrich(rows, lookup, ["k", "s"])
+    assert result.columns == ["k", "s", "v", "label"]
+    got = sorted(((r.v, r.label) for r in result.collect()), key=repr)
+    assert got == sorted([(10, "x"), (10, "y"), (11, None), (12, None), (13, None)], key=repr)
