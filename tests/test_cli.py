@@ -55,3 +55,22 @@ def test_stream_step_available_now(spark, workdir):
     assert status == 0
     rows = spark.read.parquet(f"{workdir}/out").collect()
     assert [(r.attempt_id, r.gender, r.degree_description) for r in rows] == [(11, "Female", "Ph.D.")]
+
+
+def test_program_exit_status(workdir):
+    import subprocess
+    import sys
+    from pathlib import Path
+
+    repo = Path(__file__).resolve().parents[1]
+    env = {**os.environ, "PYTHONPATH": str(repo)}
+    ok = subprocess.run([sys.executable, "-m", "cohortlake", "--help"], cwd=workdir, env=env,
+                        capture_output=True, text=True, timeout=120)
+    assert ok.returncode == 0 and "publish" in ok.stdout
+    failed = subprocess.run(
+        [sys.executable, "-m", "cohortlake", "publish", "--parquet-path", f"{workdir}/missing",
+         "--database", "d", "--table", "t", "--warehouse", f"{workdir}/wh"],
+        cwd=workdir, env={**env, "PYSPARK_SUBMIT_ARGS": "--conf spark.ui.enabled=false pyspark-shell"},
+        capture_output=True, text=True, timeout=600,
+    )
+    assert failed.returncode != 0
