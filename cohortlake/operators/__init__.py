@@ -12,7 +12,7 @@ from cohortlake.operators.checks import (
     stage_rows,
     stage_table,
 )
-from cohortlake.operators.columns import project, rename_columns, replace_columns
+from cohortlake.operators.columns import filter_all, project, rename_columns, replace_columns
 from cohortlake.operators.joins import enrich, has_at_most
 
 __all__ = [
@@ -22,6 +22,7 @@ __all__ = [
     "distinct_values",
     "duplicate_keys",
     "enrich",
+    "filter_all",
     "has_at_most",
     "literal_frame",
     "preview",

@@ -104,13 +104,13 @@ def literal_frame(
     return spark.range(1).select(F.inline(F.array(*structs)))
 
 
-def describe_schema(spark: SparkSession, df: DataFrame) -> DataFrame:
+def describe_schema(df: DataFrame) -> DataFrame:
     """One row per column: 1-based position, name, type name and nullability."""
     rows = [
         (position, field.name, field.dataType.simpleString(), field.nullable)
         for position, field in enumerate(df.schema.fields, start=1)
     ]
-    return literal_frame(spark, rows, DESCRIBE_SCHEMA)
+    return literal_frame(df.sparkSession, rows, DESCRIBE_SCHEMA)
 
 
 STAGE_SCHEMA = T.StructType(

@@ -6,6 +6,13 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 
+from cohortlake.functions.predicates import all_of
+
+
+def filter_all(df: DataFrame, predicates: Sequence[Column]) -> DataFrame:
+    """Rows for which every predicate holds; a NULL predicate drops the row."""
+    return df.filter(all_of(list(predicates)))
+
 
 def replace_columns(df: DataFrame, expressions: Mapping[str, Column]) -> DataFrame:
     """Replace existing columns by expressions, keeping their positions."""

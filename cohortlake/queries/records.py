@@ -124,7 +124,7 @@ def lookup_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def describe_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Column positions, names, types and nullability of the stored records."""
-    return describe(spark, load(spark, tables_dir, RECORDS))
+    return describe(load(spark, tables_dir, RECORDS))
 
 
 def cohort_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -138,7 +138,7 @@ def cohort_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
         COHORT,
         broadcast_limit=None,
     )
-    return describe(spark, plan)
+    return describe(plan)
 
 
 def temp_view_sql(spark: SparkSession, tables_dir: str) -> DataFrame:

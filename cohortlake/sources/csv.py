@@ -82,9 +82,19 @@ def typed_fields(raw: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def read_csv(
-    spark: SparkSession, path: str, *, recursive: bool = True, multiline: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | None = None,
+    *,
+    recursive: bool = True,
+    multiline: bool = False,
 ) -> DataFrame:
-    """Read CSV with a header, inferring the column types from the data."""
+    """Read CSV with a header, inferring the column types from the data.
+
+    With a ``schema`` this is :func:`read_csv_declared` instead.
+    """
+    if schema is not None:
+        return read_csv_declared(spark, path, schema, recursive=recursive, multiline=multiline)
     return (
         spark.read.options(**_csv_options(recursive, multiline))
         .option("inferSchema", "true")

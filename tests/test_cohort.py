@@ -148,3 +148,15 @@ def test_enrich_on_two_key_columns(spark):
     assert result.columns == ["k", "s", "v", "label"]
     got = sorted(((r.v, r.label) for r in result.collect()), key=repr)
     assert got == sorted([(10, "x"), (10, "y"), (11, None), (12, None), (13, None)], key=repr)
+
+
+def test_filter_all_and_describe(spark):
+    from pyspark.sql import functions as F
+
+    from cohortlake.operators import describe_schema, filter_all
+
+    records, _ = _frames(spark)
+    kept = filter_all(records, [F.col("gender") == "f", F.col("age") > 44])
+    assert sorted(r.user_id for r in kept.collect()) == [3, 4, 5, 6, 7, 9, 10, 13, 16, 17, 18]
+    assert [tuple(r) for r in describe_schema(kept).collect()][:2] == [
+        (1, "user_id", "int", True), (2, "age", "double", True)]
