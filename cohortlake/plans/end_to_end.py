@@ -32,6 +32,8 @@ class RunConfig:
     warehouse: str
     fact_schema: T.StructType | None = RECORD_SCHEMA
     lookup_schema: T.StructType | None = LOOKUP_SCHEMA
+    check_header: bool = True
+    multiline: bool = False
 
 
 def run_end_to_end(
@@ -53,6 +55,8 @@ def run_end_to_end(
         spec,
         fact_schema=config.fact_schema,
         lookup_schema=config.lookup_schema,
+        check_header=config.check_header,
+        multiline=config.multiline,
     )
     published = publish(
         spark, etl.output_path, config.database, config.table, config.warehouse

@@ -103,13 +103,16 @@ def run_etl(
     fact_schema: T.StructType | None = RECORD_SCHEMA,
     lookup_schema: T.StructType | None = LOOKUP_SCHEMA,
     compression: str = "snappy",
+    check_header: bool = True,
+    multiline: bool = False,
 ) -> EtlResult:
     """Read the deliveries and lookup, build the cohort, replace ``output_path``.
 
     With declared schemas (the default) the fact CSV is scanned once: the
     raw, filtered and final counts are observed during the Parquet write.
     Passing ``None`` for a schema infers it instead, at the cost of an extra
-    inference pass.  The lookup is counted on its own; the count is logged
+    inference pass.  ``check_header`` and ``multiline`` are passed to the
+    declared fact read.  The lookup is counted on its own; the count is logged
     and decides whether it is broadcast.  A rerun replaces the output, also
     after a stopped run, and an empty cohort still writes a readable folder.
     """
@@ -119,10 +122,12 @@ def run_etl(
     # so the filter can still run ahead of the conversions it does not need.
     raw = Observation("raw")
     if fact_schema is not None:
-        text = read_csv_text(spark, fact_path, fact_schema).observe(raw, _rows())
+        text = read_csv_text(
+            spark, fact_path, fact_schema, check_header=check_header, multiline=multiline
+        ).observe(raw, _rows())
         facts = typed_fields(text, fact_schema)
     else:
-        facts = read_csv(spark, fact_path).observe(raw, _rows())
+        facts = read_csv(spark, fact_path, multiline=multiline).observe(raw, _rows())
     lookup = (
         read_csv_declared(spark, lookup_path, lookup_schema)
         if lookup_schema is not None

@@ -203,3 +203,16 @@ def test_etl_warns_about_repeated_lookup_codes(spark, workdir, caplog):
                          fact_schema=EDGE_SCHEMA_DECLARED, lookup_schema=LOOKUP_SCHEMA)
     assert result.final_rows == 12
     assert any("7 (2 rows)" in message for message in caplog.messages)
+
+
+def test_etl_reads_reordered_headers_positionally_when_asked(spark, workdir):
+    text = edge_csv().splitlines()
+    names = text[0].split(",")
+    reordered = ",".join([names[1], names[0]] + names[2:])
+    facts, lookup = _inputs(workdir, "\n".join([reordered] + text[1:]) + "\n")
+    with pytest.raises(Exception):
+        run_etl(spark, facts, lookup, f"{workdir}/strict",
+                fact_schema=EDGE_SCHEMA_DECLARED, lookup_schema=LOOKUP_SCHEMA)
+    result = run_etl(spark, facts, lookup, f"{workdir}/loose", fact_schema=EDGE_SCHEMA_DECLARED,
+                     lookup_schema=LOOKUP_SCHEMA, check_header=False)
+    assert result.final_rows == 8
