@@ -38,6 +38,8 @@ def _parser() -> argparse.ArgumentParser:
         p.add_argument("--output-path", required=True, help="Parquet folder, replaced")
         p.add_argument("--cohort", choices=sorted(COHORTS), default="cohort")
         p.add_argument("--infer-schema", action="store_true", help="infer CSV types instead of the declared schema")
+        p.add_argument("--no-header-check", action="store_true", help="read fields by position, not checking header names")
+        p.add_argument("--multiline", action="store_true", help="allow line breaks inside quoted fields")
 
     def publish_arguments(p: argparse.ArgumentParser, with_parquet: bool) -> None:
         if with_parquet:
@@ -67,8 +69,15 @@ def main(argv: list[str] | None = None) -> int:
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
     spark = SparkSession.builder.appName(f"cohortlake-{args.step}").getOrCreate()
     schemas = {"fact_schema": None, "lookup_schema": None} if getattr(args, "infer_schema", False) else {}
+    reading = {
+        "check_header": not getattr(args, "no_header_check", False),
+        "multiline": getattr(args, "multiline", False),
+    }
     if args.step == "etl":
-        run_etl(spark, args.fact_path, args.lookup_path, args.output_path, COHORTS[args.cohort], **schemas)
+        run_etl(
+            spark, args.fact_path, args.lookup_path, args.output_path, COHORTS[args.cohort],
+            **schemas, **reading,
+        )
     elif args.step == "publish":
         publish(spark, args.parquet_path, args.database, args.table, args.warehouse)
     elif args.step == "stream":
@@ -80,7 +89,7 @@ def main(argv: list[str] | None = None) -> int:
     else:
         config = RunConfig(
             args.fact_path, args.lookup_path, args.output_path,
-            args.database, args.table, args.warehouse, **schemas,
+            args.database, args.table, args.warehouse, **schemas, **reading,
         )
         run_end_to_end(spark, config, COHORTS[args.cohort])
     return 0
