@@ -16,12 +16,11 @@ BROADCAST_ROW_LIMIT = 100_000
 def has_at_most(df: DataFrame, rows: int) -> bool:
     """True when ``df`` has at most ``rows`` rows.
 
-    Runs a bounded job: each scan task stops after ``rows + 1`` rows, so a
-    large frame is never read in full.  Meant for lookups and other inputs
-    expected to be small; a selective filter over a huge table still makes
-    every task look through its split for matching rows.
+    Asks for the row after the first ``rows``: Spark scans the partitions a
+    few at a time and stops as soon as it has that many, reads no columns,
+    and hands back at most one row, so a large frame is never read in full.
     """
-    return df.limit(rows + 1).count() <= rows
+    return not df.select(F.lit(1)).offset(rows).limit(1).collect()
 
 
 def enrich(

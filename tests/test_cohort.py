@@ -160,3 +160,11 @@ def test_filter_all_and_describe(spark):
     assert sorted(r.user_id for r in kept.collect()) == [3, 4, 5, 6, 7, 9, 10, 13, 16, 17, 18]
     assert [tuple(r) for r in describe_schema(kept).collect()][:2] == [
         (1, "user_id", "int", True), (2, "age", "double", True)]
+
+
+def test_has_at_most_boundaries(spark):
+    from cohortlake.operators import has_at_most
+
+    df = spark.range(0, 25, 1, 5)
+    assert [has_at_most(df, n) for n in (0, 1, 24, 25, 26, 1000)] == [False, False, False, True, True, True]
+    assert has_at_most(df.filter("id < 0"), 0)
