@@ -160,7 +160,7 @@ def replace_table(
         spark.sql(f"ALTER TABLE {staging} RENAME TO {target}")
     except Exception as error:
         raise RuntimeError(
-            f"{name} was dropped but {staging} could not take its place; "
+            f"the old {name} was taken out of the way but {staging} could not take its place; "
             f"the new rows are complete in {staging} at {data_path}"
         ) from error
     return data_path
