@@ -33,17 +33,20 @@ def copies_per_key(records: DataFrame, key: str) -> DataFrame:
 
 
 def arrival_delays(records: DataFrame, taken: str, received: str) -> DataFrame:
-    """Rows per UTC date taken, and how many were stored more than a day later.
+    """Rows per UTC date taken, how many were stored more than a day later,
+    and the longest delay in days.
 
     A row is late when its stored time is more than 24 hours after the test
     was taken.  Rows with no test time form their own group (NULL date) and
-    are never late.
+    are never late; their delay is NULL.  The longest delay says how far back
+    a rerun must look to pick up late rows.
     """
     delay = F.unix_micros(F.col(received)) - F.unix_micros(F.col(taken))
     late = F.when(delay > F.lit(MICROS_PER_DAY), 1).otherwise(0)
     return records.groupBy(utc_date(taken).alias("taken_date")).agg(
         F.count(F.lit(1)).alias("row_count"),
         F.sum(late).cast("bigint").alias("late_rows"),
+        F.max(delay / F.lit(float(MICROS_PER_DAY))).alias("max_delay_days"),
     )
 
 

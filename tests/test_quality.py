@@ -30,11 +30,15 @@ def test_arrival_delays_use_utc_days(spark):
     df = spark.createDataFrame(rows, "taken_at timestamp, received_at timestamp")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
-        got = {r.taken_date: (r.row_count, r.late_rows) for r in arrival_delays(df, "taken_at", "received_at").collect()}
+        result = arrival_delays(df, "taken_at", "received_at").collect()
+        got = {r.taken_date: (r.row_count, r.late_rows) for r in result}
+        longest = {r.taken_date: r.max_delay_days for r in result}
         dates = [r.d for r in df.select(utc_date("taken_at").alias("d")).collect()]
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == {dt.date(2026, 3, 8): (3, 1), dt.date(2026, 3, 9): (1, 1), None: (1, 0)}
+    assert longest[dt.date(2026, 3, 8)] == 1 + 1 / 86400 and longest[None] is None
+    assert abs(longest[dt.date(2026, 3, 9)] - (45 - 1 / 24)) < 1e-9
     assert dates[:4] == [dt.date(2026, 3, 8)] * 3 + [dt.date(2026, 3, 9)]
 
 
