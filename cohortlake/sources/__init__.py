@@ -10,6 +10,7 @@ from cohortlake.sources.catalog import (
 from cohortlake.sources.csv import (
     LOOKUP_SCHEMA,
     RECORD_SCHEMA,
+    parse_rejects,
     read_csv,
     read_csv_declared,
     read_csv_text,
@@ -21,6 +22,7 @@ __all__ = [
     "LOOKUP_SCHEMA",
     "RECORD_SCHEMA",
     "TABLE_PROPERTIES",
+    "parse_rejects",
     "ensure_database",
     "read_csv",
     "read_csv_declared",

@@ -174,3 +174,32 @@ def read_csv_stream(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
     return typed_fields(reader.csv(path), schema)
+
+
+def parse_rejects(text: DataFrame, schema: T.StructType) -> DataFrame:
+    """Fields that hold text but give NULL under the declared types, per column.
+
+    ``text`` is a read from :func:`read_csv_text`.  One row per column of
+    ``schema`` that is not text: column_name and rejected_fields, the number
+    of non-empty fields that the strict rule turned into NULL.  The counts are
+    one global aggregate, combined inside each task before the final sum.
+    """
+    typed = [f for f in schema if not isinstance(f.dataType, T.StringType)]
+    if not typed:
+        raise ValueError("the schema has no typed columns to check")
+    counts = text.agg(
+        *[
+            F.count(
+                F.when(
+                    F.col(f.name).isNotNull() & parse_text(F.col(f.name), f.dataType).isNull(),
+                    F.lit(1),
+                )
+            ).alias(f.name)
+            for f in typed
+        ]
+    )
+    pairs = ", ".join(f"'{f.name}', `{f.name}`" for f in typed)
+    return counts.selectExpr(
+        f"stack({len(typed)}, {pairs}) AS (column_name, rejected_fields)"
+    )
+

@@ -219,3 +219,15 @@ def test_header_check_is_strict_unless_turned_off(spark, workdir):
         read_csv_declared(spark, workdir, LOOKUP_SCHEMA).collect()
     rows = read_csv_declared(spark, workdir, LOOKUP_SCHEMA, check_header=False).collect()
     assert [tuple(r) for r in rows] == [(7, "Doctorate")]
+
+
+def test_parse_rejects_counts_non_empty_fields_that_do_not_parse(spark, workdir):
+    from cohortlake.sources import parse_rejects, read_csv_text
+
+    _write(workdir, "a.csv", [HEADER] + ODD_LINES)
+    got = {r.column_name: r.rejected_fields
+           for r in parse_rejects(read_csv_text(spark, workdir), RECORD_SCHEMA).collect()}
+    # From ODD_LINES: 'nan' (grand_index), 'NA'/'N/A'/'null' (line 3), '12x' (duration),
+    # 'unknown' and two impossible timestamps.
+    assert got == {"user_id": 0, "age": 1, "education_level": 1, "raw_score": 1,
+                   "grand_index": 1, "attempt_id": 0, "taken_at": 3, "duration_s": 1}
