@@ -56,7 +56,7 @@ def attempt_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows per UTC test date and how many arrived more than a day late."""
+    """Rows per UTC test date, how many arrived more than a day late, the longest delay."""
     return arrival_delays(load(spark, tables_dir, RECORDS), "taken_at", "received_at")
 
 
