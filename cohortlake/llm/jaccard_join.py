@@ -43,7 +43,7 @@ BLOCK = 512
 # Shingles that this share of all documents has count as frequent, so there are
 # at most (mean set size / share) of them.  Frequency only decides the order of
 # shingles, never which links are found.
-FREQUENT_SHARE = 0.001
+FREQUENT_SHARE = 0.0003
 
 
 def shingle_sets(
@@ -183,6 +183,7 @@ def compared(docs: DataFrame, pairs: DataFrame, words: int = WORDS, percent: int
     Only texts that a pair names are shuffled.  The pairs of one base are
     dealt over blocks of about ``BLOCK``, each with its own copy of the base.
     """
+    pairs = stored(pairs, "candidates")
     blocks = pairs.groupBy("base").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     dealt = pairs.join(blocks, "base").select(
         "doc_id", "base", F.expr("cast(pmod(xxhash64(doc_id), blocks) as int)").alias("block")
@@ -293,31 +294,40 @@ def _between_groups(
     likely, _ = split_by_keys(rare, shared, "shingle")
     tokens = stored(likely.join(shared, "shingle"), "tokens")
 
-    matrix = tokens.groupBy("shingle", "group_id").agg(
+    matrix = tokens.groupBy("shingle", F.col("group_id").alias("other")).agg(
         F.min("size").alias("least"), F.max("size").alias("most")
     )
-    # A document overlaps a group in no more than its shingles from the first
-    # shared one on: all before it are missing in the group's union.
-    bounds = (
-        tokens.join(matrix.withColumnRenamed("group_id", "other"), "shingle")
-        .where(f"group_id <> other AND 100 * size >= {percent} * least AND 100 * most >= {percent} * size")
+    overlaps = (
+        tokens.join(matrix, "shingle")
+        .where(f"group_id > other AND {percent} * least <= 100 * size AND 100 * most >= {percent} * size")
         .groupBy("doc_id", "size", "other")
-        .agg(F.min("place").alias("place"), F.min("least").alias("least"))
+        .agg(
+            F.count("*").alias("common"),
+            F.min("place").alias("place"),
+            F.min("least").alias("least"),
+            F.max("most").alias("most"),
+        )
+    )
+    # The rare shingles of two sets hold all their common shingles up to where
+    # the first of the two lists ends, and a list leaves out less than the
+    # given percentage of its set.  Shingles before the first common one are
+    # common to neither.  Both bounds are taken for the size that suits best.
+    needed = f"{percent} * (size + %s) / {100 + percent}"
+    share = percent / 100
+    opened = overlaps.withColumn("low", F.expr(f"greatest(least, {share} * size)")).withColumn(
+        "high", F.expr(f"least(most, size / {share})")
+    ).where(
+        f"""size - place + 1e-6 >= {needed % "low"} AND (
+            (low <= size AND common + {share} * size + 1e-6 >= {needed % "low"})
+            OR (high >= size AND common + {share} * high + 1e-6 >= {needed % "high"}))"""
     )
-    smallest = F.greatest("least", F.ceil(F.col("size") * percent / 100))
-    opened = bounds.where(
-        (100 + percent) * (F.col("size") - F.col("place")) >= percent * (F.col("size") + smallest)
-    ).select("doc_id", "other")
-    left, right = tokens.alias("l"), tokens.alias("r")
-    rest = "least(l.size - l.place, r.size - r.place)"
+    members = tokens.select(
+        F.col("group_id").alias("other"), F.col("doc_id").alias("base"), F.col("size").alias("base_size")
+    ).distinct()
     pairs = (
-        left.join(opened.withColumnRenamed("doc_id", "doc"), F.expr("l.doc_id = doc"))
-        .join(right, F.expr("l.shingle = r.shingle AND other = r.group_id"))
-        .where(
-            f"r.doc_id < l.doc_id AND {100 + percent} * {rest} >= {percent} * (l.size + r.size)"
-        )
-        .select(F.col("l.doc_id").alias("doc_id"), F.col("r.doc_id").alias("base"))
-        .distinct()
+        opened.join(members, "other")
+        .where(f"100 * size >= {percent} * base_size AND 100 * base_size >= {percent} * size")
+        .select("doc_id", "base")
     )
     return stored(compared(docs, pairs, words, percent), "found")
 
