@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.llm.components import connected_components
-from cohortlake.llm.storing import split_by_keys, stored
+from cohortlake.llm.storing import small_side, split_by_keys, stored, with_own_names
 from cohortlake.llm.words import LOWER, mix, run_hashes, scan, text_blocks
 from cohortlake.queries.tables import load
 
@@ -43,7 +43,7 @@ BLOCK = 512
 # Shingles that this share of all documents has count as frequent, so there are
 # at most (mean set size / share) of them.  Frequency only decides the order of
 # shingles, never which links are found.
-FREQUENT_SHARE = 0.0003
+FREQUENT_SHARE = 0.0001
 
 
 def shingle_sets(
@@ -90,7 +90,7 @@ def _profiles(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Reco
                 sets.append(shingles)
         n = batch.num_rows
         values, times = np.unique(np.concatenate([np.empty(0, np.uint64), *sets]), return_counts=True)
-        keep = times >= max(4, FREQUENT_SHARE * n)
+        keep = times >= max(3, FREQUENT_SHARE * n)
 
         def lists(blocks: list[np.ndarray], width: int) -> pa.Array:
             flat = np.concatenate([np.empty((0, width), np.uint64), *blocks]).view(np.int64).ravel()
@@ -153,11 +153,11 @@ def _rare_shingles(
             row += len(size)
 
 
-def _compare(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """Links between each base document and those that follow it in the sorted rows."""
+def _compare(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    """Set sizes of each base document and of those that follow it in the sorted rows."""
     base, current = None, None
     for batch in batches:
-        a, b = [], []
+        rows = []
         keys = zip(
             batch["base"].to_pylist(), batch["block"].to_pylist(), batch["doc_id"].to_pylist(), strict=True
         )
@@ -171,17 +171,19 @@ def _compare(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Ite
                 base, current = (leader, block), shingles
             elif base == (leader, block):
                 common = len(np.intersect1d(current, shingles, assume_unique=True))
-                if 100 * common >= percent * (len(current) + len(shingles) - common) and common:
-                    a.append(doc)
-                    b.append(leader)
-        yield pa.RecordBatch.from_pydict({"a": a, "b": b}, pa.schema({"a": pa.int64(), "b": pa.int64()}))
+                rows.append((doc, leader, common, len(current) + len(shingles) - common))
+        columns = zip(*rows, strict=True) if rows else ([] for _ in range(4))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(x, pa.int64()) for x in columns], ["a", "b", "common", "all"]
+        )
 
 
-def compared(docs: DataFrame, pairs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """Those of ``pairs`` (doc_id, base) whose texts are linked, as (a, b).
+def compared(docs: DataFrame, pairs: DataFrame, words: int = WORDS) -> DataFrame:
+    """The sizes ``common`` and ``all`` of the intersection and the union of ``pairs`` (doc_id, base).
 
-    Only texts that a pair names are shuffled.  The pairs of one base are
-    dealt over blocks of about ``BLOCK``, each with its own copy of the base.
+    The rows (a, b, common, all) are stored.  Only texts that a pair names are
+    shuffled.  The pairs of one base are dealt over blocks of about ``BLOCK``,
+    each with its own copy of the base.
     """
     pairs = stored(pairs, "candidates")
     blocks = pairs.groupBy("base").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
@@ -194,13 +196,15 @@ def compared(docs: DataFrame, pairs: DataFrame, words: int = WORDS, percent: int
     wanted = stored(dealt.unionAll(bases), "pairs")
     named, _ = split_by_keys(docs.select("doc_id", "text"), wanted, "doc_id")
     rows = (
-        named.join(wanted, "doc_id")
+        named.join(small_side(wanted), "doc_id")
         .repartition("base", "block")
         .withColumn("follows", F.expr("doc_id <> base"))
         .sortWithinPartitions("base", "block", "follows")
         .drop("follows")
     )
-    return rows.mapInArrow(partial(_compare, words=words, percent=percent), "a long, b long")
+    return stored(
+        rows.mapInArrow(partial(_compare, words=words), "a long, b long, common long, all long"), "compared"
+    )
 
 
 def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -235,13 +239,29 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
         .select("doc_id", "base")
         .distinct()
     )
-    near = stored(compared(docs, alike, words, percent), "near")
+    linked = f"common > 0 AND 100 * common >= {percent} * all"
+    near = compared(docs, alike, words).where(linked)
     groups = stored(
-        connected_components(near).withColumnRenamed("component_id", "group_id"), "groups"
+        connected_components(near.select("a", "b")).withColumnRenamed("component_id", "group_id"), "groups"
     )
 
-    found = _between_groups(spark, docs, profiles, copies, groups, words, percent)
-    components = connected_components(copies.unionAll(near).unionAll(found))
+    first, candidates = _between_groups(spark, docs, profiles, copies, groups, words, percent)
+    # If a group's first document is linked, the group is.  Otherwise a member
+    # can only be linked that is as far from the first document as the
+    # triangle inequality of the Jaccard distance asks.
+    apart = 1 - F.col("common") / F.col("all")
+    far = near.select(F.col("a").alias("base"), F.col("b").alias("other"), apart.alias("own")).distinct()
+    unlinked = first.where(f"NOT ({linked})").select(F.col("a").alias("doc_id"), F.col("b").alias("other"), apart.alias("apart"))
+    others = compared(
+        docs,
+        candidates.join(unlinked, ["doc_id", "other"])
+        .join(far, ["base", "other"], "left")
+        .where(f"own IS NULL OR own + {1 - percent / 100} + 1e-9 >= apart")
+        .select("doc_id", "base"),
+        words,
+    )
+    links = [x.select("a", "b") for x in (copies, near, first.where(linked), others.where(linked))]
+    components = connected_components(links[0].unionAll(links[1]).unionAll(links[2]).unionAll(links[3]))
     return sets.select("doc_id", "n_shingles").join(components, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
@@ -255,8 +275,12 @@ def _between_groups(
     groups: DataFrame,
     words: int,
     percent: int,
-) -> DataFrame:
-    """Links (a, b) between documents of different groups, by the token-group matrix."""
+) -> tuple[DataFrame, DataFrame]:
+    """Documents compared with the first of each group that they may be linked to, and the rest.
+
+    The rest are candidates (doc_id, other, base): the further members
+    ``base`` of the group ``other``.
+    """
     least = FREQUENT_SHARE * profiles.where("frequent IS NULL").count()
     frequent = (
         profiles.where("frequent IS NOT NULL")
@@ -276,7 +300,7 @@ def _between_groups(
     placed = groups.unionByName(plain)
     some, others = split_by_keys(docs.where("doc_id IS NOT NULL"), placed, "doc_id")
     grouped = (
-        some.join(placed.withColumn("known", F.lit(True)), "doc_id", "left")
+        some.join(small_side(placed.withColumn("known", F.lit(True))), "doc_id", "left")
         .where("known IS NULL OR group_id IS NOT NULL")
         .select("doc_id", "text", F.coalesce("group_id", "doc_id").alias("group_id"))
     )
@@ -321,15 +345,17 @@ def _between_groups(
             (low <= size AND common + {share} * size + 1e-6 >= {needed % "low"})
             OR (high >= size AND common + {share} * high + 1e-6 >= {needed % "high"}))"""
     )
-    members = tokens.select(
+    opened = stored(opened.select("doc_id", "size", "other"), "opened")
+    members = tokens.where("doc_id <> group_id").select(
         F.col("group_id").alias("other"), F.col("doc_id").alias("base"), F.col("size").alias("base_size")
-    ).distinct()
-    pairs = (
-        opened.join(members, "other")
+    )
+    first = compared(docs, opened.select("doc_id", F.col("other").alias("base")), words)
+    rest = (
+        opened.join(members.distinct(), "other")
         .where(f"100 * size >= {percent} * base_size AND 100 * base_size >= {percent} * size")
-        .select("doc_id", "base")
+        .select("doc_id", "other", "base")
     )
-    return stored(compared(docs, pairs, words, percent), "found")
+    return first, rest
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -342,8 +368,11 @@ def one_of_each_class(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
     Rows without a doc_id have no class and stay.
     """
-    repeats = stored(
-        near_duplicates(docs).where("component_id <> doc_id").select("doc_id").distinct(), "repeats"
-    )
-    some, others = split_by_keys(docs, repeats, "doc_id")
-    return others.unionAll(some.join(repeats, "doc_id", "left_anti").select(*docs.columns))
+    def without_repeats(own: DataFrame) -> DataFrame:
+        repeats = stored(
+            near_duplicates(own).where("component_id <> doc_id").select("doc_id").distinct(), "repeats"
+        )
+        some, others = split_by_keys(own, repeats, "doc_id")
+        return others.unionAll(some.join(small_side(repeats), "doc_id", "left_anti").select(*own.columns))
+
+    return with_own_names(docs, without_repeats, "doc_id", "text")

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlake.llm.storing import stored
+from cohortlake.llm.storing import stored, with_own_names
 from cohortlake.llm.words import scan, text_blocks
 from cohortlake.operators.joins import enrich
 from cohortlake.queries.tables import load
@@ -205,8 +205,13 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def training_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents of the mix with their texts and how often each is taken."""
-    taken = (
-        mix_sources(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    )
-    return docs.join(taken, "doc_id").select(*docs.columns, F.col("_copies").alias("copies"))
+    """The documents of the mix with their texts and, as ``copies``, how often each is taken.
+
+    A ``copies`` column of ``docs`` is replaced.  Rows without a doc_id are
+    not taken.
+    """
+    def taken(own: DataFrame) -> DataFrame:
+        copies = mix_sources(own).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
+        return own.join(copies, "doc_id").select(*own.columns, "copies")
+
+    return with_own_names(docs.drop("copies"), taken, "doc_id", "text", "source")

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlake.llm.storing import split_by_keys, stored
+from cohortlake.llm.storing import split_by_keys, stored, with_own_names
 from cohortlake.llm.words import LOWER, mix, run_hashes, scan, text_blocks
 from cohortlake.operators.joins import enrich
 from cohortlake.queries.tables import load
@@ -209,6 +209,10 @@ def clean_documents(docs: DataFrame, host: str = "source") -> DataFrame:
     Only documents that lose lines or are rejected are shuffled.  Rows
     without a doc_id stay as they are.
     """
+    return with_own_names(docs, lambda own: _cleaned(own, host), "doc_id", "text", host)
+
+
+def _cleaned(docs: DataFrame, host: str) -> DataFrame:
     judged, _ = _judge(docs, host)
     changes = stored(
         judged.where("doc_id IS NOT NULL AND (NOT kept OR removed_lines IS NOT NULL)")

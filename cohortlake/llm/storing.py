@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlake.operators.joins import has_at_most
 from cohortlake.session import scratch_path
 
 FILTER_BITS = 1 << 23
+# Rows of a few ids each that may be copied to every task: some megabytes.
+MOST_BROADCAST_ROWS = 250_000
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
@@ -21,6 +26,23 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_own_names(docs: DataFrame, step: Callable[[DataFrame], DataFrame], *used: str) -> DataFrame:
+    """``step(docs)`` with all but the ``used`` columns renamed meanwhile.
+
+    Whatever a caller's further columns are called, they can't clash with
+    those that the step adds.  The step returns the columns of its input, in
+    order, and perhaps more after them.
+    """
+    names = [c if c in used else f"_own{i}" for i, c in enumerate(docs.columns)]
+    done = step(docs.toDF(*names))
+    return done.toDF(*docs.columns, *done.columns[len(names) :])
+
+
+def small_side(df: DataFrame) -> DataFrame:
+    """``df``, a table of ids, marked for a broadcast if a check finds it small."""
+    return F.broadcast(df) if has_at_most(df, MOST_BROADCAST_ROWS) else df
+
+
 def split_by_keys(df: DataFrame, keys: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
     """(rows whose key may be in ``keys``, rows whose key certainly is not).
 
