@@ -245,21 +245,18 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
         connected_components(near.select("a", "b")).withColumnRenamed("component_id", "group_id"), "groups"
     )
 
-    first, candidates = _between_groups(spark, docs, profiles, copies, groups, words, percent)
+    first, members = _between_groups(spark, docs, profiles, copies, groups, words, percent)
     # If a group's first document is linked, the group is.  Otherwise a member
     # can only be linked that is as far from the first document as the
     # triangle inequality of the Jaccard distance asks.
     apart = 1 - F.col("common") / F.col("all")
     far = near.select(F.col("a").alias("base"), F.col("b").alias("other"), apart.alias("own")).distinct()
-    unlinked = first.where(f"NOT ({linked})").select(F.col("a").alias("doc_id"), F.col("b").alias("other"), apart.alias("apart"))
-    others = compared(
-        docs,
-        candidates.join(unlinked, ["doc_id", "other"])
-        .join(far, ["base", "other"], "left")
-        .where(f"own IS NULL OR own + {1 - percent / 100} + 1e-9 >= apart")
-        .select("doc_id", "base"),
-        words,
+    placed = stored(members.join(far, ["base", "other"], "left"), "members")
+    unlinked = first.where(f"NOT ({linked})").select(
+        F.col("a").alias("doc_id"), F.col("b").alias("other"), apart.alias("apart")
     )
+    possible = unlinked.join(placed, "other").where(f"own IS NULL OR own + {1 - percent / 100} + 1e-9 >= apart")
+    others = compared(docs, possible.select("doc_id", "base"), words)
     links = [x.select("a", "b") for x in (copies, near, first.where(linked), others.where(linked))]
     components = connected_components(links[0].unionAll(links[1]).unionAll(links[2]).unionAll(links[3]))
     return sets.select("doc_id", "n_shingles").join(components, "doc_id", "left").select(
@@ -276,10 +273,10 @@ def _between_groups(
     words: int,
     percent: int,
 ) -> tuple[DataFrame, DataFrame]:
-    """Documents compared with the first of each group that they may be linked to, and the rest.
+    """Documents compared with the first of each group that they may be linked to, and the others.
 
-    The rest are candidates (doc_id, other, base): the further members
-    ``base`` of the group ``other``.
+    The others are (other, base): the further members ``base`` of the group
+    ``other``.
     """
     least = FREQUENT_SHARE * profiles.where("frequent IS NULL").count()
     frequent = (
@@ -345,17 +342,11 @@ def _between_groups(
             (low <= size AND common + {share} * size + 1e-6 >= {needed % "low"})
             OR (high >= size AND common + {share} * high + 1e-6 >= {needed % "high"}))"""
     )
-    opened = stored(opened.select("doc_id", "size", "other"), "opened")
-    members = tokens.where("doc_id <> group_id").select(
-        F.col("group_id").alias("other"), F.col("doc_id").alias("base"), F.col("size").alias("base_size")
-    )
     first = compared(docs, opened.select("doc_id", F.col("other").alias("base")), words)
-    rest = (
-        opened.join(members.distinct(), "other")
-        .where(f"100 * size >= {percent} * base_size AND 100 * base_size >= {percent} * size")
-        .select("doc_id", "other", "base")
+    members = tokens.where("doc_id <> group_id").select(
+        F.col("group_id").alias("other"), F.col("doc_id").alias("base")
     )
-    return first, rest
+    return first, members.distinct()
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlake.llm.storing import stored, with_own_names
+from cohortlake.llm.storing import small_side, stored, with_own_names
 from cohortlake.llm.words import scan, text_blocks
 from cohortlake.operators.joins import enrich
 from cohortlake.queries.tables import load
@@ -212,6 +212,6 @@ def training_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
     """
     def taken(own: DataFrame) -> DataFrame:
         copies = mix_sources(own).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-        return own.join(copies, "doc_id").select(*own.columns, "copies")
+        return own.join(small_side(stored(copies, "copies")), "doc_id").select(*own.columns, "copies")
 
     return with_own_names(docs.drop("copies"), taken, "doc_id", "text", "source")
