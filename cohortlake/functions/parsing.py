@@ -20,8 +20,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Decimal notation: optional sign, digits with an optional fraction.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+# Decimal notation: optional sign, digits with an optional fraction and exponent.
+DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 # Whole numbers: optional sign and digits.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 # The only spelled-out floating-point values accepted, case-sensitive.

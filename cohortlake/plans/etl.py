@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlake.operators.checks import duplicate_keys
+from cohortlake.operators.joins import BROADCAST_ROW_LIMIT
 from cohortlake.plans.cohort import attach_labels, label_lookup, select_cohort, shape_cohort
 from cohortlake.plans.spec import COHORT, CohortSpec
 from cohortlake.sources.csv import (
@@ -47,7 +48,11 @@ def _warn_repeated_codes(lookup: DataFrame, spec: CohortSpec, shown: int = 20) -
     sample = repeated.orderBy(spec.join_key).limit(shown).collect()
     if sample:
         codes = ", ".join(f"{r[spec.join_key]} ({r['copies']} rows)" for r in sample)
-        log.warning("lookup codes with several rows, which repeat cohort rows: %s", codes)
+        log.warning(
+            "%d lookup codes have several rows, which repeat cohort rows; the first: %s",
+            repeated.count(),
+            codes,
+        )
 
 
 @dataclass(frozen=True)
@@ -59,8 +64,13 @@ class ObservedCohort:
 
     rows: DataFrame
     raw: Observation | None
-    filtered: Observation
+    filtered: Observation | None
     final: Observation
+    kept: DataFrame
+
+    def filtered_rows(self) -> int:
+        """Rows that passed the filter; call it after the action on ``rows``."""
+        return self.kept.count() if self.filtered is None else self.filtered.get.get("rows", 0)
 
 
 def observed_cohort(
@@ -77,8 +87,9 @@ def observed_cohort(
     lookup broadcast (the usual case) the plan has no shuffle, so all of
     them are metrics of the final stage, where Spark applies each
     partition's result once even if a task is retried.  A lookup too large
-    to broadcast adds a shuffle join; the counts below it then come from a
-    map stage, which Spark may run again after losing its output.
+    to broadcast adds a shuffle join, and Spark may run the stage below it
+    again after losing its output; the filtered rows are then counted on
+    their own instead of being observed there.
     Observing the raw rows sits between the scan and the filter, which keeps
     the filter out of a Parquet scan; pass ``observe_raw=False`` there and
     count the input on its own (a Parquet count reads only file footers).
@@ -86,11 +97,15 @@ def observed_cohort(
     raw = Observation("raw") if observe_raw else None
     filtered, final = Observation("filtered"), Observation("final")
     source = facts.observe(raw, _rows()) if raw is not None else facts
-    kept = select_cohort(source, spec).observe(filtered, _rows())
+    kept = select_cohort(source, spec)
+    if lookup_rows is not None and lookup_rows > BROADCAST_ROW_LIMIT:
+        filtered, counted = None, kept
+    else:
+        counted = kept.observe(filtered, _rows())
     rows = attach_labels(
-        shape_cohort(kept, spec), lookup, spec, lookup_rows=lookup_rows
+        shape_cohort(counted, spec), lookup, spec, lookup_rows=lookup_rows
     ).observe(final, _rows())
-    return ObservedCohort(rows, raw, filtered, final)
+    return ObservedCohort(rows, raw, filtered, final, kept)
 
 
 def run_etl(
@@ -118,16 +133,6 @@ def run_etl(
     """
     log.info("fact input %s, lookup %s, output %s", fact_path, lookup_path, output_path)
     log.info("cohort: %s", spec.describe())
-    # The input rows are counted on the text fields, before any conversion,
-    # so the filter can still run ahead of the conversions it does not need.
-    raw = Observation("raw")
-    if fact_schema is not None:
-        text = read_csv_text(
-            spark, fact_path, fact_schema, check_header=check_header, multiline=multiline
-        ).observe(raw, _rows())
-        facts = typed_fields(text, fact_schema)
-    else:
-        facts = read_csv(spark, fact_path, multiline=multiline).observe(raw, _rows())
     lookup = (
         read_csv_declared(spark, lookup_path, lookup_schema)
         if lookup_schema is not None
@@ -135,6 +140,17 @@ def run_etl(
     )
     lookup_rows = lookup.count()
     _warn_repeated_codes(lookup, spec)
+    # The input rows are counted on the text fields, before any conversion,
+    # so the filter can still run ahead of the conversions it does not need.
+    # Below a shuffle join they are counted on their own.
+    raw = Observation("raw") if lookup_rows <= BROADCAST_ROW_LIMIT else None
+    text = (
+        read_csv_text(spark, fact_path, fact_schema, check_header=check_header, multiline=multiline)
+        if fact_schema is not None
+        else read_csv(spark, fact_path, multiline=multiline)
+    )
+    source = text.observe(raw, _rows()) if raw is not None else text
+    facts = typed_fields(source, fact_schema) if fact_schema is not None else source
 
     cohort = observed_cohort(facts, lookup, spec, lookup_rows=lookup_rows, observe_raw=False)
     result = cohort.rows
@@ -145,9 +161,9 @@ def run_etl(
 
     outcome = EtlResult(
         output_path=output_path,
-        raw_rows=raw.get.get("rows", 0),
+        raw_rows=text.count() if raw is None else raw.get.get("rows", 0),
         lookup_rows=lookup_rows,
-        filtered_rows=cohort.filtered.get.get("rows", 0),
+        filtered_rows=cohort.filtered_rows(),
         final_rows=cohort.final.get.get("rows", 0),
         schema=result.schema,
     )

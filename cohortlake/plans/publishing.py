@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -64,7 +65,7 @@ def publish(
     name = f"{database}.{table}"
     source = spark.read.parquet(parquet_path)
     log.info("publishing %s from %s:\n%s", name, parquet_path, source.schema.treeString())
-    view = f"{table}_publish_source"
+    view = f"{table}_publish_source_{uuid.uuid4().hex[:8]}"
     staged = register_view(source, view)
     written = Observation("published")
     counted = staged.observe(written, F.count(F.lit(1)).alias("rows"))

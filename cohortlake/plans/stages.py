@@ -35,7 +35,7 @@ def stage_counts(
     counts = {
         "raw": raw,
         "lookup": lookup_rows,
-        "filtered": cohort.filtered.get.get("rows", 0),
+        "filtered": cohort.filtered_rows(),
         "joined": cohort.final.get.get("rows", 0),
         "read_back": read_back,
     }

@@ -20,7 +20,8 @@ MICROS_PER_DAY = 86_400_000_000
 def utc_date(ts: str | Column) -> Column:
     """The UTC calendar date of a timestamp, whatever the session time zone."""
     micros = F.unix_micros(F.col(ts) if isinstance(ts, str) else ts)
-    return F.date_from_unix_date(F.floor(micros / F.lit(MICROS_PER_DAY)).cast("int"))
+    day = F.lit(MICROS_PER_DAY)
+    return F.date_from_unix_date(F.call_function("div", micros - F.pmod(micros, day), day).cast("int"))
 
 
 def copies_per_key(records: DataFrame, key: str) -> DataFrame:

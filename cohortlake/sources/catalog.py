@@ -61,6 +61,10 @@ def ensure_database(spark: SparkSession, name: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_identifier(name)}")
 
 
+# Ending of the name that the old table has while the new one takes its place.
+ASIDE = "__previous"
+
+
 def _uses_session_catalog(spark: SparkSession, name: str) -> bool:
     parts = name.split(".")
     if len(parts) < 3:
@@ -76,8 +80,38 @@ def _properties_sql(properties: Mapping[str, str]) -> str:
     return ", ".join(f"{_literal(k)} = {_literal(v)}" for k, v in properties.items())
 
 
+def _swap_in(spark: SparkSession, parts: list[str], staging: str, token: str) -> None:
+    """Give the staged table the name ``parts``; on failure the old table has it again.
+
+    The old entry is renamed aside first.  If a run stops between the two
+    renames, the next replacement finds that entry and restores it.
+    """
+    name = ".".join(parts)
+    target, aside = quote_identifier(name), f"{name}{ASIDE}"
+    if not spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {staging} RENAME TO {target}")
+        return
+    _retire(spark, aside, token)
+    spark.sql(f"ALTER TABLE {target} RENAME TO {quote_identifier(aside)}")
+    try:
+        spark.sql(f"ALTER TABLE {staging} RENAME TO {target}")
+    except Exception:
+        spark.sql(f"ALTER TABLE {quote_identifier(aside)} RENAME TO {target}")
+        raise
+    try:
+        _retire(spark, aside, token)
+    except Exception as error:
+        log.warning("the replaced table is still listed as %s: %s", aside, error)
+
+
+def restore_interrupted(spark: SparkSession, name: str) -> None:
+    """Give a table its name back that a stopped replacement had renamed aside."""
+    if not spark.catalog.tableExists(name) and spark.catalog.tableExists(f"{name}{ASIDE}"):
+        spark.sql(f"ALTER TABLE {quote_identifier(name + ASIDE)} RENAME TO {quote_identifier(name)}")
+
+
 def _retire(spark: SparkSession, name: str, token: str) -> None:
-    """Take the current table entry out of the way of its replacement.
+    """Remove the entry of a table that has been replaced.
 
     An external table (as this module writes them) is dropped: that removes
     its catalog entry and leaves its files.  A managed table owns its files,
@@ -87,7 +121,7 @@ def _retire(spark: SparkSession, name: str, token: str) -> None:
     if not spark.catalog.tableExists(name):
         return
     if spark.catalog.getTable(name).tableType.upper() == "MANAGED":
-        kept = f"{name}__replaced_{token}"
+        kept = f"{name.removesuffix(ASIDE)}__replaced_{token}"
         spark.sql(f"ALTER TABLE {quote_identifier(name)} RENAME TO {quote_identifier(kept)}")
         log.warning("managed table %s was kept as %s; drop it when no longer needed", name, kept)
         return
@@ -138,6 +172,7 @@ def replace_table(
     parts = name.split(".")
     if parts[0] == SESSION_CATALOG and len(parts) > 2:
         parts = parts[1:]
+    restore_interrupted(spark, ".".join(parts))
     staging = quote_identifier(".".join([*parts[:-1], f"{parts[-1]}__staging_{token}"]))
     (
         df.write.format(provider)
@@ -154,13 +189,11 @@ def replace_table(
     except Exception:
         spark.sql(f"DROP TABLE IF EXISTS {staging}")
         raise
-    target = quote_identifier(".".join(parts))
-    _retire(spark, ".".join(parts), token)
     try:
-        spark.sql(f"ALTER TABLE {staging} RENAME TO {target}")
+        _swap_in(spark, parts, staging, token)
     except Exception as error:
         raise RuntimeError(
-            f"the old {name} was taken out of the way but {staging} could not take its place; "
+            f"{staging} could not take the place of {name}, which keeps its earlier rows; "
             f"the new rows are complete in {staging} at {data_path}"
         ) from error
     return data_path

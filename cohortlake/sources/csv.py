@@ -154,7 +154,7 @@ def read_csv_stream(
     schema: T.StructType = RECORD_SCHEMA,
     *,
     files_per_batch: int | None = None,
-    max_file_age: str = "3650d",
+    max_file_age: str = "36500d",
 ) -> DataFrame:
     """Watch a folder for CSV files and read each new file under ``schema``.
 
@@ -162,11 +162,12 @@ def read_csv_stream(
     micro-batch takes (no cap by default).  The file source ignores a new
     file whose modification time is more than ``max_file_age`` older than the
     newest file it has seen (Spark's default is a week), so a delivery copied
-    with its original time could be skipped; the default here is ten years.
+    with its original time could be skipped; the default here is a hundred years, so files
+    dated 1970 are read too.  Subfolders are watched as well.
     """
     reader = (
         spark.readStream.schema(text_schema(schema))
-        .options(**_csv_options(False))
+        .options(**_csv_options(True))
         .option("enforceSchema", "false")
         .option("latestFirst", "false")
         .option("maxFileAge", max_file_age)

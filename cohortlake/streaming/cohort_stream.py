@@ -37,7 +37,7 @@ def start_cohort_stream(
     schema: T.StructType = RECORD_SCHEMA,
     lookup_schema: T.StructType = LOOKUP_SCHEMA,
     files_per_batch: int | None = None,
-    max_file_age: str = "3650d",
+    max_file_age: str = "36500d",
     available_now: bool = False,
     processing_time: str | None = None,
     compression: str = "snappy",

@@ -44,14 +44,14 @@ EDGE_RECORDS = [
 
 # Expected cohort of EDGE_RECORDS: (user_id, int code, label).
 EDGE_COHORT = [
-    (1, 7, "Ph.D."),
-    (1, 7, "Ph.D."),
-    (2, 7, "Ph.D."),
-    (3, 8, "Associate's degree"),
-    (4, 99, "Other"),
+    (1, 7, "Doctor of science"),
+    (1, 7, "Doctor of science"),
+    (2, 7, "Doctor of science"),
+    (3, 8, "Two-year course"),
+    (4, 99, "Not listed"),
     (5, 9, None),
-    (6, 6, "Master's degree"),
-    (7, 7, "Ph.D."),
+    (6, 6, "Master"),
+    (7, 7, "Doctor of science"),
 ]
 
 LOOKUP_TYPES = T.StructType(
@@ -63,15 +63,15 @@ LOOKUP_TYPES = T.StructType(
 
 # A made-up degree lookup: education codes and their labels.
 DEGREES = [
-    (1, "Some high school"),
-    (2, "High school diploma/GED"),
-    (3, "Some college"),
-    (4, "College degree"),
-    (5, "Professional degree"),
-    (6, "Master's degree"),
-    (7, "Ph.D."),
-    (8, "Associate's degree"),
-    (99, "Other"),
+    (1, "Left school early"),
+    (2, "School leaving certificate"),
+    (3, "Began a study course"),
+    (4, "Bachelor"),
+    (5, "Chartered profession"),
+    (6, "Master"),
+    (7, "Doctor of science"),
+    (8, "Two-year course"),
+    (99, "Not listed"),
 ]
 
 EDGE_CSV_HEADER = "user_id,age,gender,education_level,country,raw_score,grand_index"

@@ -98,7 +98,8 @@ def test_parse_double(spark):
     )
     assert got[:3] == [4.0, 7.75, -1.0]
     assert math.isnan(got[3]) and got[4] == math.inf and got[5] == -math.inf
-    assert got[6:16] == [None] * 10
+    assert got[11] == 1e5
+    assert got[6:11] + got[12:16] == [None] * 9
     assert got[16:] == [0.5, 3.0]
 
 
@@ -174,7 +175,7 @@ def _python_number(text, integral, bits=64):
             return None
         value = int(t)
         return value if -(2 ** (bits - 1)) <= value < 2 ** (bits - 1) else None
-    if re.fullmatch(r"[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)", t) or t in ("NaN", "Infinity", "-Infinity"):
+    if re.fullmatch(r"[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?", t) or t in ("NaN", "Infinity", "-Infinity"):
         return float(t)
     return None
 

@@ -120,3 +120,21 @@ def test_repeated_stops_at_random_moments(spark, workdir):
     run_etl(spark, f"{workdir}/all", f"{workdir}/lookup", f"{workdir}/batch",
             fact_schema=RECORD_TYPES, lookup_schema=LOOKUP_SCHEMA)
     assert _rows(spark.read.parquet(out)) == _rows(spark.read.parquet(f"{workdir}/batch"))
+
+
+def test_old_and_nested_deliveries_arrive_once(spark, workdir):
+    header, *data = edge_csv().splitlines()
+    os.makedirs(f"{workdir}/lookup")
+    with open(f"{workdir}/lookup/degrees.csv", "w") as handle:
+        handle.write(degrees_csv())
+    watched = f"{workdir}/watched"
+    for number, day in enumerate(("2026-01-01", "2026-01-02")):
+        os.makedirs(f"{watched}/{day}")
+        with open(f"{watched}/{day}/{number}.csv", "w") as handle:
+            handle.write("\n".join([header, *data[number::2]]) + "\n")
+    os.utime(f"{watched}/2026-01-01/0.csv", (86400, 86400))
+    for _ in range(2):
+        run_cohort_stream(
+            spark, watched, f"{workdir}/lookup", f"{workdir}/out", f"{workdir}/checkpoint", schema=RECORD_TYPES
+        )
+    assert spark.read.parquet(f"{workdir}/out").count() == 8
