@@ -21,7 +21,7 @@ resemble, so no group is gathered in one task.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -246,19 +246,11 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     )
 
     first, members = _between_groups(spark, docs, profiles, copies, groups, words, percent)
-    # If a group's first document is linked, the group is.  Otherwise a member
-    # can only be linked that is as far from the first document as the
-    # triangle inequality of the Jaccard distance asks.
-    apart = 1 - F.col("common") / F.col("all")
-    far = near.select(F.col("a").alias("base"), F.col("b").alias("other"), apart.alias("own")).distinct()
-    placed = stored(members.join(far, ["base", "other"], "left"), "members")
-    unlinked = first.where(f"NOT ({linked})").select(
-        F.col("a").alias("doc_id"), F.col("b").alias("other"), apart.alias("apart")
-    )
-    possible = unlinked.join(placed, "other").where(f"own IS NULL OR own + {1 - percent / 100} + 1e-9 >= apart")
-    others = compared(docs, possible.select("doc_id", "base"), words)
-    links = [x.select("a", "b") for x in (copies, near, first.where(linked), others.where(linked))]
-    components = connected_components(links[0].unionAll(links[1]).unionAll(links[2]).unionAll(links[3]))
+    # If a group's first document is linked, the group is.
+    unlinked = first.where(f"NOT ({linked})").select(F.col("a").alias("doc_id"), F.col("b").alias("other"))
+    central, others = _within_groups(docs, unlinked, members, words, percent, linked)
+    links = [x.select("a", "b") for x in (copies, near, *(y.where(linked) for y in (first, central, others)))]
+    components = connected_components(reduce(DataFrame.unionAll, links))
     return sets.select("doc_id", "n_shingles").join(components, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
@@ -349,6 +341,97 @@ def _between_groups(
     return first, members.distinct()
 
 
+def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    """Each document's distinct shingles as one list."""
+    for batch in batches:
+        lists = [
+            pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), shingles.view(np.int64))
+            for shingles, cuts in shingle_sets(batch["text"], words)
+        ]
+        sets = pa.concat_arrays([pa.array([], pa.list_(pa.int64())), *lists])
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], sets], ["doc_id", "shingles"])
+
+
+def _within_groups(
+    docs: DataFrame, unlinked: DataFrame, members: DataFrame, words: int, percent: int, linked: str
+) -> tuple[DataFrame, DataFrame]:
+    """Documents compared with the most central member of each group, then with others they may be linked to.
+
+    ``unlinked`` (doc_id, other) are documents without a link to the first
+    document of the group ``other``, and ``members`` (other, base) its further
+    ones.  The core of a group is what more than half of these members hold.
+    If a document shares nothing with a member but parts of the core, their
+    overlap is at most the document's part of the core, which is enough for
+    small members only.  So a document is compared with the members that share
+    a shingle outside the core with it, and with the small ones.
+    """
+    asked = members.join(unlinked.select("other").distinct(), "other", "left_semi")
+    sides = stored(
+        unlinked.select("other", "doc_id", F.lit(True).alias("asks"))
+        .distinct()
+        .unionAll(asked.select("other", "base", F.lit(False))),
+        "sides",
+    )
+    named, _ = split_by_keys(docs, sides, "doc_id")
+    sets = named.mapInArrow(partial(_sets, words=words), "doc_id long, shingles array<long>")
+    placed = stored(
+        sets.groupBy("doc_id").agg(F.max("shingles").alias("shingles")).join(small_side(sides), "doc_id"), "placed"
+    )
+    shingles = placed.select(
+        "other", "doc_id", "asks", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
+    )
+    counts = placed.where("NOT asks").groupBy("other").agg(F.count("*").alias("members"))
+    core = stored(
+        shingles.where("NOT asks")
+        .groupBy("other", "shingle")
+        .agg(F.count("*").alias("times"))
+        .join(small_side(counts), "other")
+        .where("2 * times > members")
+        .select("other", "shingle"),
+        "core",
+    )
+    inside = stored(
+        shingles.join(small_side(core), ["other", "shingle"])
+        .groupBy("other", "doc_id", "asks", "size")
+        .agg(F.count("*").alias("inside")),
+        "inside",
+    )
+    middle = stored(
+        inside.where("NOT asks")
+        .groupBy("other")
+        .agg(F.max_by("doc_id", F.struct(F.expr("2 * inside - size"), -F.col("doc_id"))).alias("base")),
+        "middle",
+    )
+    central = compared(docs, unlinked.join(middle, "other").select("doc_id", "base").distinct(), words)
+    done = central.where(linked).select(F.col("a").alias("doc_id"), F.col("b").alias("base"))
+    done = stored(done.join(middle, "base").select("other", "doc_id"), "done")
+
+    outside = shingles.join(small_side(core), ["other", "shingle"], "left_anti")
+    sharing = (
+        outside.where("asks")
+        .join(small_side(done), ["other", "doc_id"], "left_anti")
+        .join(
+            outside.where("NOT asks").select("other", "shingle", F.col("doc_id").alias("base")), ["other", "shingle"]
+        )
+        .select("doc_id", "base")
+    )
+    least = F.expr(f"cast(ceil({percent} * size / 100) as int)")
+    most = F.expr(f"cast(floor({100 + percent} * inside / {percent} - size + 1e-6) as int)")
+    small = (
+        inside.where("asks")
+        .join(small_side(done), ["other", "doc_id"], "left_anti")
+        .select("other", "doc_id", least.alias("least"), most.alias("most"))
+        .where("least <= most")
+        .select("other", "doc_id", F.explode(F.sequence("least", "most")).alias("size"))
+        .join(
+            placed.where("NOT asks").select("other", F.size("shingles").alias("size"), F.col("doc_id").alias("base")),
+            ["other", "size"],
+        )
+        .select("doc_id", "base")
+    )
+    return central, compared(docs, sharing.unionAll(small).distinct(), words)
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's set size and near-duplicate class."""
     return near_duplicates(load(spark, tables_dir, "documents"))

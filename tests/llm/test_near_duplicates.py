@@ -1,3 +1,4 @@
+import random
 import re
 
 import pytest
@@ -5,7 +6,7 @@ import pytest
 from cohortlake.llm.components import connected_components
 from cohortlake.llm.jaccard_join import near_duplicates, one_of_each_class
 
-from .corpus import CLASHING, SCHEMA, documents, with_clashes
+from .corpus import CLASHING, SCHEMA, documents, sentence, with_clashes
 
 
 def by_all_pairs(rows):
@@ -38,6 +39,23 @@ def test_classes_equal_those_of_all_pairs(spark, seed):
     assert len(found) == len(rows)
 
 
+@pytest.mark.parametrize("seed", [4, 5])
+def test_versions_of_one_text_at_the_limit_of_similarity(spark, seed):
+    """Many versions, some cut or with a further passage: about half miss the limit with the first."""
+    chance = random.Random(seed)
+    original, passage = sentence(chance, 90).split(), sentence(chance, 12).split()
+    texts = []
+    for _ in range(150):
+        words = list(original)
+        for _ in range(chance.choice([0, 1, 2, 3, 3])):
+            words[chance.randrange(90)] = f"changed{chance.randrange(20)}"
+        cut = chance.choice([0, 0, 0, 4, 12])
+        texts.append(" ".join(words[cut:] + passage * chance.choice([0, 0, 1])))
+    rows = [(i, text, None, None, None) for i, text in enumerate(texts)]
+    found = near_duplicates(spark.createDataFrame(rows, SCHEMA).repartition(5)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == by_all_pairs(rows)
+
+
 def test_one_document_of_each_class_stays(spark):
     rows = [*documents(), (None, "no id", "en", "a", 5)]
     kept = one_of_each_class(spark, with_clashes(spark.createDataFrame(rows, SCHEMA)), "")
