@@ -390,10 +390,12 @@ def _within_groups(
         .select("other", "shingle"),
         "core",
     )
+    outside = stored(shingles.join(small_side(core), ["other", "shingle"], "left_anti"), "outside")
+    beyond = outside.groupBy("other", "doc_id").agg(F.count("*").alias("beyond"))
     inside = stored(
-        shingles.join(small_side(core), ["other", "shingle"])
-        .groupBy("other", "doc_id", "asks", "size")
-        .agg(F.count("*").alias("inside")),
+        placed.select("other", "doc_id", "asks", F.size("shingles").alias("size"))
+        .join(beyond, ["other", "doc_id"], "left")
+        .withColumn("inside", F.expr("size - coalesce(beyond, 0)")),
         "inside",
     )
     middle = stored(
@@ -406,7 +408,6 @@ def _within_groups(
     done = central.where(linked).select(F.col("a").alias("doc_id"), F.col("b").alias("base"))
     done = stored(done.join(middle, "base").select("other", "doc_id"), "done")
 
-    outside = shingles.join(small_side(core), ["other", "shingle"], "left_anti")
     sharing = (
         outside.where("asks")
         .join(small_side(done), ["other", "doc_id"], "left_anti")
