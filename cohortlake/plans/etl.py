@@ -125,8 +125,9 @@ def run_etl(
 
     With declared schemas (the default) the fact CSV is scanned once: the
     raw, filtered and final counts are observed during the Parquet write.
-    Passing ``None`` for a schema infers it instead, at the cost of an extra
-    inference pass.  ``check_header`` and ``multiline`` are passed to the
+    Columns are found by the header's names, in any order; further ones pass
+    through as text.  Passing ``None`` for a schema infers it instead, at the
+    cost of an extra inference pass.  ``check_header`` and ``multiline`` are passed to the
     declared fact read.  The lookup is counted on its own; the count is logged
     and decides whether it is broadcast.  A rerun replaces the output, also
     after a stopped run, and an empty cohort still writes a readable folder.

@@ -5,7 +5,7 @@ Two readers:
 * :func:`read_csv` infers column types from the data, as a first look at an
   unknown export does.  Inference is an extra pass over the input.
 * :func:`read_csv_declared` applies a declared schema in a single pass.  It
-  reads every field as text and converts it with the strict rule of
+  finds the columns by the header's names, reads every field as text and converts it with the strict rule of
   :mod:`cohortlake.functions.parsing`, so a field that does not parse becomes
   NULL instead of failing the job under ANSI mode.
 
@@ -18,7 +18,7 @@ across partitions mid-record, since a data line holds no line break.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -74,11 +74,24 @@ def text_schema(schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema])
 
 
+def _quoted(name: str) -> str:
+    """A header's name as one identifier, dots and backticks included."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def typed_fields(raw: DataFrame, schema: T.StructType) -> DataFrame:
-    """Convert text columns of ``raw`` to the types of ``schema``, in its order."""
-    return raw.select(
-        *[parse_text(F.col(f.name), f.dataType).alias(f.name) for f in schema]
-    )
+    """``raw`` with its text columns converted to the types that ``schema`` gives them.
+
+    Columns are matched by name, in any case, and keep their place; those that
+    ``schema`` does not declare pass through as text.
+    """
+    declared = {f.name.lower(): f for f in schema}
+
+    def typed(name: str) -> Column:
+        text, field = F.col(_quoted(name)), declared.get(name.lower())
+        return text if field is None else parse_text(text, field.dataType).alias(field.name)
+
+    return raw.select(*[typed(name) for name in raw.columns])
 
 
 def read_csv(
@@ -111,20 +124,22 @@ def read_csv_text(
     multiline: bool = False,
     check_header: bool = True,
 ) -> DataFrame:
-    """The fields of a CSV read under ``schema``'s column names, all as text.
-
-    Field i fills the schema's i-th column.  With ``check_header`` each
-    file's header must name the columns in that order (checked by Spark, so a
-    reordered export fails the read instead of being misread); without it
-    headers are skipped unread.  Empty fields are NULL.  ``multiline``
-    allows line breaks inside quoted fields, at the cost of one task per file.
+    """The fields of a CSV, all as text, under the column names of its header.
+
+    The columns come in the header's order, whether ``schema`` declares them or
+    not.  The files of one read must share a header: Spark checks each one, so
+    a file with another header fails the read instead of being misread.
+    Without ``check_header`` headers are skipped unread, and field i fills the
+    schema's i-th column.  Empty fields are NULL.  ``multiline`` allows line
+    breaks inside quoted fields, at the cost of one task per file.
     """
-    return (
-        spark.read.schema(text_schema(schema))
-        .options(**_csv_options(recursive, multiline))
-        .option("enforceSchema", "false" if check_header else "true")
-        .csv(path)
-    )
+    reader = spark.read.options(**_csv_options(recursive, multiline))
+    if check_header:
+        # Without type inference Spark reads one line for the names.
+        named = reader.option("enforceSchema", "false").csv(path)
+        if named.columns:
+            return named
+    return reader.schema(text_schema(schema)).option("enforceSchema", "true").csv(path)
 
 
 def read_csv_declared(
@@ -136,16 +151,18 @@ def read_csv_declared(
     multiline: bool = False,
     check_header: bool = True,
 ) -> DataFrame:
-    """Read CSV with a header under a declared schema, in one pass.
+    """Read the declared columns of a CSV with a header, in one pass.
 
     The text read of :func:`read_csv_text`, converted to the declared types.
+    The header may name the columns in any order and others besides, which are
+    left out; one that lacks a declared column fails the read.
     A filter on the result is evaluated before the conversions it does not
     need, so only kept rows pay for converting the other columns.
     """
     text = read_csv_text(
         spark, path, schema, recursive=recursive, multiline=multiline, check_header=check_header
     )
-    return typed_fields(text, schema)
+    return typed_fields(text, schema).select(*schema.fieldNames())
 
 
 def read_csv_stream(
@@ -163,7 +180,8 @@ def read_csv_stream(
     file whose modification time is more than ``max_file_age`` older than the
     newest file it has seen (Spark's default is a week), so a delivery copied
     with its original time could be skipped; the default here is a hundred years, so files
-    dated 1970 are read too.  Subfolders are watched as well.
+    dated 1970 are read too.  Subfolders are watched as well.  Headers must
+    name the schema's columns in its order.
     """
     reader = (
         spark.readStream.schema(text_schema(schema))

@@ -210,15 +210,25 @@ def test_multiline_fields_when_asked(spark, workdir):
     assert len(single) == 3
 
 
-def test_header_check_is_strict_unless_turned_off(spark, workdir):
-    from cohortlake.sources.csv import LOOKUP_SCHEMA
-
-    # Made-up export whose header names its columns in another order.
-    _write(workdir, "a.csv", ["description,education_level", "7,Doctorate"])
+def test_columns_are_found_by_header_name(spark, workdir):
+    # Made-up exports whose headers name the columns in another order and case.
+    _write(f"{workdir}/one", "a.csv", ["Description,site.code,education_level", "Doctorate,x,7", "Other,y"])
+    rows = read_csv_declared(spark, f"{workdir}/one", LOOKUP_SCHEMA)
+    assert rows.columns == ["education_level", "description"]
+    assert sorted(map(tuple, rows.collect()), key=str) == [(7, "Doctorate"), (None, "Other")]
+    _write(f"{workdir}/lacking", "a.csv", ["description", "Doctorate"])
+    with pytest.raises(Exception, match="education_level"):
+        read_csv_declared(spark, f"{workdir}/lacking", LOOKUP_SCHEMA)
+
+
+def test_files_of_one_read_share_a_header_unless_unchecked(spark, workdir):
+    # Made-up exports with the same columns in two orders.
+    _write(workdir, "a.csv", ["education_level,description", "7,Doctorate"])
+    _write(workdir, "b.csv", ["description,education_level", "8,Other"])
     with pytest.raises(Exception):
         read_csv_declared(spark, workdir, LOOKUP_SCHEMA).collect()
     rows = read_csv_declared(spark, workdir, LOOKUP_SCHEMA, check_header=False).collect()
-    assert [tuple(r) for r in rows] == [(7, "Doctorate")]
+    assert sorted(tuple(r) for r in rows) == [(7, "Doctorate"), (8, "Other")]
 
 
 def test_parse_rejects_counts_non_empty_fields_that_do_not_parse(spark, workdir):

@@ -17,7 +17,7 @@ from cohortlake.plans import (
     stage_counts,
 )
 from cohortlake.sources.csv import LOOKUP_SCHEMA
-from tests.rows import DEGREES, EDGE_RECORDS, LOOKUP_TYPES, RECORD_TYPES, degrees_csv, edge_csv
+from tests.rows import DEGREES, EDGE_COHORT, EDGE_RECORDS, LOOKUP_TYPES, RECORD_TYPES, degrees_csv, edge_csv
 
 EDGE_SCHEMA_DECLARED = RECORD_TYPES
 
@@ -205,14 +205,31 @@ def test_etl_warns_about_repeated_lookup_codes(spark, workdir, caplog):
     assert any("7 (2 rows)" in message for message in caplog.messages)
 
 
-def test_etl_reads_reordered_headers_positionally_when_asked(spark, workdir):
+def test_etl_follows_the_header_and_passes_further_columns_through(spark, workdir):
+    from cohortlake.sources import RECORD_SCHEMA
+
+    # The seven columns in reverse order and one that no schema declares.
+    lines = [",".join(reversed(line.split(","))) for line in edge_csv().splitlines()]
+    text = [lines[0] + ",site.code"] + [line + ",north" for line in lines[1:]]
+    result = _etl(spark, workdir, f"{workdir}/out", "\n".join(text) + "\n", fact_schema=RECORD_SCHEMA)
+    assert (result.raw_rows, result.filtered_rows, result.final_rows) == (19, 8, 8)
+    rows = spark.read.parquet(f"{workdir}/out")
+    assert rows.columns == ["education_level", "grand_index", "raw_score", "country", "gender", "age",
+                            "user_id", "site.code", "degree_description"]
+    assert sorted((r.user_id, r.education_level, r.degree_description) for r in rows.collect()) == EDGE_COHORT
+    assert {r["site.code"] for r in rows.collect()} == {"north"}
+
+
+def test_etl_reads_fields_by_position_when_asked(spark, workdir):
     text = edge_csv().splitlines()
     names = text[0].split(",")
-    reordered = ",".join([names[1], names[0]] + names[2:])
-    facts, lookup = _inputs(workdir, "\n".join([reordered] + text[1:]) + "\n")
-    with pytest.raises(Exception):
-        run_etl(spark, facts, lookup, f"{workdir}/strict",
-                fact_schema=EDGE_SCHEMA_DECLARED, lookup_schema=LOOKUP_SCHEMA)
-    result = run_etl(spark, facts, lookup, f"{workdir}/loose", fact_schema=EDGE_SCHEMA_DECLARED,
+    # A made-up header that swaps the names of the first two columns.
+    swapped = ",".join([names[1], names[0]] + names[2:])
+    facts, lookup = _inputs(workdir, "\n".join([swapped] + text[1:]) + "\n")
+    named = run_etl(spark, facts, lookup, f"{workdir}/named",
+                    fact_schema=EDGE_SCHEMA_DECLARED, lookup_schema=LOOKUP_SCHEMA)
+    # Under the header's names the user ids are ages, none above 30.
+    assert named.final_rows == 0
+    result = run_etl(spark, facts, lookup, f"{workdir}/placed", fact_schema=EDGE_SCHEMA_DECLARED,
                      lookup_schema=LOOKUP_SCHEMA, check_header=False)
     assert result.final_rows == 8
