@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlake.operators.checks import duplicate_keys
 from cohortlake.plans.cohort import build_cohort
 from cohortlake.plans.spec import COHORT
 from cohortlake.queries.tables import LOOKUP, RECORDS, SNAPSHOT, load
@@ -24,15 +25,6 @@ def utc_date(ts: str | Column) -> Column:
     return F.date_from_unix_date(F.call_function("div", micros - F.pmod(micros, day), day).cast("int"))
 
 
-def copies_per_key(records: DataFrame, key: str) -> DataFrame:
-    """Keys held by two or more rows, with ``copies``, their number of rows."""
-    return (
-        records.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .filter(F.col("copies") > 1)
-    )
-
-
 def arrival_delays(records: DataFrame, taken: str, received: str) -> DataFrame:
     """Rows per UTC date taken, how many were stored more than a day later,
     and the longest delay in days.
@@ -53,7 +45,7 @@ def arrival_delays(records: DataFrame, taken: str, received: str) -> DataFrame:
 
 def attempt_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test attempts delivered more than once, with their number of copies."""
-    return copies_per_key(load(spark, tables_dir, RECORDS), "attempt_id")
+    return duplicate_keys(load(spark, tables_dir, RECORDS), "attempt_id")
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,6 +6,8 @@ from cohortlake.sources.catalog import (
     read_table,
     register_view,
     replace_table,
+    restore_previous,
+    superseded_versions,
 )
 from cohortlake.sources.csv import (
     LOOKUP_SCHEMA,
@@ -31,6 +33,8 @@ __all__ = [
     "read_table",
     "register_view",
     "replace_table",
+    "restore_previous",
+    "superseded_versions",
     "typed_fields",
     "write_parquet",
 ]

@@ -21,11 +21,13 @@ Step 3 is two catalog calls, so the swap assumes a single writer per table.
 from __future__ import annotations
 
 import logging
-import time
+import re
 import uuid
 from collections.abc import Callable, Mapping
+from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 # Table properties of a published cohort: Parquet data with Snappy
 # compression and gzip-compressed metadata.
@@ -61,6 +63,11 @@ def ensure_database(spark: SparkSession, name: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_identifier(name)}")
 
 
+# Folder of one version of a table: the time it was written and a random part.
+VERSION_FOLDER = r"v[0-9]{8}T[0-9]+-[0-9a-f]{8}"
+# Table property naming the folder of the version that was replaced.
+PREVIOUS = "previous.location"
+
 # Ending of the name that the old table has while the new one takes its place.
 ASIDE = "__previous"
 
@@ -80,6 +87,21 @@ def _properties_sql(properties: Mapping[str, str]) -> str:
     return ", ".join(f"{_literal(k)} = {_literal(v)}" for k, v in properties.items())
 
 
+def _session_parts(name: str) -> list[str]:
+    """The parts of a table's name within the session catalog."""
+    parts = name.split(".")
+    return parts[1:] if parts[0] == SESSION_CATALOG and len(parts) > 2 else parts
+
+
+def _data_folder(spark: SparkSession, name: str) -> str | None:
+    """Where an external table's data lies; None for other tables or none."""
+    if not spark.catalog.tableExists(name) or spark.catalog.getTable(name).tableType.upper() != "EXTERNAL":
+        return None
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {quote_identifier(name)}").collect()
+    # The table's details follow its columns, which may have the same names.
+    return {r.col_name: r.data_type for r in details}["Location"].rstrip("/")
+
+
 def _swap_in(spark: SparkSession, parts: list[str], staging: str, token: str) -> None:
     """Give the staged table the name ``parts``; on failure the old table has it again.
 
@@ -168,11 +190,12 @@ def replace_table(
             check(read_table(spark, name))
         return location
 
-    data_path = f"{location}/v{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{token}"
-    parts = name.split(".")
-    if parts[0] == SESSION_CATALOG and len(parts) > 2:
-        parts = parts[1:]
+    data_path = f"{location}/v{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{token}"
+    parts = _session_parts(name)
     restore_interrupted(spark, ".".join(parts))
+    replaced = _data_folder(spark, ".".join(parts))
+    if replaced:
+        properties = {**properties, PREVIOUS: replaced}
     staging = quote_identifier(".".join([*parts[:-1], f"{parts[-1]}__staging_{token}"]))
     (
         df.write.format(provider)
@@ -197,3 +220,58 @@ def replace_table(
             f"the new rows are complete in {staging} at {data_path}"
         ) from error
     return data_path
+
+
+def restore_previous(
+    spark: SparkSession, name: str, *, properties: Mapping[str, str] = TABLE_PROPERTIES
+) -> str:
+    """Return a table to the rows and schema it had before its last replacement.
+
+    Returns the folder of those rows.  They are read where that replacement
+    left them; nothing is copied or deleted.  Without an earlier version, or if
+    its files are gone, this raises an error and the table stays as it is.  A
+    restored table has no earlier version of its own.
+    """
+    parts, token = _session_parts(name), uuid.uuid4().hex[:8]
+    restore_interrupted(spark, ".".join(parts))
+    table = quote_identifier(".".join(parts))
+    found = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+    if PREVIOUS not in found:
+        raise LookupError(f"{name} has no earlier version")
+    staging = quote_identifier(".".join([*parts[:-1], f"{parts[-1]}__staging_{token}"]))
+    schema = spark.read.parquet(found[PREVIOUS]).schema
+    spark.catalog.createTable(staging, found[PREVIOUS], "parquet", schema)
+    try:
+        spark.sql(f"ALTER TABLE {staging} SET TBLPROPERTIES ({_properties_sql(properties)})")
+        _swap_in(spark, parts, staging, token)
+    except Exception:
+        spark.sql(f"DROP TABLE IF EXISTS {staging}")
+        raise
+    return found[PREVIOUS]
+
+
+def superseded_versions(spark: SparkSession, name: str) -> DataFrame:
+    """(version, row_count, folder, bytes) of the copies a table no longer uses, oldest first.
+
+    These are the complete copies that :func:`replace_table` wrote beside the
+    current one, also those of replacements that failed afterwards.  Nothing is
+    deleted or changed.
+    """
+    current = _data_folder(spark, ".".join(_session_parts(name)))
+    root, _, used = (current or "").rpartition("/")
+    if not re.fullmatch(VERSION_FOLDER, used):
+        raise LookupError(f"{name} is not a table with version folders")
+
+    def version(path: str) -> Column:
+        return F.regexp_extract(path, f"/({VERSION_FOLDER})/[^/]+$", 1).alias("copy")
+
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(f"{root}/v*")
+    sizes = files.groupBy(version("path")).agg(F.sum("length").alias("bytes")).where(~F.col("copy").isin("", used))
+    # No column is read: the rows are counted from the files' footers.
+    rows = spark.read.schema("unread int").parquet(f"{root}/v*").groupBy(version("_metadata.file_path")).count()
+    return sizes.join(rows, "copy", "left").select(
+        F.row_number().over(Window.orderBy("copy")).alias("version"),
+        F.coalesce("count", F.lit(0)).alias("row_count"),
+        F.concat(F.lit(f"{root}/"), "copy").alias("folder"),
+        "bytes",
+    )

@@ -5,15 +5,16 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 
-from cohortlake.queries.quality import arrival_delays, copies_per_key, utc_date
+from cohortlake.operators.checks import duplicate_keys
+from cohortlake.queries.quality import arrival_delays, utc_date
 
 UTC = dt.timezone.utc
 
 
-def test_copies_per_key(spark):
+def test_duplicate_keys(spark):
     rows = [(1, "a"), (1, "a"), (2, "b"), (3, "c"), (3, "c"), (3, "c"), (None, "d"), (None, "d")]
     df = spark.createDataFrame(rows, "attempt_id bigint, v string")
-    got = sorted(((r.attempt_id, r.copies) for r in copies_per_key(df, "attempt_id").collect()), key=repr)
+    got = sorted(((r.attempt_id, r.copies) for r in duplicate_keys(df, "attempt_id").collect()), key=repr)
     expected = sorted(((k, n) for k, n in Counter(k for k, _ in rows).items() if n > 1), key=repr)
     assert got == expected
 
