@@ -119,7 +119,7 @@ def run_hashes(doc: np.ndarray, words: np.ndarray, n: int) -> tuple[np.ndarray,
     if not len(doc):
         return np.empty(0, np.uint64), np.empty(0, np.int64)
     total = np.zeros(len(words), np.uint64)
-    for k in range(n):
+    for k in range(min(n, len(words))):
         part = np.zeros(len(words), np.uint64)
         part[: len(words) - k] = words[k:]
         part[: len(words) - k][doc[k:] != doc[: len(doc) - k]] = 0

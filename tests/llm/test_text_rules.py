@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 from cohortlake.llm import decontamination, language_id, quality_classifier, quality_rules
-from cohortlake.llm.words import scan, text_blocks
+from cohortlake.llm.words import run_hashes, scan, text_blocks
 
 from .corpus import CLASHING, SCHEMA, documents, sentence, with_clashes
 
@@ -29,6 +29,18 @@ def test_words_of_blocks_of_any_size():
         assert len(set(hashes.values())) == len(hashes)
 
 
+def test_runs_of_a_short_text_do_not_depend_on_its_block():
+    for n_words in range(1, 7):
+        short = " ".join("abcdef"[:n_words])
+        found = []
+        for texts in ([short], [short, "x " * (1 << 18)], [short, "g h i j k l"]):
+            _, offsets, data = next(text_blocks(pa.array(texts)))
+            words = scan(data, offsets)
+            runs, at = run_hashes(words.doc, words.hashes(), 5)
+            found.append(runs[words.doc[at] == 0].tolist())
+        assert found[0] == found[1] == found[2] and len(found[0]) == max(1, n_words - 4)
+
+
 def test_statistics_equal_a_plain_count(spark):
     rows = documents() + [(900, "a b c d e a b c d e x\nq | #\nq | #\n\n \n", "en", "a", 0)]
     found = {r.doc_id: r for r in quality_rules.judge_documents(spark.createDataFrame(rows, SCHEMA)).collect()}
