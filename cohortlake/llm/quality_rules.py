@@ -1,7 +1,9 @@
 """Quality rules: per-document text statistics and cross-document line frequency.
 
 Lines that many different documents of a host share are boilerplate.  They are
-removed, and documents that consist of little else are rejected.
+removed, and documents that consist of little else are rejected.  Near copies
+of a text count as one document, or a text with many versions would lose all
+its lines.
 """
 
 from __future__ import annotations
@@ -13,15 +15,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlake.llm.storing import split_by_keys, stored, with_own_names
+from cohortlake.llm.jaccard_join import near_duplicates
+from cohortlake.llm.storing import small_side, split_by_keys, stored, with_own_names
 from cohortlake.llm.words import LOWER, mix, run_hashes, scan, text_blocks
 from cohortlake.operators.joins import enrich
 from cohortlake.queries.tables import load
 
-# A line is boilerplate if over this share of a host's documents has it, and
-# over this many do.  Copies of a text count as one document.
-HOST_SHARE = 0.01
+# A line is boilerplate if over this many different documents of a host have it,
+# and they are over this share of its different texts.
 HOST_DOCUMENTS = 20
+HOST_SHARE = 0.01
 # A document is depleted if over this percentage of its words goes with such lines.
 DEPLETED_PERCENT = 80
 
@@ -85,20 +88,21 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             same[1:] = (doc[1:] == doc[:-1]) & (exact[1:] == exact[:-1])
             stats.append(_count(doc[same], n))
 
-            runs, at = run_hashes(words.doc, words.hashes(), 5)
+            hashes = words.hashes()
+            runs, at = run_hashes(words.doc, hashes, 5)
             again = at[_repeated(words.doc[at], runs)]
             change = np.zeros(len(words.doc) + 6, np.int64)
             np.add.at(change, again, 1)
             np.add.at(change, again + 5, -1)
             stats.append(_count(words.doc[np.cumsum(change)[: len(words.doc)] > 0], n))
 
-            # Copies of a text, also slightly changed ones, mostly share their
-            # smallest run of words.
+            # Texts with the same words in the same order have the same content.
             content = np.zeros(n, np.uint64)
-            if len(at):
-                owner = words.doc[at]
-                first = np.flatnonzero(np.concatenate([[True], owner[1:] != owner[:-1]]))
-                content[owner[first]] = np.minimum.reduceat(mix(runs, 7), first)
+            if len(hashes):
+                place = np.arange(len(hashes)) - np.searchsorted(words.doc, words.doc)
+                first = np.flatnonzero(place == 0)
+                parts = mix(hashes + mix(place.astype(np.uint64), 5))
+                content[words.doc[first]] = mix(np.add.reduceat(parts, first))
             length = np.bincount(line, minlength=len(lines.start))[used]
             cuts = np.searchsorted(lines.doc[used], np.arange(n + 1)).astype(np.int32)
             lists = [
@@ -118,34 +122,63 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             row += n
 
 
+def _boilerplate(docs: DataFrame, described: DataFrame) -> DataFrame:
+    """(host, line, frequent) of the lines that over ``HOST_DOCUMENTS`` different documents of a host have.
+
+    Lines in that many different texts are found first.  Only the texts that
+    hold one of them are then searched for near copies.
+    """
+    texts = described.groupBy("host", "content").count().groupBy("host").agg(F.count("*").alias("texts"))
+    held = (
+        described.select("host", "content", F.explode(F.arrays_zip("lines", "line_words")).alias("x"))
+        .select("host", "content", F.col("x.lines").alias("line"), F.col("x.line_words").alias("words"))
+        .distinct()
+    )
+
+    def common(counts: DataFrame) -> DataFrame:
+        """Lines whose count ``found`` is over the limits."""
+        return enrich(counts.where(F.col("found") > HOST_DOCUMENTS), texts, "host").where(
+            F.col("found") > HOST_SHARE * F.col("texts")
+        )
+
+    likely = stored(
+        common(held.groupBy("host", "line", "words").agg(F.count("*").alias("found"))).select("host", "line"),
+        "likely",
+    )
+    holding = stored(held.join(small_side(likely), ["host", "line"]), "holding")
+    ids = described.select("content", "doc_id").join(holding.select("content").distinct(), "content", "left_semi")
+    # One document of each text is enough.
+    first = stored(ids.groupBy("content").agg(F.min("doc_id").alias("doc_id")), "first")
+    some, _ = split_by_keys(docs.select("doc_id", "text"), first, "doc_id")
+    wanted = some.join(small_side(first.select("doc_id").distinct()), "doc_id", "left_semi")
+    classes = near_duplicates(stored(wanted, "wanted")).select("doc_id", "component_id").distinct()
+    # A text whose rows all lack a doc_id is a document of its own.
+    named = stored(first.join(classes, "doc_id", "left").select("content", "component_id"), "classes")
+    return common(
+        holding.join(named, "content")
+        .select("host", "line", "words", "component_id", F.expr("CASE WHEN component_id IS NULL THEN content END"))
+        .distinct()
+        .groupBy("host", "line", "words")
+        .agg(F.count("*").alias("found"))
+    ).select("host", "line", F.lit(True).alias("frequent"))
+
+
 def _judge(docs: DataFrame, host: str) -> tuple[DataFrame, DataFrame]:
     """(statistics and verdict per row, boilerplate lines (host, line))."""
+    docs = docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"),
+        F.col(host).cast("string").alias("host"),
+        F.col("text").cast("string").alias("text"),
+    )
     described = stored(
-        docs.select(
-            F.col("doc_id").cast("long").alias("doc_id"),
-            F.col(host).cast("string").alias("host"),
-            F.col("text").cast("string").alias("text"),
-        ).mapInArrow(
+        docs.mapInArrow(
             _describe,
             f"doc_id long, host string, {', '.join(f'{c} long' for c in _STATISTICS)}, "
             "content long, lines array<long>, line_words array<long>",
         ),
         "described",
     )
-    documents = described.groupBy("host", "content").count().groupBy("host").agg(F.count("*").alias("documents"))
-    counts = (
-        described.select("host", "content", F.explode("lines").alias("line"))
-        .distinct()
-        .groupBy("host", "line")
-        .agg(F.count("*").alias("found"))
-        .where(F.col("found") > HOST_DOCUMENTS)
-    )
-    frequent = stored(
-        enrich(counts, documents, "host")
-        .where(F.col("found") > HOST_SHARE * F.col("documents"))
-        .select("host", "line", F.lit(True).alias("frequent")),
-        "frequent",
-    )
+    frequent = stored(_boilerplate(docs, described), "frequent")
     marked = enrich(
         described.select(
             "doc_id", "host", F.explode(F.arrays_zip("lines", "line_words")).alias("x")

@@ -74,6 +74,22 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert quality_rules.clean_documents(docs).columns == docs.columns
 
 
+def test_long_passages_count_in_documents_that_hold_little_else(spark):
+    chance = random.Random(7)
+    passage = sentence(chance, 250)
+    own = [sentence(chance, 50) for _ in range(60)]
+    rows = [(i, f"{passage}\n{text}", "en", "site", 0) for i, text in enumerate(own)]
+    versions = []
+    for i in range(40):
+        lines = [sentence(random.Random(k), 12) for k in range(8)]
+        lines[i % 8] += f" changed{i}"
+        versions.append("\n".join(lines))
+    rows += [(100 + i, text, "en", "site", 0) for i, text in enumerate(versions)]
+    found = {r.doc_id: r for r in quality_rules.judge_documents(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert all(found[i].n_removed_words == 250 and not found[i].kept for i in range(60))
+    assert all(found[100 + i].n_removed_words == 0 and found[100 + i].kept for i in range(40))
+
+
 def test_factorisation_machine_learns_an_interaction():
     chance = np.random.default_rng(3)
     pairs = chance.integers(0, 2, (3000, 2))
