@@ -21,9 +21,11 @@ from cohortlake.llm.words import LOWER, mix, run_hashes, scan, text_blocks
 from cohortlake.operators.joins import enrich
 from cohortlake.queries.tables import load
 
-# A line is boilerplate if over this many different documents of a host have it,
-# and they are over this share of its different texts.
+# A line is boilerplate if over this many different documents of a host have it.
 HOST_DOCUMENTS = 20
+# Lines of fewer words recur by chance, the more often the more texts a host
+# has, so they must also be in over this share of its different texts.
+LONG_LINE_WORDS = 8
 HOST_SHARE = 0.01
 # A document is depleted if over this percentage of its words goes with such lines.
 DEPLETED_PERCENT = 80
@@ -138,7 +140,7 @@ def _boilerplate(docs: DataFrame, described: DataFrame) -> DataFrame:
     def common(counts: DataFrame) -> DataFrame:
         """Lines whose count ``found`` is over the limits."""
         return enrich(counts.where(F.col("found") > HOST_DOCUMENTS), texts, "host").where(
-            F.col("found") > HOST_SHARE * F.col("texts")
+            (F.col("words") >= LONG_LINE_WORDS) | (F.col("found") > HOST_SHARE * F.col("texts"))
         )
 
     likely = stored(

@@ -90,6 +90,15 @@ def test_long_passages_count_in_documents_that_hold_little_else(spark):
     assert all(found[100 + i].n_removed_words == 0 and found[100 + i].kept for i in range(40))
 
 
+def test_long_lines_count_on_hosts_of_any_size(spark):
+    chance = random.Random(8)
+    footer, stock = sentence(chance, 12), "read more"
+    rows = [(i, sentence(chance, 15), "en", "site", 0) for i in range(2600)]
+    rows += [(5000 + i, f"{sentence(chance, 40)}\n{footer}\n{stock}", "en", "site", 0) for i in range(25)]
+    found = quality_rules.judge_documents(spark.createDataFrame(rows, SCHEMA)).where("n_removed_words > 0").collect()
+    assert {r.doc_id: r.n_removed_words for r in found} == {5000 + i: 12 for i in range(25)}
+
+
 def test_factorisation_machine_learns_an_interaction():
     chance = np.random.default_rng(3)
     pairs = chance.integers(0, 2, (3000, 2))
