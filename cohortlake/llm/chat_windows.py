@@ -46,7 +46,7 @@ def _role_read(role: str) -> str:
 
 
 def count_words(text: str) -> int:
-    """Tokens of a turn, where no tokenizer is given: its words and three for the markers."""
+    """Tokens of a turn, where no tokenizer is given: its words and three for what encloses them."""
     return len(text.split()) + 3
 
 
@@ -138,7 +138,8 @@ def _windows(batches, budget: int, history: int, count: Callable[[str], int]) ->
                     if open_one:
                         yield open_one.written()
                     open_one = _Conversation(conv_id, budget, history)
-                yield from open_one.add(role or "", text or "", count(text or ""))
+                role, text = role or "", text or ""
+                yield from open_one.add(role, text, count(f"{_role_written(role)}\n{escaped(text)}"))
         if open_one:
             yield open_one.written()
 
@@ -158,7 +159,8 @@ def format_conversations(
     if the conversation begins with it.  No turn is cut: one that is longer
     than ``budget`` fills a window with the system turn alone.  ``n_repeated``
     is the number of leading turns that earlier windows hold, and ``loss`` has
-    the places of the texts to learn, in characters.
+    the places of the texts to learn, in characters.  ``count`` gets what a turn
+    has between its two markers, and returns the tokens of the whole turn.
 
     Conversations are read as a stream, one window at a time, so that a very
     long one needs no more memory than a window.
