@@ -1,13 +1,14 @@
-"""A word bigram model of the corpus as a memory-mapped trie.
+"""A word trigram model of the corpus as a memory-mapped trie.
 
 Level one holds every word of the training texts, sorted by hash, with its
 count; a word's id is its place there.  Level two holds, context after context,
 the ids of the words that follow it, each with its smoothed probability in two
 bytes.  Monotone pointers, split into low bits and the places where the high
 bits rise as in an Elias-Fano list, say where a context's successors begin, and
-a word is searched among these alone.
+a word is searched among these alone.  Level three does the same for the words
+that follow each pair: its contexts are the places of level two.
 
-Both levels lie in files in the shared folder, cut into ranges that Spark tasks
+All levels lie in files in the shared folder, cut into ranges that Spark tasks
 sort and write.  Tasks that score texts map these files, so the model takes no
 executor memory however large the corpus is.
 """
@@ -32,11 +33,11 @@ from cohortlake.llm.words import LOWER, scan, text_blocks
 from cohortlake.queries.tables import load
 from cohortlake.session import scratch_path
 
-# Weight of the word's own probability in that after a context, in tokens.
+# Weight of the probability after a shorter context in that after a longer one, in tokens.
 PRIOR_TOKENS = 400.0
 # Probabilities are stored as multiples of this, in log10.
 STEP = 1 / 4096
-# Pairs that a counting task holds before it passes them on.
+# Pairs or triples that a counting task holds before it passes them on.
 HELD = 1 << 21
 # Bytes of text for which one range of each level is written, about.
 RANGE_BYTES = 32 << 20
@@ -100,6 +101,48 @@ def _count_pairs(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.
     yield from held.rest()
 
 
+def _packed(places: np.ndarray, ids: np.ndarray, offsets: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The counted triples (place of a pair, word) of each range of pairs, as one compressed row."""
+    part = np.searchsorted(offsets, places, "right") - 1
+    order = np.argsort(part.astype(np.min_scalar_type(len(offsets))), kind="stable")
+    cuts = np.searchsorted(part[order], np.arange(len(offsets)))
+    for k in np.flatnonzero(np.diff(cuts)).tolist():
+        mine = order[cuts[k] : cuts[k + 1]]
+        keys, counts = np.unique((places[mine] - offsets[k]) << 32 | ids[mine], return_counts=True)
+        columns = np.stack([np.diff(keys >> 32, prepend=0), keys & 0xFFFFFFFF, counts]).astype("<u4")
+        # Bytes of equal weight lie together, so most of them compress to nothing.
+        planes = columns.view(np.uint8).reshape(3, -1, 4).transpose(0, 2, 1).tobytes()
+        packed = pa.compress(planes, codec="zstd", asbytes=True)
+        yield pa.RecordBatch.from_pydict({"part": [k], "n": [len(keys)], "packed": [packed]})
+
+
+def _unpacked(n: int, packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted keys (place in the range, word) and counts of a row of ``_packed``."""
+    planes = np.frombuffer(pa.decompress(packed, 12 * n, codec="zstd", asbytes=True), np.uint8)
+    steps, words, counts = (
+        np.ascontiguousarray(planes.reshape(3, 4, n).transpose(0, 2, 1)).view("<u4")[:, :, 0].astype(np.int64)
+    )
+    return np.cumsum(steps) << 32 | words, counts
+
+
+def _count_triples(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    words, pairs = _words(folder), _pairs(folder)
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+    size = 0
+    for batch in batches:
+        for doc, tokens in _tokens(batch["text"]):
+            ids = words.ids(tokens)
+            context = pairs.before(doc, pairs.places(words.before(doc, ids), ids))
+            known = context >= 0
+            held.append((context[known], ids[known]))
+            size += len(held[-1][0])
+            if size > HELD:
+                yield from _packed(*map(np.concatenate, zip(*held, strict=True)), pairs.offsets)
+                held, size = [], 0
+    if size:
+        yield from _packed(*map(np.concatenate, zip(*held, strict=True)), pairs.offsets)
+
+
 def _save(folder: str, **arrays: np.ndarray) -> None:
     store, path = fs.FileSystem.from_uri(folder)
     store.create_dir(path)
@@ -137,6 +180,18 @@ def _write_words(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.
         yield _named(own, keys, counts)
 
 
+def _pointers(starts: np.ndarray) -> dict[str, np.ndarray]:
+    """Where each context's successors begin, as low bits and the places where the high bits rise."""
+    return {
+        "low": (starts & 0xFFFF).astype(np.uint16),
+        "rises": np.searchsorted(starts >> 16, np.arange((starts[-1] >> 16) + 1)),
+    }
+
+
+def _steps(chances: np.ndarray) -> np.ndarray:
+    return np.minimum(np.round(-np.log10(chances) / STEP), 65535).astype(np.uint16)
+
+
 def _write_pairs(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     keys, counts = _merged(batches)
     if len(keys):
@@ -149,14 +204,47 @@ def _write_pairs(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.
         own = f"{folder}/pairs-{uuid.uuid4().hex}"
         _save(
             own,
-            low=(starts & 0xFFFF).astype(np.uint16),
-            rises=np.searchsorted(starts >> 16, np.arange((starts[-1] >> 16) + 1)),
+            **_pointers(starts),
             successors=word.astype(np.uint32),
-            chances=np.minimum(np.round(-np.log10(chance) / STEP), 65535).astype(np.uint16),
+            chances=_steps(chance),
         )
         yield _named(own, keys, counts)
 
 
+def _write_triples(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    """One file set for each range of pairs, whose rows follow each other."""
+    offsets = _pairs(folder).offsets
+
+    def written(k: int, found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        keys, counts = map(np.concatenate, zip(*found, strict=True))
+        order = np.argsort(keys, kind="stable")
+        keys, counts = _summed(keys[order], counts[order])
+        context, n = keys >> 32, int(offsets[k + 1] - offsets[k])
+        seen = np.bincount(context, counts, n)
+        own = f"{folder}/triples-{uuid.uuid4().hex}"
+        _save(
+            own,
+            **_pointers(np.searchsorted(context, np.arange(n + 1))),
+            successors=(keys & 0xFFFFFFFF).astype(np.uint32),
+            shares=_steps(counts / (seen[context] + PRIOR_TOKENS)),
+            rests=_steps(PRIOR_TOKENS / (seen + PRIOR_TOKENS)),
+        )
+        return pa.RecordBatch.from_pydict(
+            {"folder": [own], "first": [int(offsets[k])], "size": [n], "total": [int(counts.sum())]}
+        )
+
+    last, found = -1, []
+    for batch in batches:
+        for k, n, packed in zip(*(batch[c].to_pylist() for c in ("part", "n", "packed")), strict=True):
+            if found and k != last:
+                yield written(last, found)
+                found = []
+            last = k
+            found.append(_unpacked(n, packed))
+    if found:
+        yield written(last, found)
+
+
 def _mapped(folder: str, name: str) -> np.ndarray:
     """A model file, mapped into memory; one of a remote store is fetched first."""
     store, path = fs.FileSystem.from_uri(f"{folder}/{name}.npy")
@@ -212,40 +300,87 @@ class Words:
         return out
 
 
+def _sought(
+    low: np.ndarray, rises: np.ndarray, successors: np.ndarray, own: np.ndarray, word: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """(whether each word follows its context ``own`` of a range, its place among the successors)."""
+    start, stop = ((np.searchsorted(rises, i, "right") - 1 << 16) | low[i].astype(np.int64) for i in (own, own + 1))
+    last = stop.copy()
+    active = np.flatnonzero(start < stop)
+    while len(active):
+        middle = (start[active] + stop[active]) >> 1
+        less = successors[middle] < word[active]
+        start[active] = np.where(less, middle + 1, start[active])
+        stop[active] = np.where(less, stop[active], middle)
+        active = active[start[active] < stop[active]]
+    at = np.minimum(start, len(successors) - 1)
+    return (start < last) & (successors[at] == word), at
+
+
 class Pairs:
     """Level two: the successors of each word."""
 
     def __init__(self, ranges: list[dict]) -> None:
         self.firsts = np.array([r["first"] for r in ranges], np.int64)
+        self.offsets = np.cumsum([0, *(r["size"] for r in ranges)])
         self.parts = [
             tuple(_mapped(r["folder"], x) for x in ("low", "rises", "successors", "chances")) for r in ranges
         ]
 
-    def log_chances(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """log10 of each word's smoothed probability after its context; NaN for unseen pairs."""
-        out = np.full(len(word), np.nan)
+    def places(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """Each pair's place in the level, -1 for unseen pairs."""
+        out = np.full(len(word), -1, np.int64)
         part = np.searchsorted(self.firsts, context << 32 | word, "right") - 1
         part[(context < 0) | (word < 0)] = -1
         for k in np.unique(part[part >= 0]):
-            low, rises, successors, chances = self.parts[k]
+            low, rises, successors, _ = self.parts[k]
             mine = np.flatnonzero(part == k)
             own = context[mine] - (self.firsts[k] >> 32)
             inside = own < len(low) - 1
             mine, own = mine[inside], own[inside]
-            start, stop = (
-                (np.searchsorted(rises, i, "right") - 1 << 16) | low[i].astype(np.int64) for i in (own, own + 1)
-            )
-            sought, last = word[mine], stop.copy()
-            active = np.flatnonzero(start < stop)
-            while len(active):
-                middle = (start[active] + stop[active]) >> 1
-                less = successors[middle] < sought[active]
-                start[active] = np.where(less, middle + 1, start[active])
-                stop[active] = np.where(less, stop[active], middle)
-                active = active[start[active] < stop[active]]
-            at = np.minimum(start, len(successors) - 1)
-            found = (start < last) & (successors[at] == sought)
-            out[mine[found]] = chances[at[found]] * -STEP
+            found, at = _sought(low, rises, successors, own, word[mine])
+            out[mine[found]] = self.offsets[k] + at[found]
+        return out
+
+    def log_chances(self, places: np.ndarray) -> np.ndarray:
+        """log10 of each pair's smoothed probability; NaN for unseen pairs."""
+        out = np.full(len(places), np.nan)
+        part = np.searchsorted(self.offsets, places, "right") - 1
+        for k in np.unique(part[places >= 0]):
+            mine = np.flatnonzero((part == k) & (places >= 0))
+            out[mine] = self.parts[k][3][places[mine] - self.offsets[k]] * -STEP
+        return out
+
+    def before(self, doc: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The place of the pair before each token, -1 for a text's first token."""
+        out = np.concatenate([[-1], places[:-1]])
+        out[1:][doc[1:] != doc[:-1]] = -1
+        return out
+
+
+class Triples:
+    """Level three: the successors of each pair."""
+
+    def __init__(self, ranges: list[dict]) -> None:
+        self.firsts = np.array([r["first"] for r in ranges], np.int64)
+        self.parts = [
+            tuple(_mapped(r["folder"], x) for x in ("low", "rises", "successors", "shares", "rests")) for r in ranges
+        ]
+
+    def log_chances(self, context: np.ndarray, word: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+        """log10 of each word's probability after a pair, given that after the pair's last word alone."""
+        out = shorter.copy()
+        part = np.searchsorted(self.firsts, context, "right") - 1
+        part[context < 0] = -1
+        for k in np.unique(part[part >= 0]):
+            low, rises, successors, shares, rests = self.parts[k]
+            mine = np.flatnonzero(part == k)
+            own = context[mine] - self.firsts[k]
+            inside = own < len(rests)
+            mine, own = mine[inside], own[inside]
+            found, at = _sought(low, rises, successors, own, word[mine])
+            chance = 10 ** (shorter[mine] - rests[own] * STEP)
+            out[mine] = np.log10(chance + np.where(found, 10 ** (shares[at] * -STEP), 0))
         return out
 
 
@@ -265,11 +400,16 @@ def _pairs(folder: str) -> Pairs:
     return Pairs(_ranges(folder, "pairs"))
 
 
+@lru_cache(maxsize=1)
+def _triples(folder: str) -> Triples:
+    return Triples(_ranges(folder, "triples"))
+
+
 def train(texts: DataFrame, ranges: int | None = None) -> str:
     """The folder of a model of all whole texts of ``texts`` (text).
 
     A-Z is lower-cased, blanks part the words and an end follows each text; a
-    null text is empty.  Every word and every pair is counted.
+    null text is empty.  Every word, pair and triple is counted.
     """
     spark = texts.sparkSession
     folder = scratch_path(spark, "ngrams")
@@ -284,11 +424,16 @@ def train(texts: DataFrame, ranges: int | None = None) -> str:
 
     write(texts.mapInArrow(_count_words, "key long, n long"), _write_words, "words")
     write(texts.mapInArrow(partial(_count_pairs, folder=folder), "key long, n long"), _write_pairs, "pairs")
+    # Triples go to the range of their pair, so no sample of them is needed.
+    triples = texts.mapInArrow(partial(_count_triples, folder=folder), "part long, n long, packed binary")
+    triples.repartition(ranges, "part").sortWithinPartitions("part").mapInArrow(
+        partial(_write_triples, folder=folder), _RANGE
+    ).write.parquet(f"{folder}/triples")
     return folder
 
 
 def _scored(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    words, pairs = _words(folder), _pairs(folder)
+    words, pairs, triples = _words(folder), _pairs(folder), _triples(folder)
     for batch in batches:
         row = 0
         for doc, tokens in _tokens(batch["text"]):
@@ -296,10 +441,12 @@ def _scored(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.Recor
             ids = words.ids(tokens)
             context, counts = words.before(doc, ids), words.counts(ids)
             alone = words.log_share(counts)
-            chance = pairs.log_chances(context, ids)
+            places = pairs.places(context, ids)
+            chance = pairs.log_chances(places)
             seen = words.counts(context)
             other = alone + np.log10(PRIOR_TOKENS / (seen + PRIOR_TOKENS))
             chance = np.where(np.isnan(chance), other, chance)
+            chance = triples.log_chances(pairs.before(doc, places), ids, chance)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["doc_id"].slice(row, n),
@@ -318,7 +465,7 @@ def score_texts(docs: DataFrame, folder: str) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): tokens, known tokens and the text's log10 probability.
 
     ``base_score`` uses the words' own probabilities, ``score`` those after
-    the word before.  A null or empty text has one token, the end.
+    the two words before.  A null or empty text has one token, the end.
     """
     return docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")

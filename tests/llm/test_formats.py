@@ -107,17 +107,21 @@ def test_documents_across_blocks_of_token_files(spark, workdir):
         assert {tuple(r) for r in found} == expected and len(found) == len(expected)
 
 
-def test_bigram_scores_equal_a_plain_count(spark):
+def test_trigram_scores_equal_a_plain_count(spark):
     rows = documents()
     docs = spark.createDataFrame(rows, SCHEMA)
     split = lambda text: [*re.findall("[^\x20\x09-\x0d]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")), "\n"]
-    words, pairs = Counter(), Counter()
+    words, pairs, triples, contexts = Counter(), Counter(), Counter(), Counter()
     for doc_id, text, *_ in rows:
         if doc_id % 3:
             words.update(split(text))
             pairs.update(zip(["\n", *split(text)], split(text)))
+            triples.update(zip(["\n", *split(text)], split(text), split(text)[1:]))
+            contexts.update(zip(["\n", *split(text)], split(text)[:-1]))
     total, kinds, prior = sum(words.values()), len(words), ngram_model.PRIOR_TOKENS
     share = lambda w: (words[w] + 1) / (total + kinds + 1)
+    after_one = lambda c, w: (pairs[c, w] + prior * share(w)) / (words[c] + prior)
+    after_two = lambda b, c, w: (triples[b, c, w] + prior * after_one(c, w)) / (contexts[b, c] + prior)
     for ranges in (1, 5):
         model = ngram_model.train(docs.where("doc_id % 3 <> 0"), ranges)
         found = {r.doc_id: r for r in ngram_model.score_texts(docs, model).collect()}
@@ -125,8 +129,8 @@ def test_bigram_scores_equal_a_plain_count(spark):
             own, r = split(text), found[doc_id]
             assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(words[w] > 0 for w in own), total)
             assert math.isclose(r.base_score, sum(math.log10(share(w)) for w in own), rel_tol=1e-9)
-            exact = sum(
-                math.log10((pairs[c, w] + prior * share(w)) / (words[c] + prior)) for c, w in zip(["\n", *own], own)
+            exact = math.log10(after_one("\n", own[0])) + sum(
+                math.log10(after_two(*x)) for x in zip(["\n", *own], own, own[1:])
             )
             assert abs(r.score - exact) <= ngram_model.STEP * len(own)
     empty = ngram_model.score_texts(docs, ngram_model.train(docs.where("false"))).first()
