@@ -208,10 +208,14 @@ def training_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
     """The documents of the mix with their texts and, as ``copies``, how often each is taken.
 
     A ``copies`` column of ``docs`` is replaced.  Rows without a doc_id are
-    not taken.
+    told apart by text and source.
     """
     def taken(own: DataFrame) -> DataFrame:
-        copies = mix_sources(own).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-        return own.join(small_side(stored(copies, "copies")), "doc_id").select(*own.columns, "copies")
+        # The constant keeps the hash of a row of nulls from being a usual id.
+        content = F.xxhash64(F.lit("no doc_id"), F.col("text").cast("string"), F.col("source").cast("string"))
+        keyed = own.withColumn("_key", F.coalesce(F.col("doc_id").cast("long"), content))
+        mixed = mix_sources(keyed.select(F.col("_key").alias("doc_id"), "text", "source"))
+        copies = mixed.where("copies > 0").groupBy(F.col("doc_id").alias("_key")).agg(F.max("copies").alias("copies"))
+        return keyed.join(small_side(stored(copies, "copies")), "_key").select(*own.columns, "copies")
 
     return with_own_names(docs.drop("copies"), taken, "doc_id", "text", "source")

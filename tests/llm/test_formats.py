@@ -47,6 +47,14 @@ def test_mixed_documents_keep_their_columns(spark):
     assert mixing.mix_sources(docs.where("false")).collect() == []
 
 
+def test_rows_without_an_id_count_towards_their_source(spark):
+    rows = [(None if i % 2 else i, f"w{i} " * (1 + i % 9), None, "ab"[i % 3 > 0], None) for i in range(200)]
+    mixed = mixing.training_mix(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
+    words = sum(len(r[1].split()) for r in rows)
+    assert abs(sum(len(r.text.split()) * r.copies for r in mixed) - 1.5 * words) <= 18
+    assert any(r.doc_id is None for r in mixed)
+
+
 def test_url_rules_and_classifier(spark):
     urls = [
         "HTTP://News.Example.ORG/es/1?x=/en/", "https://example.org/en/12", "https://a.example.org/en/2", "http://x.com/fr/",
