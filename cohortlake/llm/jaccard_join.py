@@ -6,16 +6,21 @@ chance.  The join works on groups of similar documents, not on pairs:
 
 1. Documents with equal sets count as one from here on.
 2. Documents that share a smallest shingle under one of a few hash orders are
-   compared with the first of them; links found form the groups.
+   compared with the first of them.  A group is a first document and those at
+   least half like it, linked to it or not.
 3. Every set has few shingles, its rarest, of which it must share one with
    any set that it links to.  Those of a group together are the group's token
    union, one column of a token-group matrix.  For a document and a group of
    others, the matrix gives an upper bound of the overlap.  Only groups that
-   can reach the needed overlap are opened, and their members compared.
-
-Steps 2 and 3 only ever compare two documents at a time in a stream sorted by
-document, and blocks split the comparisons of a document that many others
-resemble, so no group is gathered in one task.
+   can reach the needed overlap are opened.
+4. What an opened group has in common is its core.  Inside a group, and for
+   documents from outside, the core shows which members are worth comparing.
+
+Because unlinked texts with a long common passage lie in one group, the matrix
+has one row for each of its shingles, not one for each document.  All steps
+compare two documents at a time in a stream sorted by document, and blocks
+split the comparisons of a document that many others resemble, so no group is
+gathered in one task.
 """
 
 from __future__ import annotations
@@ -37,7 +42,9 @@ WORDS = 5
 PERCENT = 75
 
 # Orders under which documents' smallest shingles are compared.
-ORDERS = 3
+ORDERS = 8
+# Similarity to a group's first document, in percent, from which a document is in the group.
+GROUP_PERCENT = 50
 # Comparisons with one document that a block holds at most, about.
 BLOCK = 512
 # Shingles that this share of all documents has count as frequent, so there are
@@ -225,38 +232,61 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
 
     same = ["n_shingles", "signature"]
     first = known.groupBy(*same).agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last"))
-    copied = first.where("b <> last").drop("last")
+    copied = stored(first.where("b <> last").drop("last"), "copied")
     copies = stored(
-        known.join(copied, same).where("doc_id <> b").select(F.col("doc_id").alias("a"), "b"), "copies"
+        known.join(small_side(copied), same).where("doc_id <> b").select(F.col("doc_id").alias("a"), "b"), "copies"
     )
-    single = known.join(copies.select(F.col("a").alias("doc_id")).distinct(), "doc_id", "left_anti")
+    single = known.join(small_side(copies.select(F.col("a").alias("doc_id")).distinct()), "doc_id", "left_anti")
 
     lows = single.select("doc_id", F.posexplode("lows").alias("order", "low"))
     leaders = lows.groupBy("order", "low").agg(F.min("doc_id").alias("base"), F.max("doc_id").alias("last"))
-    alike = (
-        lows.join(leaders.where("base <> last"), ["order", "low"])
-        .where("doc_id <> base")
-        .select("doc_id", "base")
-        .distinct()
-    )
+    leaders = stored(leaders.where("base <> last").drop("last"), "leaders")
+    alike = lows.join(small_side(leaders), ["order", "low"]).where("doc_id <> base").select("doc_id", "base")
     linked = f"common > 0 AND 100 * common >= {percent} * all"
-    near = compared(docs, alike, words).where(linked)
-    groups = stored(
-        connected_components(near.select("a", "b")).withColumnRenamed("component_id", "group_id"), "groups"
+    near = compared(docs, alike.distinct(), words)
+    classes = stored(connected_components(near.where(linked).select("a", "b")), "classes")
+    groups = stored(_groups(near.where(f"100 * common >= {min(GROUP_PERCENT, percent)} * all")), "groups")
+
+    # Groups of more than one class, as far as links are known.
+    mixed = stored(
+        groups.join(small_side(classes), "doc_id", "left")
+        .groupBy(F.col("group_id").alias("other"))
+        .agg(F.min(F.coalesce("component_id", "doc_id")).alias("low"), F.max(F.coalesce("component_id", "doc_id")).alias("high"))
+        .where("low <> high")
+        .select("other"),
+        "mixed",
     )
-
-    first, members = _between_groups(spark, docs, profiles, copies, groups, words, percent)
-    # If a group's first document is linked, the group is.
-    unlinked = first.where(f"NOT ({linked})").select(F.col("a").alias("doc_id"), F.col("b").alias("other"))
-    central, others = _within_groups(docs, unlinked, members, words, percent, linked)
-    links = [x.select("a", "b") for x in (copies, near, *(y.where(linked) for y in (first, central, others)))]
+    opened = stored(_opened_groups(spark, docs, profiles, copies, groups, words, percent), "opened")
+    # Where all members are linked, a link to the first is one to all of them.
+    first = compared(
+        docs,
+        opened.join(small_side(mixed), "other", "left_anti").select("doc_id", F.col("other").alias("base")),
+        words,
+    )
+    unlinked = first.where(f"NOT ({linked})").select(F.col("b").alias("other"), F.col("a").alias("doc_id"))
+    sides = _sides(groups, mixed, unlinked, opened)
+    central, others = _within_groups(docs, sides, classes, words, percent, linked)
+    links = [x.select("a", "b") for x in (copies, *(y.where(linked) for y in (near, first, central, others)))]
     components = connected_components(reduce(DataFrame.unionAll, links))
     return sets.select("doc_id", "n_shingles").join(components, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
 
-def _between_groups(
+def _groups(similar: DataFrame) -> DataFrame:
+    """(doc_id, group_id) of documents in groups of two or more; group_id is the group's first document.
+
+    ``similar`` (a, b) pairs documents with earlier ones.  Only a document
+    without such a pair of its own heads a group.
+    """
+    followers = similar.select(F.col("a").alias("b")).distinct()
+    placed = similar.join(small_side(followers), "b", "left_anti").groupBy("a").agg(F.min("b").alias("group_id"))
+    return placed.select(F.col("a").alias("doc_id"), "group_id").unionAll(
+        placed.select("group_id", "group_id").distinct()
+    )
+
+
+def _opened_groups(
     spark: SparkSession,
     docs: DataFrame,
     profiles: DataFrame,
@@ -264,11 +294,10 @@ def _between_groups(
     groups: DataFrame,
     words: int,
     percent: int,
-) -> tuple[DataFrame, DataFrame]:
-    """Documents compared with the first of each group that they may be linked to, and the others.
+) -> DataFrame:
+    """(doc_id, other): documents and the groups, other than theirs, that may hold a document linked to them.
 
-    The others are (other, base): the further members ``base`` of the group
-    ``other``.
+    A pair of groups is looked at from one side only.
     """
     least = FREQUENT_SHARE * profiles.where("frequent IS NULL").count()
     frequent = (
@@ -286,7 +315,7 @@ def _between_groups(
 
     # Copies have no shingles of their own here: their first document has them.
     plain = copies.select(F.col("a").alias("doc_id"), F.lit(None).cast("long").alias("group_id")).distinct()
-    placed = groups.unionByName(plain)
+    placed = stored(groups.unionByName(plain), "placed-ids")
     some, others = split_by_keys(docs.where("doc_id IS NOT NULL"), placed, "doc_id")
     grouped = (
         some.join(small_side(placed.withColumn("known", F.lit(True))), "doc_id", "left")
@@ -327,18 +356,35 @@ def _between_groups(
     # common to neither.  Both bounds are taken for the size that suits best.
     needed = f"{percent} * (size + %s) / {100 + percent}"
     share = percent / 100
-    opened = overlaps.withColumn("low", F.expr(f"greatest(least, {share} * size)")).withColumn(
+    return overlaps.withColumn("low", F.expr(f"greatest(least, {share} * size)")).withColumn(
         "high", F.expr(f"least(most, size / {share})")
     ).where(
         f"""size - place + 1e-6 >= {needed % "low"} AND (
             (low <= size AND common + {share} * size + 1e-6 >= {needed % "low"})
             OR (high >= size AND common + {share} * high + 1e-6 >= {needed % "high"}))"""
+    ).select("doc_id", "other")
+
+
+def _sides(groups: DataFrame, mixed: DataFrame, unlinked: DataFrame, opened: DataFrame) -> DataFrame:
+    """(other, doc_id, asks, member): who may be linked to whom in the group ``other``.
+
+    In a mixed group all its documents and all that opened it are both sides.
+    In others, the documents without a link to the first ask the members.
+    """
+    members = groups.select(F.col("group_id").alias("other"), "doc_id")
+
+    def named(df: DataFrame, keys: DataFrame, asks: bool, member: bool) -> DataFrame:
+        return df.join(small_side(keys), "other", "left_semi").select(
+            "other", "doc_id", F.lit(asks).alias("asks"), F.lit(member).alias("member")
+        )
+
+    asked = stored(unlinked.join(small_side(members.select("other").distinct()), "other", "left_semi"), "asked")
+    return stored(
+        named(members.unionAll(opened.select("other", "doc_id")), mixed, True, True)
+        .unionAll(asked.select("other", "doc_id", F.lit(True), F.lit(False)))
+        .unionAll(named(members, asked.select("other").distinct(), False, True)),
+        "sides",
     )
-    first = compared(docs, opened.select("doc_id", F.col("other").alias("base")), words)
-    members = tokens.where("doc_id <> group_id").select(
-        F.col("group_id").alias("other"), F.col("doc_id").alias("base")
-    )
-    return first, members.distinct()
 
 
 def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
@@ -353,84 +399,87 @@ def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBa
 
 
 def _within_groups(
-    docs: DataFrame, unlinked: DataFrame, members: DataFrame, words: int, percent: int, linked: str
+    docs: DataFrame, sides: DataFrame, classes: DataFrame, words: int, percent: int, linked: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Documents compared with the most central member of each group, then with others they may be linked to.
-
-    ``unlinked`` (doc_id, other) are documents without a link to the first
-    document of the group ``other``, and ``members`` (other, base) its further
-    ones.  The core of a group is what more than half of these members hold.
-    If a document shares nothing with a member but parts of the core, their
-    overlap is at most the document's part of the core, which is enough for
-    small members only.  So a document is compared with the members that share
-    a shingle outside the core with it, and with the small ones.
+    """Documents compared with the most central member of a group, then with others they may be linked to.
+
+    The core of a group is what its first document or more than half of the
+    members hold.  If two documents share nothing but parts of the core, their
+    overlap is at most the smaller of these parts, which is enough for small
+    documents only.  So a document is compared with the members that share a
+    shingle outside the core with it, and with the small ones.  A document of
+    the central member's class needs neither: whoever is linked to it asks.
     """
-    asked = members.join(unlinked.select("other").distinct(), "other", "left_semi")
-    sides = stored(
-        unlinked.select("other", "doc_id", F.lit(True).alias("asks"))
-        .distinct()
-        .unionAll(asked.select("other", "base", F.lit(False))),
-        "sides",
-    )
     named, _ = split_by_keys(docs, sides, "doc_id")
     sets = named.mapInArrow(partial(_sets, words=words), "doc_id long, shingles array<long>")
     placed = stored(
         sets.groupBy("doc_id").agg(F.max("shingles").alias("shingles")).join(small_side(sides), "doc_id"), "placed"
     )
     shingles = placed.select(
-        "other", "doc_id", "asks", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
+        "other", "doc_id", "asks", "member", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
     )
-    counts = placed.where("NOT asks").groupBy("other").agg(F.count("*").alias("members"))
+    counts = placed.where("member").groupBy("other").agg(F.count("*").alias("members"))
     core = stored(
-        shingles.where("NOT asks")
+        shingles.where("member")
         .groupBy("other", "shingle")
-        .agg(F.count("*").alias("times"))
+        .agg(F.count("*").alias("times"), F.max(F.expr("doc_id = other")).alias("first"))
         .join(small_side(counts), "other")
-        .where("2 * times > members")
+        .where("first OR 2 * times > members")
         .select("other", "shingle"),
         "core",
     )
     outside = stored(shingles.join(small_side(core), ["other", "shingle"], "left_anti"), "outside")
     beyond = outside.groupBy("other", "doc_id").agg(F.count("*").alias("beyond"))
     inside = stored(
-        placed.select("other", "doc_id", "asks", F.size("shingles").alias("size"))
+        placed.select("other", "doc_id", "asks", "member", F.size("shingles").alias("size"))
         .join(beyond, ["other", "doc_id"], "left")
         .withColumn("inside", F.expr("size - coalesce(beyond, 0)")),
         "inside",
     )
     middle = stored(
-        inside.where("NOT asks")
+        inside.where("member")
         .groupBy("other")
-        .agg(F.max_by("doc_id", F.struct(F.expr("2 * inside - size"), -F.col("doc_id"))).alias("base")),
+        .agg(F.max_by("doc_id", F.struct(F.expr("2 * inside - size"), -F.col("doc_id"))).alias("base"))
+        .join(classes.select(F.col("doc_id").alias("base"), F.col("component_id").alias("class")), "base", "left"),
         "middle",
     )
-    central = compared(docs, unlinked.join(middle, "other").select("doc_id", "base").distinct(), words)
-    done = central.where(linked).select(F.col("a").alias("doc_id"), F.col("b").alias("base"))
-    done = stored(done.join(middle, "base").select("other", "doc_id"), "done")
+    asking = (
+        sides.where("asks")
+        .join(small_side(middle), "other")
+        .join(small_side(classes), "doc_id", "left")
+        .withColumn("done", F.expr("doc_id = base OR coalesce(component_id = class, false)"))
+    )
+    asking = stored(asking.select("other", "doc_id", "base", "done"), "asking")
+    central = compared(docs, asking.where("NOT done").select("doc_id", "base").distinct(), words)
+    found = central.where(linked).select(F.col("a").alias("doc_id"), F.col("b").alias("base")).distinct()
+    open_ = stored(
+        asking.where("NOT done").join(small_side(found), ["doc_id", "base"], "left_anti").select("other", "doc_id"),
+        "open",
+    )
 
-    sharing = (
-        outside.where("asks")
-        .join(small_side(done), ["other", "doc_id"], "left_anti")
-        .join(
-            outside.where("NOT asks").select("other", "shingle", F.col("doc_id").alias("base")), ["other", "shingle"]
+    def pair(df: DataFrame) -> DataFrame:
+        return df.where("doc_id <> base").select(
+            F.greatest("doc_id", "base").alias("doc_id"), F.least("doc_id", "base").alias("base")
         )
-        .select("doc_id", "base")
+
+    sharing = outside.join(small_side(open_), ["other", "doc_id"], "left_semi").select("other", "shingle", "doc_id")
+    sharing = sharing.join(
+        outside.where("member").select("other", "shingle", F.col("doc_id").alias("base")), ["other", "shingle"]
     )
     least = F.expr(f"cast(ceil({percent} * size / 100) as int)")
     most = F.expr(f"cast(floor({100 + percent} * inside / {percent} - size + 1e-6) as int)")
     small = (
-        inside.where("asks")
-        .join(small_side(done), ["other", "doc_id"], "left_anti")
-        .select("other", "doc_id", least.alias("least"), most.alias("most"))
+        inside.join(small_side(open_), ["other", "doc_id"], "left_semi")
+        .select("other", "doc_id", F.col("size").alias("own"), least.alias("least"), most.alias("most"))
         .where("least <= most")
-        .select("other", "doc_id", F.explode(F.sequence("least", "most")).alias("size"))
+        .select("other", "doc_id", "own", F.explode(F.sequence("least", "most")).alias("size"))
         .join(
-            placed.where("NOT asks").select("other", F.size("shingles").alias("size"), F.col("doc_id").alias("base")),
+            inside.where("member").select("other", "size", "inside", F.col("doc_id").alias("base")),
             ["other", "size"],
         )
-        .select("doc_id", "base")
+        .where(f"{100 + percent} * inside >= {percent} * (own + size)")
     )
-    return central, compared(docs, sharing.unionAll(small).distinct(), words)
+    return central, compared(docs, pair(sharing).unionAll(pair(small)).distinct(), words)
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

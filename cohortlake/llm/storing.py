@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from cohortlake.operators.joins import has_at_most
 from cohortlake.session import scratch_path
 
-FILTER_BITS = 1 << 23
+# Bits for each key of a filter, and the most bits of one: some tens of megabytes.
+KEY_BITS, MOST_FILTER_BITS = 8, 1 << 25
 # Rows of a few ids each that may be copied to every task: some megabytes.
 MOST_BROADCAST_ROWS = 250_000
 
@@ -46,12 +47,15 @@ def small_side(df: DataFrame) -> DataFrame:
 def split_by_keys(df: DataFrame, keys: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
     """(rows whose key may be in ``keys``, rows whose key certainly is not).
 
-    The keys are marked in a bit table of fixed size (one megabyte), which is
-    broadcast.  It spares most rows a shuffle; a join with ``keys`` has to
-    follow where the answer must be exact.  A null key is in the second part.
+    The keys are marked in a bit table that grows with their number up to
+    ``MOST_FILTER_BITS``, and is broadcast.  It spares most rows a shuffle; a
+    join with ``keys`` has to follow where the answer must be exact.  ``keys``
+    are counted, so they should be stored.  A null key is in the second part.
     """
+    slots = min(1 << max(16, (KEY_BITS * keys.count()).bit_length()), MOST_FILTER_BITS)
+
     def with_slot(x: DataFrame) -> DataFrame:
-        return x.withColumn("_slot", F.pmod(F.xxhash64(column), F.lit(FILTER_BITS)))
+        return x.withColumn("_slot", F.pmod(F.xxhash64(column), F.lit(slots)))
 
     bits = (
         with_slot(keys.select(column).where(F.col(column).isNotNull()))
