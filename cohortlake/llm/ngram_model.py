@@ -40,7 +40,9 @@ STEP = 1 / 4096
 # Pairs or triples that a counting task holds before it passes them on.
 HELD = 1 << 21
 # Bytes of text for which one range of each level is written, about.
-RANGE_BYTES = 32 << 20
+RANGE_BYTES = 16 << 20
+# Contexts of a range whose triples are merged at a time.
+MERGED_CONTEXTS = 1 << 16
 
 _END = np.frombuffer(hashlib.blake2b(b"\n", digest_size=8).digest(), np.uint64)[0]
 
@@ -116,13 +118,12 @@ def _packed(places: np.ndarray, ids: np.ndarray, offsets: np.ndarray) -> Iterato
         yield pa.RecordBatch.from_pydict({"part": [k], "n": [len(keys)], "packed": [packed]})
 
 
-def _unpacked(n: int, packed: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted keys (place in the range, word) and counts of a row of ``_packed``."""
+def _unpacked(n: int, packed: bytes) -> np.ndarray:
+    """The places in the range, words and counts of a row of ``_packed``, in that order, sorted."""
     planes = np.frombuffer(pa.decompress(packed, 12 * n, codec="zstd", asbytes=True), np.uint8)
-    steps, words, counts = (
-        np.ascontiguousarray(planes.reshape(3, 4, n).transpose(0, 2, 1)).view("<u4")[:, :, 0].astype(np.int64)
-    )
-    return np.cumsum(steps) << 32 | words, counts
+    columns = np.ascontiguousarray(planes.reshape(3, 4, n).transpose(0, 2, 1)).view("<u4")[:, :, 0]
+    np.cumsum(columns[0], out=columns[0])
+    return columns
 
 
 def _count_triples(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
@@ -215,22 +216,35 @@ def _write_triples(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[p
     """One file set for each range of pairs, whose rows follow each other."""
     offsets = _pairs(folder).offsets
 
-    def written(k: int, found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        keys, counts = map(np.concatenate, zip(*found, strict=True))
-        order = np.argsort(keys, kind="stable")
-        keys, counts = _summed(keys[order], counts[order])
-        context, n = keys >> 32, int(offsets[k + 1] - offsets[k])
-        seen = np.bincount(context, counts, n)
+    def written(k: int, runs: list[np.ndarray]) -> pa.RecordBatch:
+        """The sorted ``runs`` of a range, merged a few contexts at a time."""
+        n = int(offsets[k + 1] - offsets[k])
+        edges = np.arange(0, n + MERGED_CONTEXTS, MERGED_CONTEXTS)
+        cuts = [np.searchsorted(places, edges) for places, *_ in runs]
+        starts, words, shares, rests, total = [np.zeros(1, np.int64)], [], [], [], 0
+        for i in range(len(edges) - 1):
+            parts = [run[:, cut[i] : cut[i + 1]] for run, cut in zip(runs, cuts, strict=True)]
+            place, word, counts = np.concatenate(parts, axis=1).astype(np.int64)
+            keys = place - edges[i] << 32 | word
+            order = np.argsort(keys)
+            keys, counts = _summed(keys[order], counts[order])
+            context, size = keys >> 32, min(n - edges[i], MERGED_CONTEXTS)
+            seen = np.bincount(context, counts, size)
+            starts.append(starts[-1][-1] + np.cumsum(np.bincount(context, minlength=size)))
+            words.append((keys & 0xFFFFFFFF).astype(np.uint32))
+            shares.append(_steps(counts / (seen[context] + PRIOR_TOKENS)))
+            rests.append(_steps(PRIOR_TOKENS / (seen + PRIOR_TOKENS)))
+            total += int(counts.sum())
         own = f"{folder}/triples-{uuid.uuid4().hex}"
         _save(
             own,
-            **_pointers(np.searchsorted(context, np.arange(n + 1))),
-            successors=(keys & 0xFFFFFFFF).astype(np.uint32),
-            shares=_steps(counts / (seen[context] + PRIOR_TOKENS)),
-            rests=_steps(PRIOR_TOKENS / (seen + PRIOR_TOKENS)),
+            **_pointers(np.concatenate(starts)),
+            successors=np.concatenate(words),
+            shares=np.concatenate(shares),
+            rests=np.concatenate(rests),
         )
         return pa.RecordBatch.from_pydict(
-            {"folder": [own], "first": [int(offsets[k])], "size": [n], "total": [int(counts.sum())]}
+            {"folder": [own], "first": [int(offsets[k])], "size": [n], "total": [total]}
         )
 
     last, found = -1, []
