@@ -150,14 +150,12 @@ def learn_profiles(docs: DataFrame) -> Profiles:
     )
     by_count = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
     # PROFILE rows per language reach the driver.
-    top = (
-        counts.withColumn("rank", F.row_number().over(by_count) - 1).where(F.col("rank") < PROFILE).toPandas()
-    )
+    top = counts.withColumn("rank", F.row_number().over(by_count)).where(F.col("rank") <= PROFILE).toPandas()
     languages = sorted(top["lang"].unique())
     grams = np.unique(top["gram"].to_numpy(np.int64))
     ranks = np.full((len(grams), len(languages)), PROFILE, np.int64)
     columns = top["lang"].map({x: i for i, x in enumerate(languages)}).to_numpy(np.int64)
-    ranks[np.searchsorted(grams, top["gram"].to_numpy(np.int64)), columns] = top["rank"].to_numpy(np.int64)
+    ranks[np.searchsorted(grams, top["gram"].to_numpy(np.int64)), columns] = top["rank"].to_numpy(np.int64) - 1
     return Profiles(languages, grams, ranks)
 
 

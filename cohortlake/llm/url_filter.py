@@ -26,21 +26,27 @@ RULES = (
     ("block", "com", "/de/"),
 )
 
-# Made-up examples of URLs to block and to allow, each with several paths.
+# Made-up examples of URLs to block and to allow: hosts, most of them with a
+# prefix, paths that say nothing, and paths that tell on any host.
 BLOCKED_HOSTS = (
-    "ads-track.example.com", "ads.example.net", "m.ads-server.example.net", "adserver.example.com",
-    "track.example.net", "click-track.example.com", "banner-ads.example.net", "popup-ads.example.com",
-    "affiliate-track.example.net", "casino-bonus.example.com", "free-casino.example.net", "pixel-track.example.com",
+    "ads-server", "banner-ads", "popup-ads", "click-track", "pixel-tracker", "affiliate-links", "promo-clicks",
+    "casino-bonus", "free-casino", "online-poker", "sports-bets", "bets-bonus", "win-jackpot", "lucky-slots",
+    "pills-online", "cheap-meds", "discount-pills", "free-viagra", "cheap-loans", "payday-loans", "replica-watches",
+    "spam-links", "link-farm", "seo-farm", "free-download-crack", "win-prize", "get-rich-quick", "hot-singles",
 )
 ALLOWED_HOSTS = (
-    "news.example.com", "blog.example.net", "www.library.example.com", "docs.example.net",
-    "m.theater.example.com", "garden.example.net", "www.thinking.example.net", "history.example.com",
-    "m.science.example.net", "school.example.com", "museum.example.net", "travel.example.com",
+    "news", "library", "docs", "theater", "garden", "thinking", "history", "science", "school", "museum", "travel",
+    "weather", "northern", "mathematics", "the-times", "rhythm", "athens", "together", "nation-station", "wintersport",
+    "freedom", "other-thoughts", "health", "theory", "recipes", "city-council", "open-source", "earth-and-stone",
 )
-LABELLED_PATHS = ("/", "/en/4123", "/de/871/", "/fr/2290.html", "/es/65")
+PREFIXES = ("", "www.", "m.", "blog.")
+ENDINGS = ("example.com", "example.net", "example.org")
+PATHS = ("/", "/en/1", "/de/1/", "/fr/1.html", "/es/1", "/it/page/1")
+BLOCKED_PATHS = ("/ads/banner/1", "/click/track?to=1", "/affiliate/1", "/casino/bonus", "/popup.html")
+ALLOWED_PATHS = ("/article/1", "/wiki/history", "/docs/guide.html", "/about", "/recipes/1")
 
 NGRAMS = (3, 4, 5)
-FEATURES = 1 << 12
+FEATURES = 1 << 14
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -58,19 +64,21 @@ def url_path(url: Column) -> Column:
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
     """(url, blocked 0 or 1): the made-up training table."""
-    rows = [
-        (f"https://{host}{path}", label)
-        for label, hosts in ((1.0, BLOCKED_HOSTS), (0.0, ALLOWED_HOSTS))
-        for host in hosts
-        for path in LABELLED_PATHS
-    ]
+    rows = []
+    for label, hosts in ((1.0, BLOCKED_HOSTS), (0.0, ALLOWED_HOSTS)):
+        for i, host in enumerate(hosts):
+            # Prefixes and endings are dealt alike to both kinds, so they tell nothing.
+            full = f"{PREFIXES[i % len(PREFIXES)]}{host}.{ENDINGS[i % len(ENDINGS)]}"
+            rows += [(f"https://{full}{path}", label) for path in PATHS]
+    for label, paths in ((1.0, BLOCKED_PATHS), (0.0, ALLOWED_PATHS)):
+        rows += [(f"https://{host}.example.net{path}", label) for host in ALLOWED_HOSTS[:12] for path in paths]
     values = ", ".join(f"('{url}', {label}D)" for url, label in rows)
     return spark.sql(f"SELECT * FROM VALUES {values} AS urls(url, blocked)")
 
 
 def _with_features(df: DataFrame) -> DataFrame:
-    """Adds ``_features``: counts of hashed n-grams of host and path, edges marked."""
-    text = F.concat(F.lit("^"), "host", F.lit(" "), "path", F.lit("$"))
+    """Adds ``_features``: hashed n-grams of host and path, edges marked, all numbers alike."""
+    text = F.regexp_replace(F.concat(F.lit("^"), "host", F.lit(" "), "path", F.lit("$")), "[0-9]+", "0")
     grams = F.concat(
         *(
             F.expr(

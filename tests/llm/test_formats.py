@@ -71,6 +71,25 @@ def test_url_rules_and_classifier(spark):
     assert (found[10].host, found[10].path) == ("y.net", "/http://z.com/de/")
 
 
+def test_urls_of_hosts_that_were_not_learnt(spark):
+    # Made-up hosts; none is in the training table.
+    blocked = ["casino-club", "www.ads-network", "m.cheap-tablets-pills", "track-clicks", "poker-bonus", "free-slots", "spam-mails"]
+    allowed = ["www.northwind", "m.thorne", "theresa", "blog.gardening", "physics", "tithonus", "townhall", "www.athletics"]
+    known = {r.url.split("/")[2] for r in url_filter.labelled_urls(spark).collect()}
+    hosts = [(f"{h}.example.{e}", h in blocked) for h in blocked + allowed for e in ("com", "net")]
+    assert not known & {h for h, _ in hosts}
+    rows = [(i, f"http://{host}/it/{number}") for i, (host, _) in enumerate(hosts) for number in (7, 12345, 990)]
+    found = url_filter.judge_urls(
+        spark.createDataFrame(rows, "page_id long, url string"), url_filter.labelled_urls(spark)
+    ).collect()
+    verdicts = defaultdict(set)
+    for r in found:
+        verdicts[r.page_id].add(r.verdict)
+    assert all(len(v) == 1 for v in verdicts.values()), "a number changed a verdict"
+    right = sum(verdicts[i] == {"block" if bad else "allow"} for i, (_, bad) in enumerate(hosts))
+    assert right >= 0.9 * len(hosts)
+
+
 def test_windows_give_every_turn_back_once(spark):
     # The chats are made up; some imitate the template's control strings.
     chance = random.Random(3)

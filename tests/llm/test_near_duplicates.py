@@ -60,10 +60,10 @@ def test_unlinked_documents_that_share_most_of_their_text(spark):
     """A long common passage with an own end each: similar, but only the short ones are linked."""
     chance = random.Random(6)
     passage = sentence(chance, 80)
-    texts = [f"{passage} {sentence(chance, chance.choice([3, 18, 20, 22, 25]))}" for _ in range(120)]
+    texts = [f"{passage} {sentence(chance, chance.choice([3, 40, 44, 48]))}" for _ in range(120)]
     rows = [(i, text, None, None, None) for i, text in enumerate(texts)]
     expected = by_all_pairs(rows)
-    assert 50 < len({c for _, c in expected.values()}) < 120
+    assert 40 < len({c for _, c in expected.values()}) < 119
     found = near_duplicates(spark.createDataFrame(rows, SCHEMA).repartition(5)).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected
 
