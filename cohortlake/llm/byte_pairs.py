@@ -32,7 +32,7 @@ VOCABULARY = "byte_bpe_50k.json"
 # How the vocabulary's texts are cut into words.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Letters and digits beyond this are not the same ones in every Unicode version.
-AGREED = "՗"
+AGREED = "\u0557"
 
 # Entries of a task's memory of words and of neighbouring tokens, and its longest word.
 REMEMBERED, REMEMBERED_LENGTH = 400_000, 48
