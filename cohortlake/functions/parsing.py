@@ -8,7 +8,8 @@ evaluated on the JVM inside generated code:
 
 * a number parses after trimming surrounding blanks, written in decimal
   notation or exactly ``NaN``, ``Infinity`` or ``-Infinity``;
-* an integer column needs a whole number within the type's range;
+* an integer column needs a whole number within the type's range, however it
+  is written (``12``, ``12.0``, ``1.2e1``);
 * a timestamp must be a valid ``yyyy-MM-dd HH:mm:ss`` and is read as UTC;
 * text is kept exactly as written;
 * anything else becomes NULL, never an error.
@@ -24,6 +25,8 @@ from pyspark.sql import types as T
 DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 # Whole numbers: optional sign and digits.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# Nothing but zeros before the exponent.
+ZERO_PATTERN = r"^[+-]?[0.]+([eE]|$)"
 # The only spelled-out floating-point values accepted, case-sensitive.
 SPECIAL_FLOATS = ("NaN", "Infinity", "-Infinity")
 # Layout of timestamps in the deliveries; they carry no zone and mean UTC.
@@ -43,7 +46,10 @@ def parse_text(text: Column, dtype: T.DataType) -> Column:
         return F.when(number, trimmed.try_cast(dtype))
     if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
         trimmed = F.trim(text)
-        return F.when(trimmed.rlike(INTEGER_PATTERN), trimmed.try_cast(dtype))
+        exact = trimmed.try_cast(T.DecimalType(38, 18))
+        # A result of 0 may be a fraction that is too small.
+        whole = trimmed.rlike(DECIMAL_PATTERN) & (exact == F.floor(exact)) & ((exact != 0) | trimmed.rlike(ZERO_PATTERN))
+        return F.when(trimmed.rlike(INTEGER_PATTERN), trimmed.try_cast(dtype)).when(whole, exact.try_cast(dtype))
     if isinstance(dtype, T.DecimalType):
         trimmed = F.trim(text)
         return F.when(trimmed.rlike(DECIMAL_PATTERN), trimmed.try_cast(dtype))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import math
 
 from hypothesis import given, settings
@@ -105,7 +106,10 @@ def test_parse_double(spark):
 
 def test_parse_integers(spark):
     assert _parsed(spark, [" 100000 ", "34.0", "-5", "2147483648", "x", ""], T.IntegerType()) == [
-        100000, None, -5, None, None, None,
+        100000, 34, -5, None, None, None,
+    ]
+    assert _parsed(spark, ["1.0423e+02", "1e5", "0.0", "1e-30", "12.5", "1e10"], T.IntegerType()) == [
+        None, 100000, 0, None, None, None,
     ]
     assert _parsed(spark, ["5000000009320", " 7 "], T.LongType()) == [5000000009320, 7]
 
@@ -171,9 +175,12 @@ def _python_number(text, integral, bits=64):
         return None
     t = text.strip(" ")
     if integral:
-        if not re.fullmatch(r"[+-]?[0-9]+", t):
+        if not re.fullmatch(r"[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?", t):
+            return None
+        exact = decimal.Decimal(t)
+        if exact and not -30 < exact.adjusted() < 30 or exact != exact.to_integral_value():
             return None
-        value = int(t)
+        value = int(exact)
         return value if -(2 ** (bits - 1)) <= value < 2 ** (bits - 1) else None
     if re.fullmatch(r"[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?", t) or t in ("NaN", "Infinity", "-Infinity"):
         return float(t)
