@@ -8,14 +8,21 @@ replacement is staged:
 
 1. the rows are written as a new table under a staging name, stored in a new
    subfolder of the table's location;
-2. the table properties are set on the staging table;
-3. the old table entry is dropped and the staging table renamed to it.
+2. the table properties are set on the staging table, and it can be checked;
+3. the table is pointed at the new subfolder by one ``SET LOCATION``, so
+   readers find the old rows or the new ones whenever a run is killed.
 
 A failed write therefore leaves the earlier table and its files untouched.
-Tables are external (their data lives at the given location), so dropping
-the old entry never deletes files another reader may still be scanning; a
-managed table found under the name is renamed aside rather than dropped.
-Step 3 is two catalog calls, so the swap assumes a single writer per table.
+Tables are external (their data lives at the given location), and no step
+deletes files that another reader may still be scanning.
+
+``SET LOCATION`` can't change a schema.  If that differs, or the table is not an
+external one of the same format, the old entry is renamed aside and the staging
+table takes its name.  Between these two renames there is no table of the name;
+a run killed there leaves the old one as ``<name>__previous``, and
+:func:`restore_interrupted` or the next replacement gives it its name back.  A
+managed table is kept under another name rather than dropped.  A table has a
+single writer at a time.
 """
 
 from __future__ import annotations
@@ -93,13 +100,45 @@ def _session_parts(name: str) -> list[str]:
     return parts[1:] if parts[0] == SESSION_CATALOG and len(parts) > 2 else parts
 
 
-def _data_folder(spark: SparkSession, name: str) -> str | None:
-    """Where an external table's data lies; None for other tables or none."""
+def _details(spark: SparkSession, name: str) -> dict[str, str]:
+    """The catalog's details of an external table; none for other tables or a missing one."""
     if not spark.catalog.tableExists(name) or spark.catalog.getTable(name).tableType.upper() != "EXTERNAL":
-        return None
+        return {}
     details = spark.sql(f"DESCRIBE TABLE EXTENDED {quote_identifier(name)}").collect()
     # The table's details follow its columns, which may have the same names.
-    return {r.col_name: r.data_type for r in details}["Location"].rstrip("/")
+    return {r.col_name: r.data_type for r in details}
+
+
+def _data_folder(spark: SparkSession, name: str) -> str | None:
+    """Where an external table's data lies; None for other tables or none."""
+    return _details(spark, name).get("Location", "").rstrip("/") or None
+
+
+def _stored_properties(spark: SparkSession, name: str) -> dict[str, str]:
+    return {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {quote_identifier(name)}").collect()}
+
+
+def _take_over(spark: SparkSession, parts: list[str], staging: str, properties: Mapping[str, str], token: str) -> None:
+    """Give the table ``parts`` the rows, schema and properties of the staged one."""
+    name, new = ".".join(parts), staging.replace("`", "")
+    old_details, new_details = _details(spark, name), _details(spark, new)
+    same = old_details and old_details.get("Provider") == new_details.get("Provider")
+    if not same or spark.table(quote_identifier(name)).schema != spark.table(staging).schema:
+        _swap_in(spark, parts, staging, token)
+        return
+    table = quote_identifier(name)
+    stale = ", ".join(_literal(k) for k in _stored_properties(spark, name) if k not in properties)
+    # Properties come first: with the old rows they say no more than that there is no earlier version.
+    if properties:
+        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({_properties_sql(properties)})")
+    if stale:
+        spark.sql(f"ALTER TABLE {table} UNSET TBLPROPERTIES IF EXISTS ({stale})")
+    spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(new_details['Location'])}")
+    spark.catalog.refreshTable(table)
+    try:
+        spark.sql(f"DROP TABLE IF EXISTS {staging}")
+    except Exception as error:
+        log.warning("the new rows of %s are still listed as %s too: %s", name, staging, error)
 
 
 def _swap_in(spark: SparkSession, parts: list[str], staging: str, token: str) -> None:
@@ -213,7 +252,7 @@ def replace_table(
         spark.sql(f"DROP TABLE IF EXISTS {staging}")
         raise
     try:
-        _swap_in(spark, parts, staging, token)
+        _take_over(spark, parts, staging, properties, token)
     except Exception as error:
         raise RuntimeError(
             f"{staging} could not take the place of {name}, which keeps its earlier rows; "
@@ -234,16 +273,16 @@ def restore_previous(
     """
     parts, token = _session_parts(name), uuid.uuid4().hex[:8]
     restore_interrupted(spark, ".".join(parts))
-    table = quote_identifier(".".join(parts))
-    found = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
-    if PREVIOUS not in found:
+    found = _stored_properties(spark, ".".join(parts))
+    # A replacement killed before its last step names the folder still in use.
+    if found.get(PREVIOUS) in (None, _data_folder(spark, ".".join(parts))):
         raise LookupError(f"{name} has no earlier version")
     staging = quote_identifier(".".join([*parts[:-1], f"{parts[-1]}__staging_{token}"]))
     schema = spark.read.parquet(found[PREVIOUS]).schema
     spark.catalog.createTable(staging, found[PREVIOUS], "parquet", schema)
     try:
         spark.sql(f"ALTER TABLE {staging} SET TBLPROPERTIES ({_properties_sql(properties)})")
-        _swap_in(spark, parts, staging, token)
+        _take_over(spark, parts, staging, properties, token)
     except Exception:
         spark.sql(f"DROP TABLE IF EXISTS {staging}")
         raise
