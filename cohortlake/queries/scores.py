@@ -59,7 +59,8 @@ def percentile_ranks(attempts: DataFrame, age: str = "age", score: str = "raw_sc
     """
     counted = (
         attempts.where(_finite(age) & _finite(score))
-        .groupBy((F.floor(F.col(age) / 10) * 10).cast("double").alias("age_from"), score)
+        # In doubles throughout: impossible ages can be far beyond any whole number type.
+        .groupBy((F.col(age).cast("double") - F.pmod(F.col(age).cast("double"), F.lit(10.0))).alias("age_from"), score)
         .agg(F.count("*").alias("attempts"))
     )
     group = Window.partitionBy("age_from")

@@ -44,14 +44,14 @@ EDGE_RECORDS = [
 
 # Expected cohort of EDGE_RECORDS: (user_id, int code, label).
 EDGE_COHORT = [
-    (1, 7, "Doctor of science"),
-    (1, 7, "Doctor of science"),
-    (2, 7, "Doctor of science"),
-    (3, 8, "Two-year course"),
-    (4, 99, "Not listed"),
+    (1, 7, "label 7"),
+    (1, 7, "label 7"),
+    (2, 7, "label 7"),
+    (3, 8, "label 8"),
+    (4, 99, "label 99"),
     (5, 9, None),
-    (6, 6, "Master"),
-    (7, 7, "Doctor of science"),
+    (6, 6, "label 6"),
+    (7, 7, "label 7"),
 ]
 
 LOOKUP_TYPES = T.StructType(
@@ -61,18 +61,8 @@ LOOKUP_TYPES = T.StructType(
     ]
 )
 
-# A made-up degree lookup: education codes and their labels.
-DEGREES = [
-    (1, "Left school early"),
-    (2, "School leaving certificate"),
-    (3, "Began a study course"),
-    (4, "Bachelor"),
-    (5, "Chartered profession"),
-    (6, "Master"),
-    (7, "Doctor of science"),
-    (8, "Two-year course"),
-    (99, "Not listed"),
-]
+# Labels of a few codes; code 9 has none.
+DEGREES = [(code, f"label {code}") for code in (6, 7, 8, 99)]
 
 EDGE_CSV_HEADER = "user_id,age,gender,education_level,country,raw_score,grand_index"
 

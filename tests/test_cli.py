@@ -54,7 +54,7 @@ def test_stream_step_available_now(spark, workdir):
     ])
     assert status == 0
     rows = spark.read.parquet(f"{workdir}/out").collect()
-    assert [(r.attempt_id, r.gender, r.degree_description) for r in rows] == [(11, "Female", "Doctor of science")]
+    assert [(r.attempt_id, r.gender, r.degree_description) for r in rows] == [(11, "Female", "label 7")]
 
 
 def test_program_exit_status(workdir):

@@ -53,7 +53,7 @@ def test_duplicate_lookup_key_multiplies_rows(spark):
     rows = build_cohort(records, lookup).collect()
     assert len(rows) == 8 + 4
     labels = sorted(r.degree_description for r in rows if r.user_id == 1)
-    assert labels == ["Doctor of science", "Doctor of science", "Doctorate", "Doctorate"]
+    assert labels == ["Doctorate", "Doctorate", "label 7", "label 7"]
     dupes = duplicate_keys(lookup, "education_level").collect()
     assert [(r.education_level, r.copies) for r in dupes] == [(7, 2)]
 
@@ -89,7 +89,7 @@ def test_nan_and_out_of_range_codes_keep_the_row(spark):
     records, lookup = _frames(spark, records=extra)
     rows = {r.user_id: r for r in build_cohort(records, lookup).collect()}
     assert sorted(rows) == [20, 21, 22, 23, 24]
-    assert math.isnan(rows[20].age) and rows[20].degree_description == "Doctor of science"
+    assert math.isnan(rows[20].age) and rows[20].degree_description == "label 7"
     for user in (21, 22, 23):
         assert rows[user].education_level is None and rows[user].degree_description is None
 
@@ -106,8 +106,8 @@ def test_code_counts_group_nulls(spark):
     counts = code_counts(build_cohort(records, lookup), "education_level", "degree_description")
     got = sorted(((r.education_level, r.degree_description, r.row_count) for r in counts.collect()),
                  key=repr)
-    assert got == sorted([(7, "Doctor of science", 4), (8, "Two-year course", 1), (99, "Not listed", 1),
-                          (9, None, 1), (6, "Master", 1)], key=repr)
+    assert got == sorted([(7, "label 7", 4), (8, "label 8", 1), (99, "label 99", 1),
+                          (9, None, 1), (6, "label 6", 1)], key=repr)
 
 
 def test_unique_lookup_keeps_every_record(spark, data_root):
@@ -136,7 +136,7 @@ def test_stage_rows_counts_each_frame(spark):
     frames = {"raw": records, "lookup": lookup, "filtered": kept,
               "joined": build_cohort(records, lookup), "empty": records.limit(0)}
     got = {r.stage: r.row_count for r in stage_rows(frames).collect()}
-    assert got == {"raw": 19, "lookup": 9, "filtered": 8, "joined": 8, "empty": 0}
+    assert got == {"raw": 19, "lookup": 4, "filtered": 8, "joined": 8, "empty": 0}
 
 
 def test_enrich_on_two_key_columns(spark):

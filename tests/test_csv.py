@@ -178,7 +178,7 @@ def test_unnamed_first_column_passes_through(spark, workdir):
     assert facts.columns[0] == "_c0"
     result = build_cohort(facts, spark.createDataFrame(DEGREES, LOOKUP_TYPES))
     assert result.columns[:2] == ["education_level", "_c0"]
-    assert [(r._c0, r.degree_description) for r in result.collect()] == [("x", "Doctor of science")]
+    assert [(r._c0, r.degree_description) for r in result.collect()] == [("x", "label 7")]
 
 
 def test_resent_header_line_is_a_row(spark, workdir):

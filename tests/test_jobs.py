@@ -39,7 +39,7 @@ def _etl(spark, folder, out, facts_text=None, fact_schema=EDGE_SCHEMA_DECLARED):
 
 def test_etl_counts_and_output(spark, workdir):
     result = _etl(spark, workdir, f"{workdir}/out")
-    assert (result.raw_rows, result.lookup_rows, result.filtered_rows, result.final_rows) == (19, 9, 8, 8)
+    assert (result.raw_rows, result.lookup_rows, result.filtered_rows, result.final_rows) == (19, 4, 8, 8)
     out = spark.read.parquet(f"{workdir}/out")
     assert out.count() == 8
     assert out.columns[0] == "education_level" and out.columns[-1] == "degree_description"
@@ -76,7 +76,7 @@ def test_stage_counts(spark, workdir):
     records = spark.createDataFrame(EDGE_RECORDS, RECORD_TYPES)
     lookup = spark.createDataFrame(DEGREES + [(7, "Doctorate")], LOOKUP_TYPES)
     counts = {r.stage: r.row_count for r in stage_counts(records, lookup, f"{workdir}/s").collect()}
-    assert counts == {"raw": 19, "lookup": 10, "filtered": 8, "joined": 12, "read_back": 12}
+    assert counts == {"raw": 19, "lookup": 5, "filtered": 8, "joined": 12, "read_back": 12}
 
 
 def test_stage_counts_on_empty_input(spark, workdir):

@@ -37,6 +37,11 @@ def test_percentiles_within_age_groups(spark):
     assert sorted(tuple(r) for r in found) == [(-10.0, 5.0, 1, 50.0), (30.0, 1.0, 2, 25.0), (30.0, 2.0, 1, 62.5), (30.0, 3.0, 1, 87.5)]
 
 
+def test_impossible_ages_count(spark):
+    found = percentile_ranks(spark.createDataFrame([(1e19, 1.0), (-1e300, 2.0), (-0.5, 3.0)], "age double, raw_score double"))
+    assert sorted((r.age_from, r.percentile) for r in found.collect()) == [(-1e300, 50.0), (-10.0, 50.0), (1e19, 50.0)]
+
+
 def test_gain_orders_equal_times_by_attempt(spark):
     rows = [(1, 5, 10.0, 2), (1, 5, 20.0, 1), (1, 9, None, 3), (2, 1, 1.0, 4), (None, 1, 1.0, 5), (None, 2, 1.0, 6)]
     df = spark.createDataFrame(rows, "user_id int, t long, raw_score double, attempt_id long")
