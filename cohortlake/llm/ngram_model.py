@@ -47,9 +47,13 @@ MERGED_CONTEXTS = 1 << 16
 _END = np.frombuffer(hashlib.blake2b(b"\n", digest_size=8).digest(), np.uint64)[0]
 
 
+# Bytes of text whose tokens are looked up together, about: enough for many in each range.
+LOOKUP_BYTES = 2 << 20
+
+
 def _tokens(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """(document row, token hash) of blocks of texts: the words, then an end, of each."""
-    for first, offsets, data in text_blocks(texts):
+    for first, offsets, data in text_blocks(texts, LOOKUP_BYTES):
         words = scan(LOWER[data], offsets)
         n = len(offsets) - 1
         ends = np.searchsorted(words.doc, np.arange(n), "right")
@@ -273,6 +277,17 @@ def _mapped(folder: str, name: str) -> np.ndarray:
         return np.load(copy.name, mmap_mode="r")
 
 
+def _by_range(keys: np.ndarray, firsts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """(range, places of its keys) for ranges that begin at ``firsts``; smaller keys are left out.
+
+    The places follow the keys' order, so lookups touch a file from front to back.
+    """
+    order = np.argsort(keys)
+    cuts = np.append(np.searchsorted(keys[order], firsts), len(keys))
+    for k in np.flatnonzero(np.diff(cuts)).tolist():
+        yield k, order[cuts[k] : cuts[k + 1]]
+
+
 class Words:
     """Level one: ids and counts of words."""
 
@@ -287,9 +302,7 @@ class Words:
     def ids(self, hashes: np.ndarray) -> np.ndarray:
         """Each token's id, -1 for one that the training texts lack."""
         out = np.full(len(hashes), -1, np.int64)
-        part = np.searchsorted(self.firsts, hashes, "right") - 1
-        for k in np.unique(part[part >= 0]):
-            mine = np.flatnonzero(part == k)
+        for k, mine in _by_range(hashes, self.firsts):
             known = self.hash_parts[k]
             at = np.minimum(np.searchsorted(known, hashes[mine]), len(known) - 1)
             out[mine] = np.where(known[at] == hashes[mine], self.offsets[k] + at, -1)
@@ -297,9 +310,7 @@ class Words:
 
     def counts(self, ids: np.ndarray) -> np.ndarray:
         out = np.zeros(len(ids), np.int64)
-        part = np.searchsorted(self.offsets, ids, "right") - 1
-        for k in np.unique(part[ids >= 0]):
-            mine = np.flatnonzero((part == k) & (ids >= 0))
+        for k, mine in _by_range(ids, self.offsets[:-1]):
             out[mine] = self.count_parts[k][ids[mine] - self.offsets[k]]
         return out
 
@@ -344,11 +355,9 @@ class Pairs:
     def places(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
         """Each pair's place in the level, -1 for unseen pairs."""
         out = np.full(len(word), -1, np.int64)
-        part = np.searchsorted(self.firsts, context << 32 | word, "right") - 1
-        part[(context < 0) | (word < 0)] = -1
-        for k in np.unique(part[part >= 0]):
+        keys = np.where((context < 0) | (word < 0), -1, context << 32 | word)
+        for k, mine in _by_range(keys, self.firsts):
             low, rises, successors, _ = self.parts[k]
-            mine = np.flatnonzero(part == k)
             own = context[mine] - (self.firsts[k] >> 32)
             inside = own < len(low) - 1
             mine, own = mine[inside], own[inside]
@@ -359,9 +368,7 @@ class Pairs:
     def log_chances(self, places: np.ndarray) -> np.ndarray:
         """log10 of each pair's smoothed probability; NaN for unseen pairs."""
         out = np.full(len(places), np.nan)
-        part = np.searchsorted(self.offsets, places, "right") - 1
-        for k in np.unique(part[places >= 0]):
-            mine = np.flatnonzero((part == k) & (places >= 0))
+        for k, mine in _by_range(places, self.offsets[:-1]):
             out[mine] = self.parts[k][3][places[mine] - self.offsets[k]] * -STEP
         return out
 
@@ -384,11 +391,8 @@ class Triples:
     def log_chances(self, context: np.ndarray, word: np.ndarray, shorter: np.ndarray) -> np.ndarray:
         """log10 of each word's probability after a pair, given that after the pair's last word alone."""
         out = shorter.copy()
-        part = np.searchsorted(self.firsts, context, "right") - 1
-        part[context < 0] = -1
-        for k in np.unique(part[part >= 0]):
+        for k, mine in _by_range(context, self.firsts):
             low, rises, successors, shares, rests = self.parts[k]
-            mine = np.flatnonzero(part == k)
             own = context[mine] - self.firsts[k]
             inside = own < len(rests)
             mine, own = mine[inside], own[inside]
