@@ -48,6 +48,12 @@ def greater_than(
     return value.isNotNull() & ((value > F.lit(bound)) | F.isnan(value))
 
 
+def is_finite(column: str | Column) -> Column:
+    """True for numbers, false for NULL, NaN and infinities."""
+    value = _as_column(column)
+    return value.isNotNull() & ~F.isnan(value) & (F.abs(value) != float("inf"))
+
+
 def all_of(predicates: list[Column] | tuple[Column, ...]) -> Column:
     """Conjunction of the predicates; NULL in any of them drops the row."""
     if not predicates:

@@ -14,6 +14,7 @@ from cohortlake.operators.checks import (
 )
 from cohortlake.operators.columns import filter_all, project, rename_columns, replace_columns
 from cohortlake.operators.joins import enrich, has_at_most
+from cohortlake.operators.running import running_counts
 
 __all__ = [
     "cast_rejects",
@@ -30,6 +31,7 @@ __all__ = [
     "rename_columns",
     "replace_columns",
     "row_count",
+    "running_counts",
     "stage_rows",
     "stage_table",
 ]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortlake.functions.predicates import all_of
+from cohortlake.functions.predicates import all_of, is_finite
 from cohortlake.plans.cohort import attach_labels, select_cohort, shape_cohort
 from cohortlake.plans.spec import COHORT, CohortSpec
 from cohortlake.queries.tables import LOOKUP, RECORDS, load
@@ -46,9 +46,11 @@ def filter_funnel(records: DataFrame, spec: CohortSpec = COHORT) -> DataFrame:
     return records.agg(F.array(*counts).alias("steps")).select(F.inline("steps"))
 
 
-def _finite(column: str) -> F.Column:
-    value = F.col(column)
-    return value.isNotNull() & ~F.isnan(value) & (F.abs(value) != float("inf"))
+def age_group(age: str) -> F.Column:
+    """Lower end of the ten-year age group."""
+    # In doubles throughout: impossible ages can be far beyond any whole number type.
+    years = F.col(age).cast("double")
+    return years - F.pmod(years, F.lit(10.0))
 
 
 def percentile_ranks(attempts: DataFrame, age: str = "age", score: str = "raw_score") -> DataFrame:
@@ -58,9 +60,8 @@ def percentile_ranks(attempts: DataFrame, age: str = "age", score: str = "raw_sc
     attempts, so a large age group is never sorted in one task.
     """
     counted = (
-        attempts.where(_finite(age) & _finite(score))
-        # In doubles throughout: impossible ages can be far beyond any whole number type.
-        .groupBy((F.col(age).cast("double") - F.pmod(F.col(age).cast("double"), F.lit(10.0))).alias("age_from"), score)
+        attempts.where(is_finite(age) & is_finite(score))
+        .groupBy(age_group(age).alias("age_from"), score)
         .agg(F.count("*").alias("attempts"))
     )
     group = Window.partitionBy("age_from")
@@ -78,7 +79,7 @@ def first_to_last_gain(attempts: DataFrame) -> DataFrame:
     """
     order = F.struct("taken_at", "attempt_id")
     return (
-        attempts.where(F.col("user_id").isNotNull() & F.col("taken_at").isNotNull() & _finite("raw_score"))
+        attempts.where(F.col("user_id").isNotNull() & F.col("taken_at").isNotNull() & is_finite("raw_score"))
         .groupBy("user_id")
         .agg(
             F.count("*").alias("attempts"),
