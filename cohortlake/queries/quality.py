@@ -7,23 +7,15 @@ each task and never reaches one task whole.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlake.functions.dates import MICROS_PER_DAY, utc_date
 from cohortlake.operators.checks import duplicate_keys
 from cohortlake.plans.cohort import build_cohort
 from cohortlake.plans.spec import COHORT
 from cohortlake.queries.tables import LOOKUP, RECORDS, SNAPSHOT, load
 
-MICROS_PER_DAY = 86_400_000_000
-
-
-def utc_date(ts: str | Column) -> Column:
-    """The UTC calendar date of a timestamp, whatever the session time zone."""
-    micros = F.unix_micros(F.col(ts) if isinstance(ts, str) else ts)
-    day = F.lit(MICROS_PER_DAY)
-    return F.date_from_unix_date(F.call_function("div", micros - F.pmod(micros, day), day).cast("int"))
-
 
 def arrival_delays(records: DataFrame, taken: str, received: str) -> DataFrame:
     """Rows per UTC date taken, how many were stored more than a day later,

@@ -86,12 +86,14 @@ def _uses_session_catalog(spark: SparkSession, name: str) -> bool:
     return parts[0] == SESSION_CATALOG
 
 
-def _literal(text: object) -> str:
+def text_literal(text: object) -> str:
+    """A text as a SQL literal."""
     return "'" + str(text).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _properties_sql(properties: Mapping[str, str]) -> str:
-    return ", ".join(f"{_literal(k)} = {_literal(v)}" for k, v in properties.items())
+def properties_sql(properties: Mapping[str, str]) -> str:
+    """Table properties as SQL writes them between brackets."""
+    return ", ".join(f"{text_literal(k)} = {text_literal(v)}" for k, v in properties.items())
 
 
 def _session_parts(name: str) -> list[str]:
@@ -114,7 +116,8 @@ def _data_folder(spark: SparkSession, name: str) -> str | None:
     return _details(spark, name).get("Location", "").rstrip("/") or None
 
 
-def _stored_properties(spark: SparkSession, name: str) -> dict[str, str]:
+def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
+    """The properties stored with a table."""
     return {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {quote_identifier(name)}").collect()}
 
 
@@ -127,13 +130,13 @@ def _take_over(spark: SparkSession, parts: list[str], staging: str, properties:
         _swap_in(spark, parts, staging, token)
         return
     table = quote_identifier(name)
-    stale = ", ".join(_literal(k) for k in _stored_properties(spark, name) if k not in properties)
+    stale = ", ".join(text_literal(k) for k in table_properties(spark, name) if k not in properties)
     # Properties come first: with the old rows they say no more than that there is no earlier version.
     if properties:
-        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({_properties_sql(properties)})")
+        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({properties_sql(properties)})")
     if stale:
         spark.sql(f"ALTER TABLE {table} UNSET TBLPROPERTIES IF EXISTS ({stale})")
-    spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(new_details['Location'])}")
+    spark.sql(f"ALTER TABLE {table} SET LOCATION {text_literal(new_details['Location'])}")
     spark.catalog.refreshTable(table)
     try:
         spark.sql(f"DROP TABLE IF EXISTS {staging}")
@@ -219,8 +222,8 @@ def replace_table(
         try:
             spark.sql(
                 f"CREATE OR REPLACE TABLE {quote_identifier(name)} USING {provider} "
-                f"LOCATION {_literal(location)} "
-                f"TBLPROPERTIES ({_properties_sql(properties)}) "
+                f"LOCATION {text_literal(location)} "
+                f"TBLPROPERTIES ({properties_sql(properties)}) "
                 f"AS SELECT * FROM {source}"
             )
         finally:
@@ -245,7 +248,7 @@ def replace_table(
     )
     try:
         if properties:
-            spark.sql(f"ALTER TABLE {staging} SET TBLPROPERTIES ({_properties_sql(properties)})")
+            spark.sql(f"ALTER TABLE {staging} SET TBLPROPERTIES ({properties_sql(properties)})")
         if check is not None:
             check(spark.table(staging))
     except Exception:
@@ -273,7 +276,7 @@ def restore_previous(
     """
     parts, token = _session_parts(name), uuid.uuid4().hex[:8]
     restore_interrupted(spark, ".".join(parts))
-    found = _stored_properties(spark, ".".join(parts))
+    found = table_properties(spark, ".".join(parts))
     # A replacement killed before its last step names the folder still in use.
     if found.get(PREVIOUS) in (None, _data_folder(spark, ".".join(parts))):
         raise LookupError(f"{name} has no earlier version")
@@ -281,7 +284,7 @@ def restore_previous(
     schema = spark.read.parquet(found[PREVIOUS]).schema
     spark.catalog.createTable(staging, found[PREVIOUS], "parquet", schema)
     try:
-        spark.sql(f"ALTER TABLE {staging} SET TBLPROPERTIES ({_properties_sql(properties)})")
+        spark.sql(f"ALTER TABLE {staging} SET TBLPROPERTIES ({properties_sql(properties)})")
         _take_over(spark, parts, staging, properties, token)
     except Exception:
         spark.sql(f"DROP TABLE IF EXISTS {staging}")

@@ -6,7 +6,8 @@ import datetime as dt
 from collections import Counter
 
 from cohortlake.operators.checks import duplicate_keys
-from cohortlake.queries.quality import arrival_delays, utc_date
+from cohortlake.functions.dates import utc_date
+from cohortlake.queries.quality import arrival_delays
 
 UTC = dt.timezone.utc
 
