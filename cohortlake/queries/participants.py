@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from cohortlake.functions.casts import to_int_key
 from cohortlake.functions.predicates import is_finite
+from cohortlake.operators.matching import nearest_pairs
 from cohortlake.queries.scores import age_group
 from cohortlake.queries.tables import RECORDS, load
+from cohortlake.session import checkpoint_root
 
 SECRET_SETTING = "cohortlake.extract.secret"
 MICROS_PER_MINUTE = 60_000_000
@@ -111,6 +113,45 @@ def anonymous_extract(attempts: DataFrame, secret: str, smallest_group: int = 10
     return shown.join(common, same, "left_semi")
 
 
+def compare_devices(attempts: DataFrame, age_within: float = 1.0) -> DataFrame:
+    """Scores of mobile and desktop participants, paired by gender, country, education code and age.
+
+    Each participant counts with the first attempt that has a time and a
+    finite score.  Copies of an attempt change nothing.
+    """
+    traits = ("age", "gender", "country", "education_level", "device", "raw_score")
+    first = (
+        attempts.where(F.col("user_id").isNotNull() & F.col("taken_at").isNotNull() & is_finite("raw_score"))
+        .groupBy("user_id")
+        .agg(F.min_by(F.struct(*traits), F.struct("taken_at", "attempt_id")).alias("first"))
+        .select("user_id", "first.*")
+        .withColumn("education_level", to_int_key("education_level"))
+    )
+    compared = first.where(F.col("device").isin("mobile", "desktop") & is_finite("age")).dropna(
+        subset=["gender", "country", "education_level"]
+    )
+    checkpoint_root(attempts.sparkSession)
+    compared = compared.checkpoint()
+    people = compared.select(
+        F.col("user_id").cast("long").alias("id"), (F.col("device") == "mobile").alias("is_left"),
+        F.col("age").cast("double").alias("value"), "gender", "country", "education_level",
+    )
+    pairs = nearest_pairs(people, ["gender", "country", "education_level"], age_within)
+
+    def side(name: str, key: str) -> DataFrame:
+        return compared.select(
+            F.col("user_id").cast("long").alias(key), F.col("user_id").alias(f"{name}_user_id"),
+            F.col("age").alias(f"{name}_age"), F.col("raw_score").alias(f"{name}_score"),
+        )
+
+    return pairs.join(side("mobile", "left_id"), "left_id").join(side("desktop", "right_id"), "right_id").select(
+        "mobile_user_id",
+        "desktop_user_id",
+        F.abs(F.col("mobile_age") - F.col("desktop_age")).alias("age_difference"),
+        (F.col("mobile_score") - F.col("desktop_score")).alias("score_difference"),
+    )
+
+
 def attempt_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of attempts that one account made in quick succession."""
     records = load(spark, tables_dir, RECORDS).select("attempt_id", "user_id", "taken_at")
@@ -125,3 +166,8 @@ def research_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     secret = spark.conf.get(SECRET_SETTING, None) or secrets.token_hex(32)
     return anonymous_extract(load(spark, tables_dir, RECORDS).dropDuplicates(["attempt_id"]), secret)
+
+
+def matched_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score differences between like participants on mobile and desktop devices."""
+    return compare_devices(load(spark, tables_dir, RECORDS))
