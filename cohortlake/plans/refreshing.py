@@ -65,7 +65,7 @@ def refresh_cohort(
 
     The table has the cohort's columns, ``run`` (the refresh that wrote the row)
     and ``test_date``, by which it is partitioned.  Rewritten dates are stored in
-    new folders below ``location`` and then taken over one by one; all other
+    new folders below ``location`` and then taken over date by date; all other
     dates keep their files.  A failed run therefore leaves a readable table in
     which each date is wholly old or wholly new, and the next run does the same
     dates again.  Without new records nothing changes.
@@ -102,14 +102,22 @@ def refresh_cohort(
     filled = {r.day for r in written.collect()}
 
     target = quote_identifier(table)
+    listed = {r.partition for r in spark.sql(f"SHOW PARTITIONS {target}").collect()}
+    added, emptied = [], []
     for date in dates:
         part = f"PARTITION ({DATE} = " + ("NULL)" if date.day is None else f"DATE '{date.name}')")
+        stored = f"{DATE}={date.name or '__HIVE_DEFAULT_PARTITION__'}"
+        place = text_literal(f"{folder}/{stored}")
         if date.day not in filled:
-            spark.sql(f"ALTER TABLE {target} DROP IF EXISTS {part}")
-            continue
-        stored = text_literal(f"{folder}/{DATE}={date.name or '__HIVE_DEFAULT_PARTITION__'}")
-        spark.sql(f"ALTER TABLE {target} ADD IF NOT EXISTS {part} LOCATION {stored}")
-        spark.sql(f"ALTER TABLE {target} {part} SET LOCATION {stored}")
+            emptied.append(part)
+        elif stored in listed:
+            spark.sql(f"ALTER TABLE {target} {part} SET LOCATION {place}")
+        else:
+            added.append(f"{part} LOCATION {place}")
+    if added:
+        spark.sql(f"ALTER TABLE {target} ADD IF NOT EXISTS {' '.join(added)}")
+    if emptied:
+        spark.sql(f"ALTER TABLE {target} DROP IF EXISTS {', '.join(emptied)}")
     state = {LAST_RUN: str(run)}
     if newest := max((d.newest for d in dates if d.newest is not None), default=None):
         state[RECEIVED_UNTIL] = str(newest)
