@@ -19,48 +19,31 @@ MICROS_PER_MINUTE = 60_000_000
 TRAITS = ("age_from", "gender", "country", "education_level")
 
 
-def _joined_runs(runs: DataFrame, keys: list[str], gap: int) -> DataFrame:
-    """Runs (first, last, attempts) of the same ``keys``, joined where at most ``gap`` lies between them."""
-    order = Window.partitionBy(*keys).orderBy("first", "last")
-    starts = F.coalesce(F.col("first") - F.lag("last").over(order) > gap, F.lit(True))
-    return (
-        runs.withColumn("_starts", starts)
-        .withColumn("_run", F.count_if("_starts").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(*keys, "_run")
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("attempts").alias("attempts"))
-    )
-
-
 def bursts(attempts: DataFrame, gap_minutes: int = 30, user: str = "user_id", taken: str = "taken_at") -> DataFrame:
     """Runs of two or more attempts of a participant, each at most ``gap_minutes`` after the one before.
 
-    Runs are first found within each hour.  Only the first and last run of an
-    hour can continue in another one, so an account with very many attempts
-    needs no more than two rows an hour to join them.
+    Time is cut into pieces as long as the gap.  Attempts in one piece always
+    belong together, so they are counted first, and an account with very many
+    attempts needs no more than one row a piece to join them.
     """
     gap = gap_minutes * MICROS_PER_MINUTE
-    hour = F.lit(60 * MICROS_PER_MINUTE)
-    times = attempts.where(F.col(user).isNotNull() & F.col(taken).isNotNull()).select(
-        user, F.unix_micros(taken).alias("first")
-    )
-    hourly = _joined_runs(
-        times.groupBy(user, "first")
-        .agg(F.count("*").alias("attempts"))
-        .withColumn("last", F.col("first"))
-        .withColumn("_hour", F.col("first") - F.pmod("first", hour)),
-        [user, "_hour"],
-        gap,
+    pieces = (
+        attempts.where(F.col(user).isNotNull() & F.col(taken).isNotNull())
+        .select(user, F.unix_micros(taken).alias("time"))
+        .groupBy(user, (F.col("time") - F.pmod("time", F.lit(max(gap, 1)))).alias("_piece"))
+        .agg(F.min("time").alias("first"), F.max("time").alias("last"), F.count("*").alias("attempts"))
     )
-    runs_of_hour = Window.partitionBy(user, "_hour")
-    inner = (F.col("_run") > 1) & (F.col("_run") < F.max("_run").over(runs_of_hour))
-    hourly = hourly.withColumn("_inner", inner)
-    columns = [user, "first", "last", "attempts"]
-    across = _joined_runs(hourly.where(~F.col("_inner")).select(*columns), [user], gap)
+    order = Window.partitionBy(user).orderBy("first")
+    starts = F.coalesce(F.col("first") - F.lag("last").over(order) > gap, F.lit(True))
+    ends = F.coalesce(F.lead("first").over(order) - F.col("last") > gap, F.lit(True))
     return (
-        hourly.where("_inner")
-        .select(*columns)
-        .unionByName(across.select(*columns))
-        .where("attempts > 1")
+        pieces.withColumn("_starts", starts)
+        .withColumn("_ends", ends)
+        # Most attempts stand alone and need no place among the runs.
+        .where(~(F.col("_starts") & F.col("_ends") & (F.col("attempts") == 1)))
+        .withColumn("_run", F.count_if("_starts").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy(user, "_run")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("attempts").alias("attempts"))
         .select(
             user,
             F.timestamp_micros("first").alias("started_at"),

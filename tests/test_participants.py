@@ -29,6 +29,12 @@ def test_bursts_equal_a_plain_loop(spark):
     assert sorted(tuple(r) for r in found.collect()) == sorted(expected)
 
 
+def test_bursts_sort_the_attempts_once(spark):
+    df = spark.range(100).selectExpr("CAST(id % 7 AS int) AS user_id", "timestamp_seconds(id * 900) AS taken_at")
+    plan = bursts(df)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1
+
+
 COLUMNS = (
     "attempt_id long, user_id int, age double, gender string, country string, education_level double, "
     "raw_score double, grand_index double, form string, notes string"
