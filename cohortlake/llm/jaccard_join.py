@@ -25,6 +25,7 @@ gathered in one task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial, reduce
 
@@ -80,6 +81,21 @@ def _per_text(totals: np.ufunc, values: np.ndarray, cuts: np.ndarray) -> np.ndar
     return totals.reduceat(values, cuts[:-1][cuts[1:] > cuts[:-1]])
 
 
+def repeated(blocks: list[np.ndarray], least: int) -> tuple[np.ndarray, np.ndarray]:
+    """The values that occur ``least`` times or more in all blocks together, and how often.
+
+    ``blocks`` is emptied, so that besides the sorted values no copy is held.
+    """
+    values = np.concatenate([np.empty(0, np.uint64), *blocks])
+    blocks.clear()
+    values.sort()
+    starts = values[: max(len(values) - least + 1, 0)] == values[least - 1 :]
+    starts[1:] &= values[1 : len(starts)] != values[: max(len(starts) - 1, 0)]
+    at = np.flatnonzero(starts)
+    found = values[at]
+    return found, np.searchsorted(values, found, "right") - at
+
+
 def _profiles(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     """Per document: its set's size, signature and smallest shingles; per batch: frequent shingles."""
     for batch in batches:
@@ -96,8 +112,7 @@ def _profiles(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Reco
                     lows[-1][size > 0, k] = _per_text(np.minimum, mix(shingles, 21 + k), cuts)
                 sets.append(shingles)
         n = batch.num_rows
-        values, times = np.unique(np.concatenate([np.empty(0, np.uint64), *sets]), return_counts=True)
-        keep = times >= max(3, FREQUENT_SHARE * n)
+        frequent, times = repeated(sets, max(3, math.ceil(FREQUENT_SHARE * n)))
 
         def lists(blocks: list[np.ndarray], width: int) -> pa.Array:
             flat = np.concatenate([np.empty((0, width), np.uint64), *blocks]).view(np.int64).ravel()
@@ -113,8 +128,8 @@ def _profiles(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Reco
                 pa.array(np.concatenate([*sizes, [0]]), pa.int64()),
                 lists(sums, 2),
                 lists(lows, ORDERS),
-                last(values[keep]),
-                last(times[keep]),
+                last(frequent),
+                last(times),
             ],
             ["doc_id", "n_shingles", "signature", "lows", "frequent", "counts"],
         )

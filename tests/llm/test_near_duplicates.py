@@ -1,10 +1,12 @@
 import random
 import re
+import tracemalloc
 
+import numpy as np
 import pytest
 
 from cohortlake.llm.components import connected_components
-from cohortlake.llm.jaccard_join import near_duplicates, one_of_each_class
+from cohortlake.llm.jaccard_join import near_duplicates, one_of_each_class, repeated
 
 from .corpus import CLASHING, SCHEMA, documents, sentence, with_clashes
 
@@ -85,3 +87,19 @@ def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(50)] + [(100, 101), (101, 100), (7, None), (5, 5)]
     found = {r.doc_id: r.component_id for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {**{i: 0 for i in range(51)}, 100: 100, 101: 100}
+
+
+def test_repeated_values_are_counted_in_little_memory():
+    rng = np.random.default_rng(3)
+    for n, least in ((0, 3), (2, 3), (3, 3), (500, 1), (500, 3), (500, 9)):
+        blocks = np.array_split(rng.integers(0, 90, n).astype(np.uint64), 4)
+        values, times = np.unique(np.concatenate(blocks), return_counts=True)
+        found, counts = repeated(blocks, least)
+        assert found.tolist() == values[times >= least].tolist() and counts.tolist() == times[times >= least].tolist()
+    tracemalloc.start()
+    try:
+        blocks = [rng.integers(0, 1 << 60, 1 << 17).astype(np.uint64) for _ in range(8)]
+        repeated(blocks, 3)
+        assert tracemalloc.get_traced_memory()[1] < 2.5 * 8 * (1 << 20)
+    finally:
+        tracemalloc.stop()
