@@ -20,10 +20,12 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written once to the shared scratch folder and read back.
 
     Later steps start from the written rows, so a lost executor never causes
-    the steps before to be repeated.
+    the steps before to be repeated.  Whole texts are stored this way and stay
+    until the scratch folder is cleared, so they are written with Zstandard,
+    which packs text much tighter than Spark's default.
     """
     path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
