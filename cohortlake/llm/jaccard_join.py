@@ -10,14 +10,15 @@ chance.  The join works on groups of similar documents, not on pairs:
    least half like it, linked to it or not.
 3. Every set has few shingles, its rarest, of which it must share one with
    any set that it links to.  Those of a group together are the group's token
-   union, one column of a token-group matrix.  For a document and a group of
+   union, one row of a token-group matrix.  For a document and a group of
    others, the matrix gives an upper bound of the overlap.  Only groups that
-   can reach the needed overlap are opened.
+   can reach the needed overlap are opened.  Shingles that lie in the same
+   groups, as far as the first and the last one tell, are one column.
 4. What an opened group has in common is its core.  Inside a group, and for
    documents from outside, the core shows which members are worth comparing.
 
 Because unlinked texts with a long common passage lie in one group, the matrix
-has one row for each of its shingles, not one for each document.  All steps
+has one row for all of them, not one for each document.  All steps
 compare two documents at a time in a stream sorted by document, and blocks
 split the comparisons of a document that many others resemble, so no group is
 gathered in one task.
@@ -31,7 +32,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlake.llm.components import connected_components
@@ -343,43 +344,80 @@ def _opened_groups(
     )
     shared = stored(
         rare.groupBy("shingle")
-        .agg(F.min("group_id").alias("low"), F.max("group_id").alias("high"))
-        .where("low <> high")
-        .select("shingle"),
+        .agg(F.min("group_id").alias("first"), F.max("group_id").alias("last"))
+        .where("first <> last"),
         "shared",
     )
     likely, _ = split_by_keys(rare, shared, "shingle")
-    tokens = stored(likely.join(shared, "shingle"), "tokens")
-
-    matrix = tokens.groupBy("shingle", F.col("group_id").alias("other")).agg(
-        F.min("size").alias("least"), F.max("size").alias("most")
-    )
+    tokens = stored(_columns(likely.join(shared, "shingle")), "tokens")
     overlaps = (
-        tokens.join(matrix, "shingle")
-        .where(f"group_id > other AND {percent} * least <= 100 * size AND 100 * most >= {percent} * size")
+        _overlaps(tokens, percent)
         .groupBy("doc_id", "size", "other")
         .agg(
-            F.count("*").alias("common"),
+            F.sum("common").alias("common"),
             F.min("place").alias("place"),
             F.min("least").alias("least"),
             F.max("most").alias("most"),
         )
     )
-    # The rare shingles of two sets hold all their common shingles up to where
-    # the first of the two lists ends, and a list leaves out less than the
-    # given percentage of its set.  Shingles before the first common one are
-    # common to neither.  Both bounds are taken for the size that suits best.
-    needed = f"{percent} * (size + %s) / {100 + percent}"
-    share = percent / 100
-    return overlaps.withColumn("low", F.expr(f"greatest(least, {share} * size)")).withColumn(
-        "high", F.expr(f"least(most, size / {share})")
-    ).where(
-        f"""size - place + 1e-6 >= {needed % "low"} AND (
-            (low <= size AND common + {share} * size + 1e-6 >= {needed % "low"})
-            OR (high >= size AND common + {share} * high + 1e-6 >= {needed % "high"}))"""
+    # Shingles before the first common one are common to neither.
+    smallest = f"greatest(least, {percent / 100} * size)"
+    return overlaps.where(
+        f"size - place + 1e-6 >= {percent} * (size + {smallest}) / {100 + percent} AND {_enough('common', percent)}"
     ).select("doc_id", "other")
 
 
+def _columns(tokens: DataFrame) -> DataFrame:
+    """Rare shingles joined into columns of the token-group matrix, one row per document and column.
+
+    ``tokens`` has a row per document and shingle, with the ``first`` and the
+    ``last`` group that has the shingle.  Shingles alike in both are one
+    column, so a passage common to many groups makes a few columns, not one
+    for each of its shingles.  ``times`` counts a document's shingles in the
+    column, ``shares`` those in all columns.
+    """
+    return (
+        tokens.groupBy("first", "last", "doc_id", "group_id", "size")
+        .agg(F.count("*").alias("times"), F.min("place").alias("place"))
+        .withColumn("shares", F.sum("times").over(Window.partitionBy("doc_id")))
+    )
+
+
+def _overlaps(tokens: DataFrame, percent: int) -> DataFrame:
+    """Per document, other group and common column: at most how many shingles they have in common there.
+
+    Two documents have no more rare shingles in common than either shares with
+    anyone.  Where that is too few for a link, as with most pairs that meet by
+    chance, there is no row.
+    """
+    matrix = tokens.groupBy("first", "last", F.col("group_id").alias("other")).agg(
+        F.min("size").alias("least"),
+        F.max("size").alias("most"),
+        F.max("times").alias("most_times"),
+        F.max("shares").alias("most_shares"),
+    )
+    return (
+        tokens.join(matrix, ["first", "last"])
+        .where(f"group_id > other AND {percent} * least <= 100 * size AND 100 * most >= {percent} * size")
+        .where(_enough("least(shares, most_shares)", percent))
+        .select("doc_id", "size", "other", F.least("times", "most_times").alias("common"), "place", "least", "most")
+    )
+
+
+def _enough(common: str, percent: int) -> str:
+    """SQL: ``common`` rare shingles allow a link of a set of ``size`` to one of ``least`` to ``most``.
+
+    The rare shingles of two sets hold all their common shingles up to where
+    the first of the two lists ends, and a list leaves out less than the given
+    percentage of its set.  The bound is taken for the size that suits best.
+    """
+    share = percent / 100
+    low, high = f"greatest(least, {share} * size)", f"least(most, size / {share})"
+    needed = f"{percent} * (size + %s) / {100 + percent}"
+    return f"""(({low} <= size AND {common} + {share} * size + 1e-6 >= {needed % low})
+        OR ({high} >= size AND {common} + {share} * {high} + 1e-6 >= {needed % high}))"""
+
+
 def _sides(groups: DataFrame, mixed: DataFrame, unlinked: DataFrame, opened: DataFrame) -> DataFrame:
     """(other, doc_id, asks, member): who may be linked to whom in the group ``other``.
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from cohortlake.llm.components import connected_components
-from cohortlake.llm.jaccard_join import near_duplicates, one_of_each_class, repeated
+from cohortlake.llm.jaccard_join import _columns, _overlaps, near_duplicates, one_of_each_class, repeated
 
 from .corpus import CLASHING, SCHEMA, documents, sentence, with_clashes
 
@@ -70,6 +70,21 @@ def test_unlinked_documents_that_share_most_of_their_text(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected
 
 
+def test_pairs_of_documents_make_few_rows_before_they_are_compared(spark):
+    """One row for a pair with a common passage, none for a pair that shares a shingle by chance."""
+    passage = [(shingle, doc, doc, 100, shingle, 0, 29) for doc in range(30) for shingle in range(20)]
+    chance = [(1000 + doc // 2, doc, doc, 100, 5, doc // 2 * 2, doc // 2 * 2 + 1) for doc in range(100, 200)]
+    # Sets of 75 and 100 may be linked with one rare shingle in common.
+    sizes = [(2000, 300, 300, 75, 18, 300, 301), (2000, 301, 301, 100, 25, 300, 301)]
+    tokens = spark.createDataFrame(
+        passage + chance + sizes, "shingle long, doc_id long, group_id long, size int, place int, first long, last long"
+    )
+    rows = _overlaps(_columns(tokens), 75).collect()
+    found = {(r.doc_id, r.other): r.common for r in rows}
+    assert found == {(a, b): 20 for a in range(30) for b in range(a)} | {(301, 300): 1}
+    assert len(rows) == len(found)
+
+
 def test_one_document_of_each_class_stays(spark):
     rows = [*documents(), (None, "no id", "en", "a", 5)]
     kept = one_of_each_class(spark, with_clashes(spark.createDataFrame(rows, SCHEMA)), "")
